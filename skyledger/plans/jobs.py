@@ -369,3 +369,52 @@ def ingest_stats(spark, root):
                            _t(spark, root, "cameras"), _t(spark, root, "telescopes"),
                            LIBRARY_ROOT, start_id=1)
     return plan.stats()
+
+
+# ---- time order, components, sketches, learned checks ---------------------
+
+def observing_sessions(spark, root):
+    from skyledger.operators.sessions import observing_sessions as run
+    return run(_t(spark, root, "catalog_frames"))
+
+
+def nearest_calibration_frames(spark, root):
+    from skyledger.operators.sessions import nearest_calibration_frames as run
+    return run(_t(spark, root, "catalog_frames"))
+
+
+def copy_lineage_components(spark, root):
+    from skyledger.operators.components import copy_lineage_components as run
+    return run(_t(spark, root, "catalog_frames"), _t(spark, root, "catalog_previous"))
+
+
+def field_clusters(spark, root):
+    from skyledger.operators.components import field_clusters as run
+    attached = sol.attach_solutions(_t(spark, root, "catalog_frames"),
+                                    _t(spark, root, "solver_sidecars"))
+    return run(sol.solutions_table(attached))
+
+
+def approx_distinct_hashes(spark, root):
+    from skyledger.operators.approx import approx_distinct_hashes as run
+    return run(_t(spark, root, "catalog_frames"))
+
+
+def approx_exposure_quantiles(spark, root):
+    from skyledger.operators.approx import approx_exposure_quantiles as run
+    return run(_t(spark, root, "catalog_frames"))
+
+
+def approx_top_targets(spark, root):
+    from skyledger.operators.approx import approx_top_targets as run
+    return run(_t(spark, root, "catalog_frames"))
+
+
+def classify_frame_type(spark, root):
+    from skyledger.operators.learn import classify_frame_type as run
+    return run(_t(spark, root, "catalog_frames"))
+
+
+def detect_outlier_frames(spark, root):
+    from skyledger.operators.learn import detect_outlier_frames as run
+    return run(_t(spark, root, "catalog_frames"))
