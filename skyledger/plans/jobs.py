@@ -418,3 +418,37 @@ def classify_frame_type(spark, root):
 def detect_outlier_frames(spark, root):
     from skyledger.operators.learn import detect_outlier_frames as run
     return run(_t(spark, root, "catalog_frames"))
+
+
+# ---- streams over the drop folder's listing --------------------------------
+
+def _drop_stream(spark, root):
+    from skyledger.streaming.drop_stream import drop_file_stream
+    return drop_file_stream(spark, root, glob="drop_files.parquet")
+
+
+def target_exposure_stream(spark, root):
+    from skyledger.streaming.drop_stream import target_exposure_stream as run
+    return run(_drop_stream(spark, root), _t(spark, root, "cameras"),
+               _t(spark, root, "telescopes"), fresh_dir(spark, "target_exposure_stream"))
+
+
+def late_arrivals_stream(spark, root):
+    from skyledger.streaming.drop_stream import late_arrivals_stream as run
+    return run(_drop_stream(spark, root), fresh_dir(spark, "late_arrivals_stream"))
+
+
+def duplicate_arrivals_stream(spark, root):
+    from skyledger.streaming.drop_stream import duplicate_arrivals_stream as run
+    return run(_drop_stream(spark, root), _t(spark, root, "catalog_frames"),
+               fresh_dir(spark, "duplicate_arrivals_stream"))
+
+
+def ingest_drop_stream(spark, root):
+    from skyledger.streaming.drop_stream import ingest_drop_stream as run
+    state = fresh_dir(spark, "ingest_drop_stream")
+    store = CatalogStore(spark, f"{state}/store")
+    store.catalog_table.replace(_t(spark, root, "catalog_frames"))
+    result = run(_drop_stream(spark, root), store, _t(spark, root, "cameras"),
+                 _t(spark, root, "telescopes"), state, LIBRARY_ROOT)
+    return result.accepted
