@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from skyledger.workspace import checkpoint_root
+
 
 def next_id(catalog: DataFrame) -> DataFrame:
     """One row: the highest catalog id plus one, or 1 for an empty catalog."""
@@ -33,14 +35,17 @@ def with_consecutive_index(df: DataFrame, order: list[Column], start: int = 1,
     deterministic; identical rows may share an order position.
     """
     spark = df.sparkSession
+    checkpoint_root(spark)
     n = ranges or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     ranged = df.repartitionByRange(n, *order).withColumn("_range", F.spark_partition_id())
-    counts = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
+    local = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
+    # Materialise once: the range cut depends on a sample of the input, so the
+    # local numbers and the range sizes must come from the same rows.
+    numbered = ranged.withColumn("_local", local).checkpoint(eager=True)
+    counts = numbered.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
         "_range", (F.coalesce(F.sum("_n").over(before), F.lit(0)) + F.lit(start)).alias("_offset"))
-    local = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
-    numbered = ranged.withColumn("_local", local)
     joined = numbered.join(F.broadcast(offsets), "_range")
     return (joined.withColumn(name, (F.col("_offset") + F.col("_local") - 1).cast("bigint"))
             .drop("_range", "_offset", "_local"))

@@ -67,9 +67,11 @@ def header_keys(files: DataFrame) -> DataFrame:
     cards = H.all_cards(H.header_text("content"))
     staged = listed.select("folder", "file", "content", cards.alias("_cards")) \
         .withColumn("_end", H.end_index("_cards"))
-    readable = staged.filter(H.unreadable_reason("content", "_end").isNull()).select(
-        "folder", "file",
+    staged = staged.select(
+        "folder", "file", H.unreadable_reason("content", "_end").alias("_reason"),
         F.transform(H.header_cards("_cards", "_end"), H.card_keyword).alias("_keys"))
+    readable = _fenced(staged, ["folder", "file"], ["_reason", "_keys"]) \
+        .filter(F.col("_reason").isNull())
     return (readable.select("folder", "file", F.posexplode("_keys").alias("pos", "key"))
             .filter(F.col("key") != "")
             .select("folder", "file", F.col("pos").cast("int").alias("pos"), "key"))

@@ -16,7 +16,27 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+# Tables whose rows carry whole files: parsing and hashing them is the heavy
+# per-row work, so their scan must be spread over all cores.
+FILE_TABLES = ("drop_files", "library_files", "solver_sidecars")
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read table ``name`` under ``root`` with its declared schema."""
     schema = TABLE_SCHEMAS[name]
-    return spark.read.schema(schema).parquet(table_path(root, name))
+    df = spark.read.schema(schema).parquet(table_path(root, name))
+    return spread_small_scan(df) if name in FILE_TABLES else df
+
+
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Spread a file table over all cores when its scan has fewer splits than cores.
+
+    A large archive is read in thousands of splits and is left alone (no
+    shuffle of file bytes).  A table small enough to fit in a few splits
+    (one Parquet row group, say) would otherwise be parsed by a single task;
+    its round-robin redistribution moves at most those few splits.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

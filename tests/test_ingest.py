@@ -61,6 +61,14 @@ def test_consecutive_index_ignores_partitioning(spark):
     assert ordered == sorted(key)
 
 
+def test_consecutive_index_with_shuffled_input(spark):
+    df = spark.range(0, 3000).select(F.format_string("f%05d", "id").alias("file"))
+    got = with_consecutive_index(df.orderBy(F.rand()), [F.col("file")], start=1, ranges=6)
+    rows = got.collect()
+    assert sorted(r.pos for r in rows) == list(range(1, 3001))
+    assert all(int(r.file[1:]) + 1 == r.pos for r in rows)
+
+
 def test_append_refuses_repeated_ids(spark, sf_small, scratch_dir):
     catalog = read_table(spark, sf_small, "catalog_frames")
     store = CatalogStore(spark, scratch_dir)
