@@ -452,3 +452,90 @@ def ingest_drop_stream(spark, root):
     result = run(_drop_stream(spark, root), store, _t(spark, root, "cameras"),
                  _t(spark, root, "telescopes"), state, LIBRARY_ROOT)
     return result.accepted
+
+
+# ---- reference SQL (DuckDB) for the jobs defined in this module ------------
+
+CLEAN_FILTER_SQL = """
+SELECT id, filter,
+       CASE filter WHEN 'Red' THEN 'R' WHEN 'Green' THEN 'G' WHEN 'Blue' THEN 'B'
+                   WHEN 'Lum' THEN 'L' WHEN 'Sii' THEN 'SII' WHEN 'Oiii' THEN 'OIII'
+                   ELSE filter END AS clean
+FROM catalog_frames
+"""
+
+SESSION_MONTH_SQL = """
+SELECT id, strftime(obs_date - INTERVAL 12 HOUR, '%Y-%m') AS month FROM catalog_frames
+"""
+
+OBS_DAY_SQL = "SELECT id, CAST(obs_date AS DATE) AS day FROM catalog_frames"
+
+PATH_TOKEN_SQL = """
+SELECT id,
+       CASE WHEN telescope IS NULL OR telescope = '' OR telescope = '<none>' THEN '_none_'
+            ELSE telescope END AS tel_token,
+       CASE WHEN filter IS NULL OR filter = '<none>' THEN '_none_' ELSE filter END AS filter_token
+FROM catalog_frames
+"""
+
+LIBRARY_NAME_SQL = """
+SELECT DISTINCT id, orig_file, printf('%06d', id) || '_' || orig_file AS name FROM staged_frames
+"""
+
+SIDECAR_PATH_SQL = """
+SELECT id, folder,
+       CASE WHEN contains(file, '.') THEN regexp_replace(file, '\\.[^.]*$', '.wcs')
+            ELSE file || '.wcs' END AS sidecar
+FROM catalog_frames
+"""
+
+SCAN_FILES_SQL = """
+SELECT folder, file, length FROM drop_files
+WHERE contains(file, '.fit') AND NOT starts_with(file, '.')
+"""
+
+SPLIT_BAD_FILES_SQL = """
+SELECT folder, file, contains(file, 'BAD_') AS is_bad FROM drop_files
+WHERE contains(file, '.fit') AND NOT starts_with(file, '.')
+"""
+
+ORDER_FILES_SQL = """
+SELECT row_number() OVER (ORDER BY folder, file) AS pos, folder, file FROM drop_files
+WHERE contains(file, '.fit') AND NOT starts_with(file, '.')
+"""
+
+CONTENT_HASH_SQL = "SELECT folder, file, md5(content) AS md5sum FROM drop_files"
+
+_CATALOG_COLS = ("id, file, folder, object, obs_date, ra, dec, x, y, frame_type, filter, "
+                 "focal_length, exposure, camera, telescope, md5sum, orig_folder, orig_file")
+
+UNION_CATALOG_SQL = f"""
+SELECT {_CATALOG_COLS}, duplicate, instances, purged, bad, file_not_found FROM catalog_frames
+UNION ALL
+SELECT {_CATALOG_COLS}, NULL, NULL, NULL, NULL, NULL FROM staged_frames
+"""
+
+APPEND_STAGE_TO_CATALOG_SQL = UNION_CATALOG_SQL
+
+LOAD_CATALOG_SQL = f"""
+SELECT {_CATALOG_COLS}, duplicate, instances, purged, bad, file_not_found FROM catalog_frames
+"""
+
+READ_STAGE_SQL = f"SELECT {_CATALOG_COLS} FROM staged_frames"
+
+WRITE_STAGE_SQL = READ_STAGE_SQL
+
+CATALOG_INTEGRITY_REPORT_SQL = f"""
+WITH r AS ({layout.REPAIR_LIBRARY_IDS_SQL}),
+h AS (SELECT md5sum, count(*) AS n FROM catalog_frames WHERE md5sum IS NOT NULL GROUP BY md5sum)
+SELECT count(*) AS n_rows,
+       count(*) FILTER (WHERE md5sum IS NULL) AS null_md5,
+       (SELECT coalesce(sum(n), 0)::BIGINT FROM h WHERE n > 1) AS copy_rows,
+       count(*) FILTER (WHERE file_not_found) AS not_found,
+       count(*) FILTER (WHERE obs_date IS NULL) AS null_obs_date,
+       count(*) FILTER (WHERE camera = '<unknown>') AS unknown_camera,
+       count(*) FILTER (WHERE telescope = '<unknown>') AS unknown_telescope,
+       (SELECT count(*) FROM r WHERE status = 'rename') AS bad_prefix,
+       (SELECT count(*) FROM r WHERE status = 'no_prefix') AS no_prefix
+FROM catalog_frames
+"""
