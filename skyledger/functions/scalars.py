@@ -117,8 +117,10 @@ def filter_token(col) -> Column:
 
 
 def library_name(id_col, file_col) -> Column:
-    """``<id padded to at least six digits>_<name>``; never truncates a longer id."""
-    return F.format_string("%06d_%s", _c(id_col), _c(file_col))
+    """``<id padded to at least six digits>_<name>``; never truncates a longer id.
+    NULL when the id or the name is NULL."""
+    i, f = _c(id_col), _c(file_col)
+    return F.when(i.isNotNull() & f.isNotNull(), F.format_string("%06d_%s", i, f))
 
 
 def field_of_view(pixel_size, resolution, focal_length) -> Column:
