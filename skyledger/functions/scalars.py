@@ -190,7 +190,8 @@ def great_circle_deg(ra1, dec1, ra2, dec2) -> Column:
     (haversine form, accurate for small separations)."""
     r1, d1, r2, d2 = (F.radians(_c(x)) for x in (ra1, dec1, ra2, dec2))
     h = F.pow(F.sin((d2 - d1) / 2), 2) + F.cos(d1) * F.cos(d2) * F.pow(F.sin((r2 - r1) / 2), 2)
-    return F.degrees(2 * F.asin(F.sqrt(F.least(F.lit(1.0), h))))
+    clipped = F.when(h > 1.0, F.lit(1.0)).otherwise(h)
+    return F.degrees(2 * F.asin(F.sqrt(clipped)))
 
 
 def ntz_epoch_micros(ts) -> Column:
