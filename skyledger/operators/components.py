@@ -13,6 +13,7 @@ from __future__ import annotations
 import itertools
 import math
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,13 +21,16 @@ from skyledger.functions.scalars import great_circle_deg
 from skyledger.workspace import checkpoint_root
 
 MAX_ROUNDS = 64
+CHECKPOINT_EVERY = 4
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``(id, component)`` with ``component`` = lowest id of the node's component.
 
     ``nodes`` has ``id``; ``edges`` has ``src`` and ``dst`` (undirected; edges
-    to ids outside ``nodes`` are ignored).
+    to ids outside ``nodes`` are ignored).  Each round's labels are persisted,
+    and every ``CHECKPOINT_EVERY`` rounds they are checkpointed to the shared
+    folder, which bounds both lineage and the work lost with an executor.
     """
     checkpoint_root(nodes.sparkSession)
     ids = nodes.select("id").distinct()
@@ -36,17 +40,22 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     both = both.join(ids.withColumnRenamed("id", "src"), "src", "left_semi") \
         .join(ids.withColumnRenamed("id", "dst"), "dst", "left_semi").checkpoint()
     labels = ids.select("id", F.col("id").alias("label")).checkpoint()
-    for _ in range(MAX_ROUNDS):
+    for round_no in range(1, MAX_ROUNDS + 1):
         sent = both.join(labels.withColumnRenamed("id", "src"), "src").select(
-            F.col("dst").alias("id"), "label")
-        merged = labels.unionByName(sent).groupBy("id").agg(F.min("label").alias("label"))
+            F.col("dst").alias("id"), "label", F.lit(None).cast("bigint").alias("_old"))
+        merged = labels.select("id", "label", F.col("label").alias("_old")).unionByName(sent) \
+            .groupBy("id").agg(F.min("label").alias("label"), F.max("_old").alias("_old"))
         hop = merged.select(F.col("id").alias("label"), F.col("label").alias("_l2"))
         jumped = merged.join(hop, "label", "left").select(
-            "id", F.least(F.col("label"), F.coalesce(F.col("_l2"), F.col("label"))).alias("label"))
-        jumped = jumped.checkpoint()
-        changed = jumped.join(labels.withColumnRenamed("label", "_old"), "id") \
-            .filter(F.col("label") != F.col("_old")).limit(1).count()
-        labels = jumped
+            "id", "_old",
+            F.least(F.col("label"), F.coalesce(F.col("_l2"), F.col("label"))).alias("label"))
+        if round_no % CHECKPOINT_EVERY == 0:
+            jumped = jumped.checkpoint()
+        else:
+            jumped = jumped.persist(StorageLevel.MEMORY_AND_DISK)
+        changed = jumped.filter(F.col("label") != F.col("_old")).limit(1).count()
+        labels.unpersist()
+        labels = jumped.select("id", "label")
         if not changed:
             break
     return labels.select("id", F.col("label").alias("component"))
@@ -115,9 +124,12 @@ def field_clusters(solutions: DataFrame, radius_deg: float = 0.25) -> DataFrame:
     reach = math.ceil(chord / side)
     pts = solutions.filter(F.col("ra_solved").isNotNull() & F.col("dec_solved").isNotNull())
     x, y, z = _unit_vector(F.col("ra_solved"), F.col("dec_solved"))
+    checkpoint_root(solutions.sparkSession)
+    # Positions are used by several joins below; materialise them once so the
+    # solutions (and the sidecar parsing behind them) are computed once.
     pts = pts.select("id", "ra_solved", "dec_solved",
                      F.floor(x / side).alias("ci"), F.floor(y / side).alias("cj"),
-                     F.floor(z / side).alias("ck"))
+                     F.floor(z / side).alias("ck")).checkpoint()
     cube_key = ["ci", "cj", "ck"]
     cubes = pts.groupBy(*cube_key).agg(F.min("id").alias("cube"))
     members = pts.join(cubes, cube_key).select("id", "cube", "ra_solved", "dec_solved")

@@ -36,24 +36,26 @@ def check_manifest(manifest: DataFrame, backup: DataFrame) -> DataFrame:
 
     ``missing_source``: no backup file at the new location; ``missing_destination``:
     no catalog location; ``duplicate_destination``: another action writes the
-    same location.
+    same location.  Each test becomes a flag on the manifest row (two left
+    joins against small, de-duplicated tables), and the flags are exploded
+    into error rows in one pass.
     """
-    rows = manifest.select("old_id", "old_folder", "old_file", "new_folder", "new_file",
+    rows = manifest.select("old_id", "new_folder", "new_file",
                            _path("old_folder", "old_file").alias("old"),
                            _path("new_folder", "new_file").alias("new"))
     sources = backup.select(F.col("folder").alias("new_folder"),
-                            F.col("file").alias("new_file")).distinct()
-    missing_source = rows.join(sources, ["new_folder", "new_file"], "left_anti") \
-        .withColumn("error", F.lit("missing_source"))
-    missing_dest = rows.filter(F.col("old").isNull()) \
-        .withColumn("error", F.lit("missing_destination"))
+                            F.col("file").alias("new_file")).distinct() \
+        .withColumn("_has_source", F.lit(True))
     shared = rows.filter(F.col("old").isNotNull()).groupBy("old").agg(
-        F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1).select("old")
-    duplicate_dest = rows.join(shared, "old", "left_semi") \
-        .withColumn("error", F.lit("duplicate_destination"))
-    cols = [F.col("old_id").alias("id"), "old", "new", "error"]
-    return missing_source.select(cols).unionByName(missing_dest.select(cols)) \
-        .unionByName(duplicate_dest.select(cols))
+        F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1).select(
+        "old", F.lit(True).alias("_shared"))
+    flagged = rows.join(sources, ["new_folder", "new_file"], "left").join(shared, "old", "left")
+    errors = F.array_compact(F.array(
+        F.when(F.col("_has_source").isNull(), F.lit("missing_source")),
+        F.when(F.col("old").isNull(), F.lit("missing_destination")),
+        F.when(F.col("_shared"), F.lit("duplicate_destination"))))
+    return flagged.select(F.col("old_id").alias("id"), "old", "new",
+                          F.explode(errors).alias("error"))
 
 
 def file_hashes(files: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from skyledger.functions import header as H
 from skyledger.operators import dedup, equipment, filters, ids, integrity, layout, reports
 from skyledger.operators import solutions as sol
 from skyledger.plans import ingest as ing
-from skyledger.schemas import CATALOG_COLUMNS
+from skyledger.schemas import CATALOG_COLUMNS, MANIFEST_SCHEMA, REJECT_SCHEMA
 from skyledger.sources import files as srcfiles
 from skyledger.sources import headers as hdr
 from skyledger.sources.frames import extract_frames as _extract
@@ -224,7 +224,12 @@ def plan_layout(spark, root):
 def relayout_catalog(spark, root):
     """Moves after re-planning every frame; written as a staging snapshot."""
     planned = layout.relayout_catalog(_t(spark, root, "catalog_frames"), LIBRARY_ROOT)
-    return planned.rows
+    store = CatalogStore(spark, fresh_dir(spark, "relayout_catalog"))
+    folder = store.table("relayout_moves", MANIFEST_SCHEMA).replace(
+        planned.rows.select(*MANIFEST_SCHEMA.fieldNames()))
+    store.table("relayout_rejects", REJECT_SCHEMA).replace(planned.rejects)
+    return spark.read.schema(MANIFEST_SCHEMA).parquet(folder).select(
+        "id", "src_folder", "src_file", "dst_folder", "dst_file", "action")
 
 
 def revert_stage(spark, root):

@@ -100,3 +100,8 @@ MANIFEST_SCHEMA = T.StructType([
     T.StructField("dst_folder", T.StringType()),
     T.StructField("dst_file", T.StringType()),
 ])
+
+REJECT_SCHEMA = T.StructType([
+    T.StructField("id", T.LongType()),
+    T.StructField("reason", T.StringType()),
+])
