@@ -63,3 +63,93 @@ def read_file_tree(spark: SparkSession, root: str, glob: str = IMAGE_GLOB) -> Da
         F.col("length"),
         F.col("content"),
     )
+
+
+# Files read per output batch when loading file bytes on the executors.
+FILES_PER_BATCH = 4
+
+
+def _walk_tree(batches):
+    """Executor side: list every file under each root of the batch (hidden
+    names included) as ``folder, file, modified, length``."""
+    import pyarrow as pa
+    from pyarrow import fs as pafs
+
+    schema = pa.schema([("folder", pa.string()), ("file", pa.string()),
+                        ("modified", pa.timestamp("us", tz="UTC")), ("length", pa.int64())])
+    for batch in batches:
+        for root, recursive in zip(batch.column("path").to_pylist(),
+                                   batch.column("recursive").to_pylist()):
+            filesystem, base = pafs.FileSystem.from_uri(root) if "://" in root else \
+                (pafs.LocalFileSystem(), root)
+            if recursive:
+                infos = filesystem.get_file_info(pafs.FileSelector(base, recursive=True))
+            else:
+                infos = filesystem.get_file_info([base])
+            rows = [(i.base_name, i.path.rsplit("/", 1)[0], i.mtime, i.size) for i in infos
+                    if i.type == pafs.FileType.File]
+            if rows:
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([r[1] for r in rows], pa.string()),
+                     pa.array([r[0] for r in rows], pa.string()),
+                     pa.array([r[2] for r in rows], pa.timestamp("us", tz="UTC")),
+                     pa.array([r[3] for r in rows], pa.int64())], schema=schema)
+
+
+def _read_bytes(batches):
+    """Executor side: add each listed file's bytes, a few files per output batch."""
+    import pyarrow as pa
+    from pyarrow import fs as pafs
+
+    local = pafs.LocalFileSystem()
+    for batch in batches:
+        table = pa.Table.from_batches([batch])
+        for start in range(0, table.num_rows, FILES_PER_BATCH):
+            part = table.slice(start, FILES_PER_BATCH)
+            contents = []
+            for folder, name in zip(part.column("folder").to_pylist(),
+                                    part.column("file").to_pylist()):
+                path = f"{folder}/{name}"
+                filesystem, p = pafs.FileSystem.from_uri(path) if "://" in path else (local, path)
+                with filesystem.open_input_stream(p, compression=None) as stream:
+                    contents.append(stream.read())
+            yield part.append_column("content", pa.array(contents, pa.binary())).to_batches()[0]
+
+
+def list_file_tree(spark: SparkSession, root: str) -> DataFrame:
+    """Every file under ``root`` as ``folder, file, modified, length``, hidden
+    names (``_none_``, ``_CALIBRATION_``, ``.x``) and empty files included.
+
+    The Spark driver lists only the first level under ``root``; each
+    subfolder is then walked by its own task on the executors.
+    """
+    from pyarrow import fs as pafs
+
+    filesystem, base = pafs.FileSystem.from_uri(root) if "://" in root else \
+        (pafs.LocalFileSystem(), root)
+    prefix = root[: len(root) - len(base)] if "://" in root else ""
+    top = filesystem.get_file_info(pafs.FileSelector(base, recursive=False))
+    roots = [(prefix + i.path, i.type == pafs.FileType.Directory) for i in top
+             if i.type in (pafs.FileType.Directory, pafs.FileType.File)]
+    if not roots:
+        return spark.createDataFrame(
+            [], "folder string, file string, modified timestamp, length bigint")
+    seeds = spark.createDataFrame(roots, "path string, recursive boolean")
+    seeds = seeds.repartition(min(len(roots), spark.sparkContext.defaultParallelism * 4))
+    return seeds.mapInArrow(_walk_tree,
+                            "folder string, file string, modified timestamp, length bigint")
+
+
+def read_listed_files(listing: DataFrame) -> DataFrame:
+    """Add ``content`` to a listing by reading each file on the executors."""
+    return listing.select("folder", "file", "modified", "length").mapInArrow(
+        _read_bytes, "folder string, file string, modified timestamp, length bigint, "
+                     "content binary")
+
+
+def read_image_tree(spark: SparkSession, root: str) -> DataFrame:
+    """All image files (``*.fit*``, not hidden) under ``root`` with their bytes,
+    including files in folders whose names start with ``_``, such as the
+    library's ``_none_`` and ``_CALIBRATION_`` folders."""
+    listing = list_file_tree(spark, root).filter(is_image_name())
+    return read_listed_files(listing)

@@ -130,3 +130,25 @@ def test_binary_file_reader(spark, scratch_dir):
             fh.write(header_bytes([card("OBJECT", quoted("M1"))]))
     got = sorted(r.file for r in read_file_tree(spark, scratch_dir).collect())
     assert got == ["a.fit", "b.fits"]
+
+
+def test_tree_reader_sees_hidden_folders(spark, scratch_dir):
+    import hashlib
+    from skyledger.sources.files import list_file_tree, read_image_tree
+    body = header_bytes([card("OBJECT", quoted("M31"))])
+    wanted = ["a.fit", "a.fits", "_a.fit", "t_12:30.fit", "_CALIBRATION_/a.fit",
+              "M31/_none_/a.fit", "M 31/<unknown>/a b.fit", "e.fit", "z.fits.gz"]
+    skipped = ["a.FIT", "a.fts", ".a.fit"]
+    for rel in wanted + skipped:
+        path = os.path.join(scratch_dir, rel)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "wb") as fh:
+            fh.write(b"" if rel == "e.fit" else body)
+    listed = {(r.folder, r.file) for r in list_file_tree(spark, scratch_dir).collect()}
+    assert len(listed) == len(wanted) + len(skipped)
+    got = {os.path.relpath(os.path.join(r.folder, r.file), scratch_dir): r
+           for r in read_image_tree(spark, scratch_dir).collect()}
+    assert sorted(got) == sorted(wanted)
+    assert bytes(got["M31/_none_/a.fit"].content) == body
+    assert got["e.fit"].length == 0 and bytes(got["e.fit"].content) == b""
+    assert hashlib.md5(bytes(got["_a.fit"].content)).hexdigest() == hashlib.md5(body).hexdigest()
