@@ -75,23 +75,22 @@ def classify_candidates(files: DataFrame, catalog: DataFrame, cameras: DataFrame
     bad = candidates.filter(is_bad_name()).select(
         "folder", "file", *keep, F.lit(STATUS_BAD).alias("status"),
         F.lit(None).cast("string").alias("reason"))
+    # One parse feeds every status: unreadable files simply carry a reason and
+    # NULL frame fields, so the bytes are read and hashed once.
     parsed = parse_files(candidates.filter(~is_bad_name()), keep=keep)
-    unreadable = parsed.filter(F.col("reason").isNotNull()).select(
-        "folder", "file", *keep, F.lit(STATUS_REJECTED).alias("status"), "reason")
-    frames = frames_from_headers(parsed.filter(F.col("reason").isNull()), cameras, telescopes,
-                                 keep=keep)
+    frames = frames_from_headers(parsed, cameras, telescopes, keep=[*keep, "reason"])
     placed = plan_locations(frames, root, F.col("file"))
     known = cataloged_hashes(catalog).select(F.col("md5sum").alias("_known"),
                                              F.lit(True).alias("_is_known"))
     checked = placed.join(known, placed["md5sum"] == known["_known"], "left")
     dup = F.lit(False) if include_duplicates else F.coalesce(F.col("_is_known"), F.lit(False))
-    status = (F.when(F.col("_reason").isNotNull(), F.lit(STATUS_REJECTED))
+    reason = F.coalesce(F.col("reason"), F.col("_reason"))
+    status = (F.when(reason.isNotNull(), F.lit(STATUS_REJECTED))
               .when(dup, F.lit(STATUS_DUPLICATE)).otherwise(F.lit(STATUS_NEW)))
     readable = checked.select(
-        *[c for c in frames.columns], status.alias("status"),
-        F.col("_reason").alias("reason"), "_dst_folder")
-    return readable.unionByName(unreadable, allowMissingColumns=True).unionByName(
-        bad, allowMissingColumns=True)
+        *[c for c in frames.columns if c != "reason"], status.alias("status"),
+        reason.alias("reason"), "_dst_folder")
+    return readable.unionByName(bad, allowMissingColumns=True)
 
 
 def plan_ingest(files: DataFrame, catalog: DataFrame, cameras: DataFrame,

@@ -370,10 +370,10 @@ def ingest_drop_folder(spark, root):
 
 
 def ingest_stats(spark, root):
-    plan = ing.plan_ingest(_t(spark, root, "drop_files"), _t(spark, root, "catalog_frames"),
-                           _t(spark, root, "cameras"), _t(spark, root, "telescopes"),
-                           LIBRARY_ROOT, start_id=1)
-    return plan.stats()
+    classified = ing.classify_candidates(
+        _t(spark, root, "drop_files"), _t(spark, root, "catalog_frames"),
+        _t(spark, root, "cameras"), _t(spark, root, "telescopes"), LIBRARY_ROOT)
+    return ing.ingest_stats_from(classified)
 
 
 # ---- time order, components, sketches, learned checks ---------------------
