@@ -120,3 +120,32 @@ SELECT md5sum, count(*) AS n, min(id) AS keep_id, list_sort(list(id)) AS ids,
        count(DISTINCT folder) AS n_folders
 FROM catalog_frames WHERE md5sum IS NOT NULL GROUP BY md5sum HAVING count(*) >= 2
 """
+
+
+def stale_duplicate_flags(catalog: DataFrame, include_unset: bool = False) -> DataFrame:
+    """Frames whose stored ``duplicate``/``instances`` disagree with the values
+    recomputed from the hashes (NULL-safe), with both versions side by side.
+
+    By default only frames that have a stored flag are checked; with
+    ``include_unset`` frames never flagged are listed too."""
+    marks = mark_duplicates(catalog).select(
+        "id", F.col("instances").alias("instances_now"), F.col("duplicate").alias("duplicate_now"))
+    joined = catalog.select("id", "md5sum", F.col("instances").alias("instances_stored"),
+                            F.col("duplicate").alias("duplicate_stored")).join(marks, "id")
+    stale = ~F.col("instances_stored").eqNullSafe(F.col("instances_now")) | \
+        ~F.col("duplicate_stored").eqNullSafe(F.col("duplicate_now"))
+    if not include_unset:
+        stale = stale & (F.col("instances_stored").isNotNull()
+                         | F.col("duplicate_stored").isNotNull())
+    return joined.filter(stale).select("id", "md5sum", "instances_stored", "instances_now",
+                                       "duplicate_stored", "duplicate_now")
+
+
+STALE_DUPLICATE_FLAGS_SQL = f"""
+WITH m AS ({MARK_DUPLICATES_SQL})
+SELECT c.id, c.md5sum, c.instances AS instances_stored, m.instances AS instances_now,
+       c.duplicate AS duplicate_stored, m.duplicate AS duplicate_now
+FROM catalog_frames c JOIN m ON c.id = m.id
+WHERE (c.instances IS DISTINCT FROM m.instances OR c.duplicate IS DISTINCT FROM m.duplicate)
+  AND (c.instances IS NOT NULL OR c.duplicate IS NOT NULL)
+"""

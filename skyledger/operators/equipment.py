@@ -123,3 +123,25 @@ SELECT c.id, c.focal_length,
          AS telescope_found
 FROM catalog_frames c LEFT JOIN lookup l ON c.focal_length = l.focal_length
 """
+
+
+def stale_equipment_names(catalog: DataFrame, cameras: DataFrame, telescopes: DataFrame
+                          ) -> DataFrame:
+    """Frames whose stored camera or telescope differs from what the current
+    equipment lists give for their width and focal length (NULL-safe)."""
+    base = catalog.select("id", "x", "focal_length", "camera", "telescope")
+    found = with_camera(base, F.col("x"), cameras, out="camera_found")
+    found = with_telescope(found, F.col("focal_length"), telescopes, out="telescope_found")
+    stale = ~F.col("camera").eqNullSafe(F.col("camera_found")) | \
+        ~F.col("telescope").eqNullSafe(F.col("telescope_found"))
+    return found.filter(stale).select("id", "camera", "camera_found", "telescope",
+                                      "telescope_found")
+
+
+STALE_EQUIPMENT_NAMES_SQL = f"""
+WITH cam AS ({IDENTIFY_CAMERA_SQL}), tel AS ({IDENTIFY_TELESCOPE_SQL})
+SELECT c.id, c.camera, cam.camera_found, c.telescope, tel.telescope_found
+FROM catalog_frames c JOIN cam ON cam.id = c.id JOIN tel ON tel.id = c.id
+WHERE c.camera IS DISTINCT FROM cam.camera_found
+   OR c.telescope IS DISTINCT FROM tel.telescope_found
+"""

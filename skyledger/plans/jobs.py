@@ -544,3 +544,15 @@ SELECT count(*) AS n_rows,
        (SELECT count(*) FROM r WHERE status = 'no_prefix') AS no_prefix
 FROM catalog_frames
 """
+
+
+# ---- maintenance reports ----------------------------------------------------
+
+def stale_duplicate_flags(spark, root):
+    return dedup.stale_duplicate_flags(_t(spark, root, "catalog_frames"))
+
+
+def stale_equipment_names(spark, root):
+    return equipment.stale_equipment_names(_t(spark, root, "catalog_frames"),
+                                           _t(spark, root, "cameras"),
+                                           _t(spark, root, "telescopes"))
