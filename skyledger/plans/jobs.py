@@ -40,60 +40,72 @@ def _extracted(spark, root):
 # ---- filters ---------------------------------------------------------------
 
 def missing_hashes(spark, root):
+    """Cataloged frames that have no content hash yet."""
     return filters.missing_hashes(_t(spark, root, "catalog_frames"))
 
 
 def calibration_frames(spark, root):
+    """Frames filed under a reserved calibration or masters object name."""
     return filters.calibration_frames(_t(spark, root, "catalog_frames"))
 
 
 def usable_target_frames(spark, root):
+    """Frames of real targets that are neither purged nor bad."""
     return filters.usable_target_frames(_t(spark, root, "catalog_frames"))
 
 
 def light_frames(spark, root):
+    """Frames whose type is exactly LIGHT."""
     return filters.light_frames(_t(spark, root, "catalog_frames"))
 
 
 def flagged_duplicates(spark, root):
+    """Frames whose stored duplicate flag is set."""
     return filters.flagged_duplicates(_t(spark, root, "catalog_frames"))
 
 
 # ---- scalar functions over the catalog ------------------------------------
 
 def clean_filter(spark, root):
+    """Each frame's filter with long names shortened (Red to R, Oiii to OIII, ...)."""
     c = _t(spark, root, "catalog_frames")
     return c.select("id", "filter", S.clean_filter("filter").alias("clean"))
 
 
 def session_month(spark, root):
+    """Month of the observing night of each frame, as used in library paths."""
     c = _t(spark, root, "catalog_frames")
     return c.select("id", S.session_month("obs_date").alias("month"))
 
 
 def obs_day(spark, root):
+    """Calendar day of each frame's observation, without the night shift."""
     c = _t(spark, root, "catalog_frames")
     return c.select("id", S.obs_day("obs_date").alias("day"))
 
 
 def path_token(spark, root):
+    """Telescope and filter of each frame as library folder names."""
     c = _t(spark, root, "catalog_frames")
     return c.select("id", S.tel_token("telescope").alias("tel_token"),
                     S.filter_token("filter").alias("filter_token"))
 
 
 def library_name(spark, root):
+    """Library file name of each staged file: padded id, underscore, old name."""
     s = _t(spark, root, "staged_frames")
     return s.select("id", "orig_file",
                     S.library_name(F.col("id"), F.col("orig_file")).alias("name")).distinct()
 
 
 def field_of_view(spark, root):
+    """Field of view in arcminutes of each frame taken with a listed camera."""
     return reports.field_of_view_per_frame(_t(spark, root, "catalog_frames"),
                                            _t(spark, root, "cameras"))
 
 
 def sidecar_path(spark, root):
+    """Name of the plate-solver sidecar belonging to each frame."""
     c = _t(spark, root, "catalog_frames")
     return c.select("id", "folder", S.sidecar_name("file").alias("sidecar"))
 
@@ -101,27 +113,33 @@ def sidecar_path(spark, root):
 # ---- files and headers -----------------------------------------------------
 
 def scan_files(spark, root):
+    """Image files of the drop folder that the catalog considers."""
     return srcfiles.scan_files(_t(spark, root, "drop_files")).select("folder", "file", "length")
 
 
 def split_bad_files(spark, root):
+    """Every considered drop file with whether it is marked bad by name."""
     return srcfiles.split_bad_files(_t(spark, root, "drop_files"))
 
 
 def content_hash(spark, root):
+    """MD5 of every drop file's bytes."""
     f = _t(spark, root, "drop_files")
     return f.select("folder", "file", S.content_hash("content").alias("md5sum"))
 
 
 def scan_headers(spark, root):
+    """Header keyword map and card count of every readable drop file."""
     return hdr.scan_headers(_t(spark, root, "drop_files"))
 
 
 def header_keys(spark, root):
+    """Every drop file's header keywords in order."""
     return hdr.header_keys(_t(spark, root, "drop_files"))
 
 
 def header_value(spark, root):
+    """FILTER (default <none>) and XBINNING values of every readable drop file."""
     heads = hdr.scan_headers(_t(spark, root, "drop_files"))
     return heads.select("folder", "file",
                         H.header_value("header", "FILTER", S.NO_FILTER).alias("filter_value"),
@@ -129,6 +147,7 @@ def header_value(spark, root):
 
 
 def unbinned_width(spark, root):
+    """Sensor width in unbinned pixels of every readable drop file."""
     heads = hdr.scan_headers(_t(spark, root, "drop_files"))
     x = S.to_long(H.header_value("header", "NAXIS1"))
     binning = S.to_long(H.header_value("header", "XBINNING"))
@@ -136,6 +155,7 @@ def unbinned_width(spark, root):
 
 
 def parse_obs_date(spark, root):
+    """Observation time of every readable drop file, parsed and to whole seconds."""
     heads = hdr.scan_headers(_t(spark, root, "drop_files"))
     ts = S.parse_obs_date(H.header_value("header", "DATE-OBS"))
     return heads.select("folder", "file", ts.alias("obs_date")).select(
@@ -143,46 +163,55 @@ def parse_obs_date(spark, root):
 
 
 def header_keyword_profile(spark, root):
+    """How often each header keyword occurs across drop files."""
     return hdr.header_keyword_profile(_t(spark, root, "drop_files"))
 
 
 def incomplete_headers(spark, root):
+    """Drop files whose headers lack cards that cataloging needs."""
     return hdr.incomplete_headers(_t(spark, root, "drop_files"))
 
 
 def extract_frames(spark, root):
+    """Typed frame record of every readable, not bad-named drop file."""
     return _extracted(spark, root).frames
 
 
 # ---- equipment -------------------------------------------------------------
 
 def identify_camera(spark, root):
+    """Camera of each cataloged frame from its image width."""
     return equipment.identify_camera(_t(spark, root, "catalog_frames"),
                                      _t(spark, root, "cameras"))
 
 
 def identify_telescope(spark, root):
+    """Telescope of each cataloged frame from its focal length."""
     return equipment.identify_telescope(_t(spark, root, "catalog_frames"),
                                         _t(spark, root, "telescopes"))
 
 
 def unidentified_equipment(spark, root):
+    """Widths and focal lengths no listed camera or telescope matches."""
     return equipment.unidentified_equipment(_t(spark, root, "catalog_frames"))
 
 
 # ---- deduplication and ids ------------------------------------------------
 
 def new_frames(spark, root):
+    """Extracted drop files whose content is not yet cataloged."""
     frames = _extracted(spark, root).frames
     return dedup.new_frames(frames, _t(spark, root, "catalog_frames")).select(
         "folder", "file", "md5sum")
 
 
 def find_duplicates(spark, root):
+    """All pairs of cataloged frames holding the same content."""
     return dedup.find_duplicates(_t(spark, root, "catalog_frames"))
 
 
 def match_by_hash(spark, root):
+    """Each cataloged frame paired with the first backup file of the same content."""
     return dedup.match_by_hash(_t(spark, root, "catalog_frames"), _t(spark, root, "backup_frames"))
 
 
@@ -196,18 +225,22 @@ def mark_duplicates(spark, root):
 
 
 def duplicate_group_report(spark, root):
+    """Every hash held by several cataloged frames, with the frame to keep."""
     return dedup.duplicate_group_report(_t(spark, root, "catalog_frames"))
 
 
 def next_id(spark, root):
+    """The id the next accepted file will receive."""
     return ids.next_id(_t(spark, root, "catalog_frames"))
 
 
 def order_files(spark, root):
+    """Position of each considered drop file in id-assignment order."""
     return ids.order_files(srcfiles.scan_files(_t(spark, root, "drop_files")))
 
 
 def assign_ids(spark, root):
+    """Ids the new drop files would receive, consecutive after the catalog's highest."""
     catalog = _t(spark, root, "catalog_frames")
     accepted = dedup.new_frames(_extracted(spark, root).frames, catalog)
     start = ids.next_id_value(catalog)
@@ -218,6 +251,7 @@ def assign_ids(spark, root):
 # ---- layout manifests ------------------------------------------------------
 
 def plan_layout(spark, root):
+    """Library location of every staged frame, with where it was before."""
     return layout.plan_layout(_t(spark, root, "staged_frames"), LIBRARY_ROOT).rows
 
 
@@ -233,21 +267,25 @@ def relayout_catalog(spark, root):
 
 
 def revert_stage(spark, root):
+    """Moves that put every staged file back where it was before the last move."""
     return layout.revert_stage(_t(spark, root, "staged_frames"))
 
 
 def repair_library_ids(spark, root):
+    """Library file names whose id prefix disagrees with the catalog id."""
     return layout.repair_library_ids(_t(spark, root, "catalog_frames"))
 
 
 # ---- restore, integrity, solutions ----------------------------------------
 
 def restore_from_backup(spark, root):
+    """Copy manifest restoring cataloged files from a backup scan by content."""
     return integrity.restore_from_backup(_t(spark, root, "catalog_frames"),
                                          _t(spark, root, "backup_frames"))
 
 
 def check_manifest(spark, root):
+    """Restore actions that would fail, with the reason."""
     backup = _t(spark, root, "backup_frames")
     manifest = integrity.restore_from_backup(_t(spark, root, "catalog_frames"), backup)
     return integrity.check_manifest(manifest, backup)
@@ -263,16 +301,19 @@ def backfill_hashes(spark, root):
 
 
 def scan_solutions(spark, root):
+    """Solved position, rotation and pixel scale read from every solver sidecar."""
     return sol.scan_solutions(_t(spark, root, "solver_sidecars"))
 
 
 def attach_solutions(spark, root):
+    """Each light frame with its plate solution or the reason it has none."""
     attached = sol.attach_solutions(_t(spark, root, "catalog_frames"),
                                     _t(spark, root, "solver_sidecars"))
     return attached.select("id", "status", "error", *sol.SOLUTION_COLUMNS)
 
 
 def pointing_offsets(spark, root):
+    """Distance between each solved frame's requested and true centre."""
     catalog = _t(spark, root, "catalog_frames")
     attached = sol.attach_solutions(catalog, _t(spark, root, "solver_sidecars"))
     return sol.pointing_offsets(catalog, sol.solutions_table(attached))
@@ -281,44 +322,54 @@ def pointing_offsets(spark, root):
 # ---- reports ---------------------------------------------------------------
 
 def target_summary(spark, root):
+    """Exposure per target, filter and observation date over usable frames."""
     return reports.target_summary(_t(spark, root, "catalog_frames"))
 
 
 def order_targets(spark, root):
+    """The target summary with its report position."""
     return reports.order_targets(_t(spark, root, "catalog_frames"))
 
 
 def calibration_summary(spark, root):
+    """Count and exposure of calibration frames per camera, type, filter, folder, date."""
     return reports.calibration_summary(_t(spark, root, "catalog_frames"))
 
 
 def image_scales(spark, root):
+    """Field of view per target and camera for light frames of listed cameras."""
     return reports.image_scales(_t(spark, root, "catalog_frames"), _t(spark, root, "cameras"))
 
 
 def file_location_updates(spark, root):
+    """Each frame's location now and in the earlier catalog snapshot."""
     return reports.file_location_updates(_t(spark, root, "catalog_frames"),
                                          _t(spark, root, "catalog_previous"))
 
 
 def snapshot_changes(spark, root):
+    """Frames added, removed, moved or edited since the earlier snapshot."""
     return reports.snapshot_changes(_t(spark, root, "catalog_frames"),
                                     _t(spark, root, "catalog_previous"))
 
 
 def equipment_usage_by_month(spark, root):
+    """Frames and light-frame hours per camera, telescope and month."""
     return reports.equipment_usage_by_month(_t(spark, root, "catalog_frames"))
 
 
 def integration_by_target_filter(spark, root):
+    """Integration time, frames and nights per target and filter."""
     return reports.integration_by_target_filter(_t(spark, root, "catalog_frames"))
 
 
 def calibration_coverage(spark, root):
+    """Whether matching flats, darks and biases exist for each light group."""
     return reports.calibration_coverage(_t(spark, root, "catalog_frames"))
 
 
 def catalog_integrity_report(spark, root):
+    """One-row health summary of the catalog."""
     catalog = _t(spark, root, "catalog_frames")
     return reports.catalog_integrity_report(catalog, layout.repair_library_ids(catalog))
 
@@ -326,20 +377,24 @@ def catalog_integrity_report(spark, root):
 # ---- catalog store ---------------------------------------------------------
 
 def load_catalog(spark, root):
+    """The catalog, after checking that ids are present and unique."""
     return validate_catalog(_t(spark, root, "catalog_frames"))
 
 
 def union_catalog(spark, root):
+    """The catalog followed by the staged batch, aligned by column name."""
     catalog = _t(spark, root, "catalog_frames")
     staged = _t(spark, root, "staged_frames")
     return catalog.unionByName(staged, allowMissingColumns=True).select(*CATALOG_COLUMNS)
 
 
 def read_stage(spark, root):
+    """The latest staging snapshot."""
     return _t(spark, root, "staged_frames")
 
 
 def write_stage(spark, root):
+    """The staged batch written as a new staging snapshot and read back."""
     store = CatalogStore(spark, fresh_dir(spark, "write_stage"))
     return store.write_stage(_t(spark, root, "staged_frames"))
 
@@ -363,6 +418,8 @@ def _ingest(spark, root) -> ing.IngestResult:
 
 
 def ingest_drop_folder(spark, root):
+    """Ingest of the drop folder into a copy of the catalog: the accepted files
+    with their ids, drop locations and planned library locations."""
     result = _ingest(spark, root)
     return result.staged.select("id", "orig_folder", "orig_file", "folder", "file", "md5sum",
                                 "object", "obs_date", "frame_type", "filter", "exposure",
@@ -370,6 +427,7 @@ def ingest_drop_folder(spark, root):
 
 
 def ingest_stats(spark, root):
+    """Counts of new, duplicate, bad and rejected drop files an ingest would report."""
     classified = ing.classify_candidates(
         _t(spark, root, "drop_files"), _t(spark, root, "catalog_frames"),
         _t(spark, root, "cameras"), _t(spark, root, "telescopes"), LIBRARY_ROOT)
@@ -379,21 +437,25 @@ def ingest_stats(spark, root):
 # ---- time order, components, sketches, learned checks ---------------------
 
 def observing_sessions(spark, root):
+    """Each camera's frames split into sessions separated by idle gaps."""
     from skyledger.operators.sessions import observing_sessions as run
     return run(_t(spark, root, "catalog_frames"))
 
 
 def nearest_calibration_frames(spark, root):
+    """For each light frame, the nearest flat of the same camera and filter."""
     from skyledger.operators.sessions import nearest_calibration_frames as run
     return run(_t(spark, root, "catalog_frames"))
 
 
 def copy_lineage_components(spark, root):
+    """Families of catalog ids linked by content or by location across snapshots."""
     from skyledger.operators.components import copy_lineage_components as run
     return run(_t(spark, root, "catalog_frames"), _t(spark, root, "catalog_previous"))
 
 
 def field_clusters(spark, root):
+    """Solved light frames grouped into sky fields by chained proximity."""
     from skyledger.operators.components import field_clusters as run
     attached = sol.attach_solutions(_t(spark, root, "catalog_frames"),
                                     _t(spark, root, "solver_sidecars"))
@@ -401,26 +463,31 @@ def field_clusters(spark, root):
 
 
 def approx_distinct_hashes(spark, root):
+    """Estimated distinct contents per camera, from mergeable sketches."""
     from skyledger.operators.approx import approx_distinct_hashes as run
     return run(_t(spark, root, "catalog_frames"))
 
 
 def approx_exposure_quantiles(spark, root):
+    """Approximate median and 90th percentile of light exposure per camera and filter."""
     from skyledger.operators.approx import approx_exposure_quantiles as run
     return run(_t(spark, root, "catalog_frames"))
 
 
 def approx_top_targets(spark, root):
+    """The ten targets with the most usable frames."""
     from skyledger.operators.approx import approx_top_targets as run
     return run(_t(spark, root, "catalog_frames"))
 
 
 def classify_frame_type(spark, root):
+    """Predicted frame type of frames whose type is missing or held out."""
     from skyledger.operators.learn import classify_frame_type as run
     return run(_t(spark, root, "catalog_frames"))
 
 
 def detect_outlier_frames(spark, root):
+    """Outlier score of every frame against frames of its camera and type."""
     from skyledger.operators.learn import detect_outlier_frames as run
     return run(_t(spark, root, "catalog_frames"))
 
@@ -433,23 +500,27 @@ def _drop_stream(spark, root):
 
 
 def target_exposure_stream(spark, root):
+    """Running exposure per target and filter over the arriving drop files."""
     from skyledger.streaming.drop_stream import target_exposure_stream as run
     return run(_drop_stream(spark, root), _t(spark, root, "cameras"),
                _t(spark, root, "telescopes"), fresh_dir(spark, "target_exposure_stream"))
 
 
 def late_arrivals_stream(spark, root):
+    """Per arrival day, files that arrived more than a week after observation."""
     from skyledger.streaming.drop_stream import late_arrivals_stream as run
     return run(_drop_stream(spark, root), fresh_dir(spark, "late_arrivals_stream"))
 
 
 def duplicate_arrivals_stream(spark, root):
+    """Alerts for arriving files whose content was cataloged or seen before."""
     from skyledger.streaming.drop_stream import duplicate_arrivals_stream as run
     return run(_drop_stream(spark, root), _t(spark, root, "catalog_frames"),
                fresh_dir(spark, "duplicate_arrivals_stream"))
 
 
 def ingest_drop_stream(spark, root):
+    """Continuous ingest of the arriving drop files into a copy of the catalog."""
     from skyledger.streaming.drop_stream import ingest_drop_stream as run
     state = fresh_dir(spark, "ingest_drop_stream")
     store = CatalogStore(spark, f"{state}/store")
@@ -549,10 +620,12 @@ FROM catalog_frames
 # ---- maintenance reports ----------------------------------------------------
 
 def stale_duplicate_flags(spark, root):
+    """Frames whose stored duplicate flags disagree with their hashes."""
     return dedup.stale_duplicate_flags(_t(spark, root, "catalog_frames"))
 
 
 def stale_equipment_names(spark, root):
+    """Frames whose stored camera or telescope name the lists no longer give."""
     return equipment.stale_equipment_names(_t(spark, root, "catalog_frames"),
                                            _t(spark, root, "cameras"),
                                            _t(spark, root, "telescopes"))
