@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 
 def cataloged_hashes(catalog: DataFrame) -> DataFrame:
-    """Distinct non-NULL hashes of the catalog."""
-    return catalog.select("md5sum").filter(F.col("md5sum").isNotNull()).distinct()
+    """Non-NULL hashes of the catalog (repeats kept; use in semi and anti joins)."""
+    return catalog.select("md5sum").filter(F.col("md5sum").isNotNull())
 
 
 def new_frames(frames: DataFrame, catalog: DataFrame, include_duplicates: bool = False

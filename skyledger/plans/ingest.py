@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.scalars import library_name
 from skyledger.operators.dedup import cataloged_hashes
+from skyledger.operators.equipment import bounded_broadcast
 from skyledger.operators.ids import assign_ids, next_id_value
 from skyledger.operators.layout import DEFAULT_LIBRARY_ROOT, plan_locations
 from skyledger.schemas import STAGE_COLUMNS
@@ -63,12 +64,17 @@ class IngestPlan:
 
 def classify_candidates(files: DataFrame, catalog: DataFrame, cameras: DataFrame,
                         telescopes: DataFrame, root: str = DEFAULT_LIBRARY_ROOT,
-                        include_duplicates: bool = False, keep: list[str] | None = None
-                        ) -> DataFrame:
+                        include_duplicates: bool = False, keep: list[str] | None = None,
+                        materialize: bool = False) -> DataFrame:
     """Every candidate file with its frame fields, ``status`` and ``reason``.
 
     ``status`` is ``bad``, ``rejected``, ``duplicate`` or ``new``; bad-named
     files are never read.
+
+    With ``materialize`` the parsed batch (no file bytes) is checkpointed first.
+    Its distinct hashes can then be counted cheaply and, when few enough, are
+    broadcast to filter the catalog's hash column where it is scanned. The
+    catalog, usually far larger than a batch, is then never shuffled.
     """
     keep = keep or []
     candidates = scan_files(files)
@@ -80,8 +86,13 @@ def classify_candidates(files: DataFrame, catalog: DataFrame, cameras: DataFrame
     parsed = parse_files(candidates.filter(~is_bad_name()), keep=keep)
     frames = frames_from_headers(parsed, cameras, telescopes, keep=[*keep, "reason"])
     placed = plan_locations(frames, root, F.col("file"))
-    known = cataloged_hashes(catalog).select(F.col("md5sum").alias("_known"),
-                                             F.lit(True).alias("_is_known"))
+    batch_hashes = placed.select("md5sum").filter(F.col("md5sum").isNotNull()).distinct()
+    if materialize:
+        placed = placed.checkpoint(eager=True)
+        batch_hashes = bounded_broadcast(
+            placed.select("md5sum").filter(F.col("md5sum").isNotNull()).distinct())
+    known = cataloged_hashes(catalog).join(batch_hashes, "md5sum", "left_semi").distinct() \
+        .select(F.col("md5sum").alias("_known"), F.lit(True).alias("_is_known"))
     checked = placed.join(known, placed["md5sum"] == known["_known"], "left")
     dup = F.lit(False) if include_duplicates else F.coalesce(F.col("_is_known"), F.lit(False))
     reason = F.coalesce(F.col("reason"), F.col("_reason"))
@@ -166,7 +177,7 @@ def run_ingest(store: CatalogStore, files: DataFrame, cameras: DataFrame,
     spark = files.sparkSession
     catalog = store.load_catalog()
     classified = classify_candidates(files, catalog, cameras, telescopes, root,
-                                     include_duplicates).checkpoint(eager=True)
+                                     include_duplicates, materialize=True).checkpoint(eager=True)
     plan = plan_from_classified(classified, next_id_value(catalog))
     new = classified.filter(F.col("status") == STATUS_NEW)
     appended = False

@@ -31,6 +31,7 @@ from pyspark.sql import types as T
 from skyledger.functions.header import header_value
 from skyledger.functions.scalars import library_name, ntz_epoch_micros, parse_obs_date
 from skyledger.operators.dedup import cataloged_hashes
+from skyledger.operators.equipment import bounded_broadcast
 from skyledger.operators.ids import next_id_value, with_consecutive_index
 from skyledger.operators.layout import DEFAULT_LIBRARY_ROOT
 from skyledger.plans.ingest import STATUS_BAD, STATUS_NEW, STATUS_REJECTED, classify_candidates
@@ -147,7 +148,9 @@ def classify_arrivals(batch: DataFrame, catalog_hashes: DataFrame, seen: DataFra
     arrival of every earlier uncataloged hash.  Returns ``(duplicates,
     first_arrivals)``.
     """
-    known = catalog_hashes.select("md5sum", F.lit(True).alias("_in_catalog"))
+    batch_hashes = bounded_broadcast(batch.select("md5sum").distinct())
+    known = catalog_hashes.join(batch_hashes, "md5sum", "left_semi").distinct() \
+        .select("md5sum", F.lit(True).alias("_in_catalog"))
     firsts_before = seen.select("md5sum", F.struct(*[F.col(c) for c in ARRIVAL_ORDER])
                                 .alias("_seen_first"))
     firsts_now = batch.groupBy("md5sum").agg(F.min(_arrival_key()).alias("_batch_first"))
@@ -237,7 +240,7 @@ def ingest_drop_stream(stream: DataFrame, store: CatalogStore, cameras: DataFram
             return
         catalog = store.load_catalog()
         classified = classify_candidates(batch, catalog, cameras, telescopes, root,
-                                         keep=["modified"]).checkpoint()
+                                         keep=["modified"], materialize=True).checkpoint()
         new = classified.filter(F.col("status") == STATUS_NEW)
         firsts = new.groupBy("md5sum").agg(F.min(_arrival_key()).alias("_first"))
         first_new = new.join(firsts, "md5sum").filter(_arrival_key() == F.col("_first"))
