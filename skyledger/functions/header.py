@@ -92,22 +92,29 @@ def header_entries(cards) -> Column:
         F.nullif(x["value"], F.lit("")).alias("value")))
 
 
-def header_map(entries) -> Column:
-    """Keyword-to-value map, keeping the first card of a repeated keyword.
+def sorted_entries(entries) -> Column:
+    """Entries sorted by (keyword, position)."""
+    return F.array_sort(_c(entries))
+
 
-    Entries are sorted by (keyword, position) and each is compared with its
-    predecessor with ``zip_with``, so the deduplication is one sort per
-    header rather than a search per card.
-    """
-    ordered = F.array_sort(_c(entries))
+def header_map_from_sorted(ordered) -> Column:
+    """Keyword-to-value map from entries sorted by (keyword, position), keeping
+    the first card of a repeated keyword: each entry is compared with its
+    predecessor with ``zip_with``, one pass per header."""
+    o = _c(ordered)
     null_entry = F.lit(None).cast("struct<key:string,pos:int,value:string>")
-    previous = F.slice(F.concat(F.array(null_entry), ordered), 1, F.size(ordered))
-    firsts = F.zip_with(ordered, previous, lambda cur, prev: F.when(
+    previous = F.slice(F.concat(F.array(null_entry), o), 1, F.size(o))
+    firsts = F.zip_with(o, previous, lambda cur, prev: F.when(
         prev.isNull() | (prev["key"] != cur["key"]), cur))
     kept = F.filter(firsts, lambda x: x.isNotNull())
     return F.map_from_entries(F.transform(kept, lambda x: F.struct(x["key"], x["value"])))
 
 
+def header_map(entries) -> Column:
+    """Keyword-to-value map, keeping the first card of a repeated keyword."""
+    return header_map_from_sorted(sorted_entries(entries))
+
+
 def unreadable_reason(content, end_pos) -> Column:
     """Why a file's header cannot be read, or NULL when it can."""
     c = _c(content)

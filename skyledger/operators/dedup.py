@@ -25,14 +25,18 @@ def new_frames(frames: DataFrame, catalog: DataFrame, include_duplicates: bool =
     return frames.join(cataloged_hashes(catalog), "md5sum", "left_anti")
 
 
-def find_duplicates(catalog: DataFrame) -> DataFrame:
-    """All ``(id, other_id)`` pairs of frames with the same non-NULL hash,
-    including each frame with itself, with the other frame's location.
-
-    The output is quadratic in a hash group's size by definition; Spark's
-    adaptive skew-join handling splits a large group across tasks.
+def find_duplicates(catalog: DataFrame, ids: DataFrame | None = None) -> DataFrame:
+    """``(id, other_id)`` pairs of frames with the same non-NULL hash, including
+    each frame with itself, with the other frame's location.
+
+    With ``ids`` (a DataFrame with an ``id`` column) only the requested frames
+    are looked up.  Without it every frame is, and the output grows with the
+    square of a hash group's size; Spark's adaptive skew-join handling splits
+    a large group across tasks.
     """
     left = catalog.filter(F.col("md5sum").isNotNull()).select("id", "md5sum")
+    if ids is not None:
+        left = left.join(ids.select("id"), "id", "left_semi")
     right = catalog.filter(F.col("md5sum").isNotNull()).select(
         F.col("id").alias("other_id"), F.col("md5sum").alias("_h"),
         F.col("folder").alias("other_folder"), F.col("file").alias("other_file"))

@@ -44,12 +44,15 @@ def parse_files(files: DataFrame, keep: list[str] | None = None) -> DataFrame:
     staged = staged.select(*base, "md5sum",
                            H.unreadable_reason("content", "_end").alias("reason"),
                            H.header_cards("_cards", "_end").alias("_hcards"))
-    staged = _fenced(staged, base, ["md5sum", "reason", "_hcards"])
+    staged = staged.select(*base, "md5sum", "reason",
+                           F.size("_hcards").alias("_n"),
+                           H.sorted_entries(H.header_entries("_hcards")).alias("_sorted"))
+    staged = _fenced(staged, base, ["md5sum", "reason", "_n", "_sorted"])
     parsed = staged.select(
         *base, "md5sum", "reason",
-        F.when(F.col("reason").isNull(), F.size("_hcards")).alias("n_cards"),
+        F.when(F.col("reason").isNull(), F.col("_n")).alias("n_cards"),
         F.when(F.col("reason").isNull(),
-               H.header_map(H.header_entries("_hcards"))).alias("header"),
+               H.header_map_from_sorted("_sorted")).alias("header"),
     )
     return _fenced(parsed, base, ["md5sum", "reason", "n_cards", "header"])
 

@@ -181,3 +181,12 @@ def test_revert_undoes_layout(spark, sf_small):
         F.col("orig_folder")) | ~F.coalesce(F.col("dst_file"), F.col("file")).eqNullSafe(
         F.col("orig_file")))
     assert bad.count() == 0
+
+
+def test_find_duplicates_for_requested_ids(spark):
+    cat = spark.createDataFrame([(1, "h", "/a", "x"), (2, "h", "/b", "y"), (3, None, "/c", "z"),
+                                 (4, "g", "/d", "w")],
+                                "id bigint, md5sum string, folder string, file string")
+    ids = spark.createDataFrame([(1,), (3,)], "id bigint")
+    got = sorted(tuple(r) for r in dedup.find_duplicates(cat, ids).collect())
+    assert got == [(1, 1, "/a", "x"), (1, 2, "/b", "y")]
