@@ -135,3 +135,14 @@ def test_ingest_stream_restart_matches_single_run(spark, landing, scratch_dir):
     assert [r.id for r in by_arrival] == list(range(start, start + len(acc)))
     assert split.catalog.count() == catalog.count() + len(acc)
     assert split.rejects.filter(F.col("status") == "bad").count() > 0
+
+
+def test_late_arrival_days_do_not_depend_on_session_zone(spark, sf_medium):
+    files = read_table(spark, sf_medium, "drop_files")
+    utc = _rows(ds.late_arrival_counts(files))
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        other = _rows(ds.late_arrival_counts(files))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert utc == other
