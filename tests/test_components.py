@@ -90,3 +90,31 @@ def test_nearest_flat_ties_and_buckets(spark):
                                "camera string, filter string")
     got = {r.id: (r.flat_id, r.gap_hours) for r in nearest_calibration_frames(df).collect()}
     assert got == {1: (2, 5.0), 4: (3, 29 * 24 - 5.0), 6: (None, None)}
+
+
+def test_copy_lineage_brute_force(spark, sf_small, odd_dir):
+    import pandas as pd
+    from skyledger.operators.components import copy_lineage_components
+    from skyledger.tables import read_table
+    for root in (sf_small, odd_dir):
+        cat = pd.read_parquet(f"{root}/catalog_frames.parquet")
+        prev = pd.read_parquet(f"{root}/catalog_previous.parquet")
+        ids = set(cat.id)
+        pairs = []
+        for _, g in cat[cat.md5sum.notna()].groupby("md5sum"):
+            pairs += [(g.id.iloc[0], x) for x in g.id]
+        pp = prev[prev.id.isin(ids)]
+        for _, g in pp[pp.md5sum.notna()].groupby("md5sum"):
+            pairs += [(g.id.iloc[0], x) for x in g.id]
+        at = {}
+        for r in cat.itertuples():
+            if r.folder is not None and r.file is not None:  # NULL equals nothing
+                at.setdefault((r.folder, r.file), []).append(r.id)
+        for r in pp.itertuples():
+            pairs += [(r.id, o) for o in at.get((r.folder, r.file), []) if o != r.id]
+        fam = _uf(ids, pairs)
+        sizes = Counter(fam.values())
+        got = {r.id: (r.family_id, r.family_size) for r in copy_lineage_components(
+            read_table(spark, root, "catalog_frames"),
+            read_table(spark, root, "catalog_previous")).collect()}
+        assert got == {i: (fam[i], sizes[fam[i]]) for i in ids}
