@@ -17,7 +17,7 @@ from skyledger.functions import header as H
 from skyledger.operators import dedup, equipment, filters, ids, integrity, layout, reports
 from skyledger.operators import solutions as sol
 from skyledger.plans import ingest as ing
-from skyledger.schemas import CATALOG_COLUMNS, MANIFEST_SCHEMA, REJECT_SCHEMA
+from skyledger.schemas import CATALOG_COLUMNS, MANIFEST_SCHEMA, REJECT_SCHEMA, RESTORE_SCHEMA
 from skyledger.sources import files as srcfiles
 from skyledger.sources import headers as hdr
 from skyledger.sources.frames import extract_frames as _extract
@@ -279,9 +279,13 @@ def repair_library_ids(spark, root):
 # ---- restore, integrity, solutions ----------------------------------------
 
 def restore_from_backup(spark, root):
-    """Copy manifest restoring cataloged files from a backup scan by content."""
-    return integrity.restore_from_backup(_t(spark, root, "catalog_frames"),
-                                         _t(spark, root, "backup_frames"))
+    """Copy manifest restoring cataloged files from a backup scan by content,
+    written as a table for review (no file is copied)."""
+    manifest = integrity.restore_from_backup(_t(spark, root, "catalog_frames"),
+                                             _t(spark, root, "backup_frames"))
+    store = CatalogStore(spark, fresh_dir(spark, "restore_from_backup"))
+    folder = store.table("restore_manifest", RESTORE_SCHEMA).replace(manifest)
+    return spark.read.schema(RESTORE_SCHEMA).parquet(folder)
 
 
 def check_manifest(spark, root):
@@ -306,9 +310,13 @@ def scan_solutions(spark, root):
 
 
 def attach_solutions(spark, root):
-    """Each light frame with its plate solution or the reason it has none."""
+    """Each light frame with its plate solution or the reason it has none; the
+    solutions and the errors are also written as two tables."""
     attached = sol.attach_solutions(_t(spark, root, "catalog_frames"),
-                                    _t(spark, root, "solver_sidecars"))
+                                    _t(spark, root, "solver_sidecars")).checkpoint()
+    store = CatalogStore(spark, fresh_dir(spark, "attach_solutions"))
+    store.table("solutions", sol.SOLUTIONS_SCHEMA).replace(sol.solutions_table(attached))
+    store.table("solve_errors", sol.SOLVE_ERRORS_SCHEMA).replace(sol.solve_errors(attached))
     return attached.select("id", "status", "error", *sol.SOLUTION_COLUMNS)
 
 
