@@ -152,3 +152,18 @@ def test_tree_reader_sees_hidden_folders(spark, scratch_dir):
     assert bytes(got["M31/_none_/a.fit"].content) == body
     assert got["e.fit"].length == 0 and bytes(got["e.fit"].content) == b""
     assert hashlib.md5(bytes(got["_a.fit"].content)).hexdigest() == hashlib.md5(body).hexdigest()
+
+
+def test_binning_fallback_is_opt_in(spark):
+    cams = spark.createDataFrame([(1, "ASI1600", 4656, 3520, 3.8)],
+                                 "priority int, camera_name string, x_res bigint, y_res bigint, "
+                                 "pixel_size double")
+    tels = spark.createDataFrame([], "priority int, telescope_name string, focal_length double")
+    rows = [("/d", "xb.fit", header_bytes([card("NAXIS1", "2328"), card("XBINNING", "2")])),
+            ("/d", "b.fit", header_bytes([card("NAXIS1", "2328"), card("BINNING", "2")]))]
+    files = _files(spark, rows)
+    plain = {r.file: r.camera for r in extract_frames(files, cams, tels).frames.collect()}
+    assert plain == {"xb.fit": "ASI1600", "b.fit": "<unknown>"}
+    fallback = {r.file: r.camera for r in
+                extract_frames(files, cams, tels, binning_fallback=True).frames.collect()}
+    assert fallback == {"xb.fit": "ASI1600", "b.fit": "ASI1600"}
