@@ -21,7 +21,7 @@ def _fenced(df: DataFrame, passthrough: list[str], computed: list[str]) -> DataF
 
     Catalyst substitutes projected expressions into later filters and
     projections; for the header parse that would repeat the whole parse once
-    per reference.  A generator's output cannot be substituted, so every
+    per use.  A generator's output cannot be substituted, so every
     later use reads the value computed once here.
     """
     packed = F.array(F.struct(*[F.col(c) for c in computed]))

@@ -38,7 +38,7 @@ def gzipped(data: bytes) -> bytes:
 
 
 def parse(content: bytes, max_blocks: int = 100):
-    """Reference parse: (reason, header dict, n_cards, keys) following the
+    """Plain-Python parse: (reason, header dict, n_cards, keys) following the
     documented rules, written as a simple loop."""
     if len(content) == 0:
         return "empty", None, None, None

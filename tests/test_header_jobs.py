@@ -49,7 +49,7 @@ def candidates(root):
     return files[keep]
 
 
-def reference_frames(root):
+def rebuilt_frames(root):
     cams = pd.read_parquet(f"{root}/cameras.parquet").sort_values("priority")
     tels = pd.read_parquet(f"{root}/telescopes.parquet").sort_values("priority")
     out = []
@@ -93,13 +93,13 @@ def root(request):
 
 def test_extract_frames(spark, root):
     got = jobs.extract_frames(spark, root).collect()
-    assert norm(got) == norm(reference_frames(root))
+    assert norm(got) == norm(rebuilt_frames(root))
 
 
 def test_new_frames_and_ids(spark, root):
     cat = pd.read_parquet(f"{root}/catalog_frames.parquet")
     known = set(cat.md5sum.dropna())
-    new = [(f[0], f[1], f[14]) for f in reference_frames(root) if f[14] not in known]
+    new = [(f[0], f[1], f[14]) for f in rebuilt_frames(root) if f[14] not in known]
     assert norm(jobs.new_frames(spark, root).collect()) == norm(new)
     start = int(cat.id.max()) + 1
     order = sorted(new, key=lambda t: (t[0].encode(), t[1].encode(), t[2]))

@@ -68,7 +68,7 @@ def _compare(spark, files):
         assert (dict(g.header) if g.header is not None else None) == header, r.file
 
 
-def test_variants_match_reference_loop(spark):
+def test_variants_match_plain_python_parse(spark):
     _compare(spark, _files(spark, _variant_rows()))
 
 
@@ -89,7 +89,7 @@ def test_header_keys_keep_order_and_commentary(spark):
     assert [(k.pos, k.key) for k in keys] == [(0, "COMMENT"), (1, "HISTORY"), (3, "OBJECT")]
 
 
-def test_drop_files_match_reference_loop(spark, sf_medium, odd_dir):
+def test_drop_files_match_plain_python_parse(spark, sf_medium, odd_dir):
     for root in (sf_medium, odd_dir):
         _compare(spark, read_table(spark, root, "drop_files"))
 
