@@ -169,7 +169,11 @@ def field_clusters(solutions: DataFrame, radius_deg: float = 0.25) -> DataFrame:
                        F.col("dec_solved").alias("dec2"))
     checked = open_pairs.join(a, "src").join(b, "dst").filter(
         great_circle_deg("ra1", "dec1", "ra2", "dec2") <= radius_deg).select("src", "dst").distinct()
-    comp_edges = first.select(F.col("id").alias("src"), F.col("component").alias("dst"))
-    second = connected_components(cube_nodes, comp_edges.unionByName(checked))
+    checked = checked.checkpoint()
+    if checked.limit(1).count() == 0:
+        second = first
+    else:
+        comp_edges = first.select(F.col("id").alias("src"), F.col("component").alias("dst"))
+        second = connected_components(cube_nodes, comp_edges.unionByName(checked))
     labels = members.join(second.withColumnRenamed("id", "cube"), "cube").select("id", "component")
     return _with_sizes(labels, "field_id", "field_size")
