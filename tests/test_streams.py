@@ -135,6 +135,13 @@ def test_ingest_stream_restart_matches_single_run(spark, landing, scratch_dir):
     assert [r.id for r in by_arrival] == list(range(start, start + len(acc)))
     assert split.catalog.count() == catalog.count() + len(acc)
     assert split.rejects.filter(F.col("status") == "bad").count() > 0
+    # The same files as a batch classification, keeping the first arrival per hash.
+    from skyledger.plans.ingest import classify_candidates
+    whole = classify_candidates(read_table(spark, sf, "drop_files"), catalog, cams, tels,
+                                keep=["modified"]).filter(F.col("status") == "new").toPandas()
+    whole = whole.sort_values(["modified", "folder", "file"]).drop_duplicates("md5sum")
+    assert {(r.orig_folder, r.orig_file, r.md5sum) for r in acc} == \
+        set(zip(whole.folder, whole.file, whole.md5sum))
 
 
 def test_late_arrival_days_do_not_depend_on_session_zone(spark, sf_medium):
