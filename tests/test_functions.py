@@ -190,3 +190,15 @@ def test_find_duplicates_for_requested_ids(spark):
     ids = spark.createDataFrame([(1,), (3,)], "id bigint")
     got = sorted(tuple(r) for r in dedup.find_duplicates(cat, ids).collect())
     assert got == [(1, 1, "/a", "x"), (1, 2, "/b", "y")]
+
+
+def test_report_views(spark, sf_small):
+    from skyledger.plans import jobs
+    from skyledger.plans.views import register_views
+    names = register_views(spark, sf_small)
+    assert "target_summary" in names and "catalog_frames" in names
+    got = spark.sql("SELECT count(*) AS n FROM target_summary").first().n
+    assert got == jobs.target_summary(spark, sf_small).count()
+    joined = spark.sql("SELECT t.object FROM target_summary t JOIN catalog_frames c "
+                       "ON t.object = c.object LIMIT 1").count()
+    assert joined == 1
