@@ -9,7 +9,7 @@ overwritten.  One writer per table is assumed.
 Layout under ``root``::
 
     <table>/data/<seq>-<tag>/         Parquet files of one commit
-    <table>/_commits/<seq>             "base <dir>" or "append <dir>"
+    <table>/_commits/<seq>             "base <dir>" or "append <dir> <batch id>"
     <table>/_batches/<batch id>        marker of an applied append
 
 A table's rows are those of its latest ``base`` commit plus every ``append``
@@ -44,20 +44,31 @@ class SnapshotTable:
         self.schema = schema
         self.fs = FileSystem(spark, self.path)
 
-    def _commits(self) -> list[tuple[int, str, str]]:
+    def _commits(self) -> list[tuple[int, str, str, str]]:
         out = []
         for name in self.fs.list_files(f"{self.path}/_commits"):
             if not name.isdigit():
                 continue
-            text = self.fs.read_text(f"{self.path}/_commits/{name}") or ""
-            kind, _, folder = text.partition(" ")
-            out.append((int(name), kind, folder))
+            parts = (self.fs.read_text(f"{self.path}/_commits/{name}") or "").split(" ")
+            kind, folder = parts[0], parts[1] if len(parts) > 1 else ""
+            batch = parts[2] if len(parts) > 2 else ""
+            out.append((int(name), kind, folder, batch))
         return sorted(out)
 
+    def has_batch(self, batch_id: str) -> bool:
+        """Whether an append with this batch id has been published.
+
+        The batch id is part of the commit file itself, so a failure between
+        publishing and writing the marker cannot lead to a second append."""
+        if self.fs.exists(f"{self.path}/_batches/{batch_id}"):
+            return True
+        return any(batch == batch_id for _, kind, _, batch in self._commits()
+                   if kind == "append")
+
     def live_folders(self) -> list[str]:
         """Data folders of the current version (latest base plus later appends)."""
         live: list[str] = []
-        for _, kind, folder in self._commits():
+        for _, kind, folder, _ in self._commits():
             if kind == "base":
                 live = [folder]
             elif kind == "append":
@@ -73,15 +84,15 @@ class SnapshotTable:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(*folders)
 
-    def _commit(self, kind: str, df: DataFrame, tag: str) -> str:
+    def _commit(self, kind: str, df: DataFrame, tag: str, batch_id: str = "") -> str:
         folder = f"{tag}-{uuid.uuid4().hex[:12]}"
         df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields]) \
             .write.mode("errorifexists").parquet(f"{self.path}/data/{folder}")
         while True:
             commits = self._commits()
             seq = (commits[-1][0] + 1) if commits else 0
-            if self.fs.create_text(f"{self.path}/_commits/{seq:0{SEQ_WIDTH}d}",
-                                   f"{kind} {folder}"):
+            text = f"{kind} {folder} {batch_id}".rstrip()
+            if self.fs.create_text(f"{self.path}/_commits/{seq:0{SEQ_WIDTH}d}", text):
                 return f"{self.path}/data/{folder}"
 
     def replace(self, df: DataFrame) -> str:
@@ -90,11 +101,12 @@ class SnapshotTable:
 
     def append(self, df: DataFrame, batch_id: str) -> bool:
         """Append ``df`` once per ``batch_id``; a replayed batch is a no-op (False)."""
-        marker = f"{self.path}/_batches/{batch_id}"
-        if self.fs.exists(marker):
+        if " " in batch_id:
+            raise ValueError("a batch id may not contain blanks")
+        if self.has_batch(batch_id):
             return False
-        self._commit("append", df, f"batch-{batch_id}")
-        self.fs.create_text(marker, batch_id)
+        self._commit("append", df, f"batch-{batch_id}", batch_id)
+        self.fs.create_text(f"{self.path}/_batches/{batch_id}", batch_id)
         return True
 
 
@@ -127,8 +139,7 @@ class CatalogStore:
         Fails with :class:`IdConflict` before writing anything if an id is
         NULL, repeats inside the batch or is already cataloged.
         """
-        marker = f"{self.catalog_table.path}/_batches/{batch_id}"
-        if self.catalog_table.fs.exists(marker):
+        if self.catalog_table.has_batch(batch_id):
             return False
         stage = self.read_stage()
         check_new_ids(stage, self.load_catalog())

@@ -189,7 +189,7 @@ def duplicate_arrivals_stream(stream: DataFrame, catalog: DataFrame, state_root:
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         key = f"b{batch_id}"
-        if seen.fs.exists(f"{seen.path}/_batches/{key}"):
+        if seen.has_batch(key):
             return
         arrivals = readable_arrivals(batch).checkpoint()
         dups, firsts = classify_arrivals(arrivals, hashes, seen.read())
@@ -236,7 +236,7 @@ def ingest_drop_stream(stream: DataFrame, store: CatalogStore, cameras: DataFram
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         key = f"stream-{batch_id}"
-        if store.catalog_table.fs.exists(f"{store.catalog_table.path}/_batches/{key}"):
+        if store.catalog_table.has_batch(key):
             return
         catalog = store.load_catalog()
         classified = classify_candidates(batch, catalog, cameras, telescopes, root,
@@ -263,7 +263,7 @@ def ingest_drop_stream(stream: DataFrame, store: CatalogStore, cameras: DataFram
             store.write_stage(staged.select(*STAGE_COLUMNS))
             store.append_stage(key)
         else:
-            store.catalog_table.fs.create_text(f"{store.catalog_table.path}/_batches/{key}", key)
+            store.catalog_table.append(spark.createDataFrame([], store.catalog_table.schema), key)
 
     _run(stream.writeStream.foreachBatch(each_batch), f"{state_root}/checkpoint")
     return StreamIngest(accepted=accepted.read(), rejects=rejects.read(),

@@ -97,3 +97,14 @@ def test_write_stage_keeps_earlier_snapshot(spark, sf_small, scratch_dir):
     store.write_stage(staged.limit(1))
     assert store.read_stage().count() == 1
     assert spark.read.parquet(first[0]).count() == staged.count()
+
+
+def test_append_published_without_marker_is_not_repeated(spark, sf_small, scratch_dir):
+    staged = read_table(spark, sf_small, "staged_frames")
+    store = CatalogStore(spark, scratch_dir)
+    table = store.table("batches", staged.schema)
+    # A writer that stopped right after publishing: commit file, but no marker.
+    table._commit("append", staged, "batch-b1", "b1")
+    assert table.has_batch("b1")
+    assert not table.append(staged, "b1")
+    assert table.read().count() == staged.count()
