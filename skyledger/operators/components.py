@@ -49,15 +49,18 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         jumped = merged.join(hop, "label", "left").select(
             "id", "_old",
             F.least(F.col("label"), F.coalesce(F.col("_l2"), F.col("label"))).alias("label"))
-        if round_no % CHECKPOINT_EVERY == 0:
-            jumped = jumped.checkpoint()
-        else:
-            jumped = jumped.persist(StorageLevel.MEMORY_AND_DISK)
+        saved = round_no % CHECKPOINT_EVERY == 0
+        jumped = jumped.checkpoint() if saved else jumped.persist(StorageLevel.MEMORY_AND_DISK)
         changed = jumped.filter(F.col("label") != F.col("_old")).limit(1).count()
         labels.unpersist()
         labels = jumped.select("id", "label")
         if not changed:
             break
+    if not saved:
+        # Hand back a checkpointed result, free of lineage and of cached blocks.
+        final = labels.checkpoint()
+        jumped.unpersist()
+        labels = final
     return labels.select("id", F.col("label").alias("component"))
 
 
