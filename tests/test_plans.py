@@ -40,3 +40,23 @@ def test_reports_use_partial_aggregation(spark, sf_small):
 def test_equipment_lookups_are_broadcast(spark, sf_small):
     plan = plan_text(jobs.extract_frames(spark, sf_small))
     assert plan.count("BroadcastHashJoin") >= 2
+
+
+def unpartitioned_windows(df) -> list[str]:
+    """Window nodes whose specification starts with an ordering, i.e. has no
+    partition keys."""
+    import re
+    text = df._jdf.queryExecution().executedPlan().toString()
+    return [line for line in text.split("\n") if "Window [" in line
+            and re.search(r"windowspecdefinition\([^,()]*\b(ASC|DESC)\b", line)]
+
+
+def test_window_check_sees_unpartitioned_windows(spark, sf_small):
+    # The top-k ranking numbers ten rows without partitions, on purpose.
+    assert unpartitioned_windows(jobs.approx_top_targets(spark, sf_small))
+
+
+@pytest.mark.parametrize("name", ["observing_sessions", "nearest_calibration_frames",
+                                  "target_summary", "mark_duplicates", "calibration_coverage"])
+def test_frame_level_windows_are_partitioned(spark, sf_small, name):
+    assert unpartitioned_windows(getattr(jobs, name)(spark, sf_small)) == []
