@@ -1,11 +1,12 @@
 """Connected components with DataFrames, and the two grouping jobs built on it.
 
-Components are found by repeated min-label propagation with pointer jumping:
-every node takes the smallest label among itself and its neighbours, then the
-label of its label.  Each round is a pair of joins and an aggregation, and its
-result is checkpointed to the shared checkpoint folder so lineage stays short
-and a lost executor costs at most one round.  Edges are always stars (each
-member linked to one representative), never all pairs of a group.
+Components are found by alternating two steps on the edges (large-star and small-star).
+Each links nodes to the lowest id that they or a neighbour know of, until every component
+is one star around its lowest id. Long chains shrink by a constant factor in each round, so
+the number of rounds grows with the logarithm of their length. A round's edges are written
+to the shared checkpoint folder, so lineage stays short and a lost executor costs at most
+one round. Edges that enter are always stars (each member linked to one representative),
+never all pairs of a group.
 """
 
 from __future__ import annotations
@@ -13,55 +14,52 @@ from __future__ import annotations
 import itertools
 import math
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.scalars import great_circle_deg
 from skyledger.workspace import checkpoint_root
 
-MAX_ROUNDS = 64
-CHECKPOINT_EVERY = 4
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Link each node's higher neighbours to the lowest of the node and its neighbours."""
+    both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    lowest = both.groupBy("src").agg(F.min("dst").alias("_low"))
+    return both.join(lowest, "src").filter(F.col("dst") > F.col("src")) \
+        .select(F.col("dst").alias("src"), F.least("src", "_low").alias("dst")).distinct()
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Link each node and its lower neighbours to the lowest of them. ``src`` is above ``dst``."""
+    lowest = edges.groupBy("src").agg(F.min("dst").alias("_low"))
+    moved = edges.join(lowest, "src").filter(F.col("dst") > F.col("_low")) \
+        .select(F.col("dst").alias("src"), F.col("_low").alias("dst"))
+    return moved.unionByName(lowest.withColumnRenamed("_low", "dst")).distinct()
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``(id, component)`` with ``component`` = lowest id of the node's component.
 
     ``nodes`` has ``id``; ``edges`` has ``src`` and ``dst`` (undirected; edges
-    to ids outside ``nodes`` are ignored).  Each round's labels are persisted,
-    and every ``CHECKPOINT_EVERY`` rounds they are checkpointed to the shared
-    folder, which bounds both lineage and the work lost with an executor.
+    to ids outside ``nodes`` are ignored). Rounds go on until the edges no longer change.
     """
     checkpoint_root(nodes.sparkSession)
     ids = nodes.select("id").distinct()
-    both = edges.select("src", "dst").unionByName(
-        edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.filter(F.col("src") != F.col("dst")).distinct()
-    both = both.join(ids.withColumnRenamed("id", "src"), "src", "left_semi") \
+    links = edges.select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")) \
+        .filter(F.col("src") != F.col("dst")).distinct()
+    links = links.join(ids.withColumnRenamed("id", "src"), "src", "left_semi") \
         .join(ids.withColumnRenamed("id", "dst"), "dst", "left_semi").checkpoint()
-    labels = ids.select("id", F.col("id").alias("label")).checkpoint()
-    for round_no in range(1, MAX_ROUNDS + 1):
-        sent = both.join(labels.withColumnRenamed("id", "src"), "src").select(
-            F.col("dst").alias("id"), "label", F.lit(None).cast("bigint").alias("_old"))
-        merged = labels.select("id", "label", F.col("label").alias("_old")).unionByName(sent) \
-            .groupBy("id").agg(F.min("label").alias("label"), F.max("_old").alias("_old"))
-        hop = merged.select(F.col("id").alias("label"), F.col("label").alias("_l2"))
-        jumped = merged.join(hop, "label", "left").select(
-            "id", "_old",
-            F.least(F.col("label"), F.coalesce(F.col("_l2"), F.col("label"))).alias("label"))
-        saved = round_no % CHECKPOINT_EVERY == 0
-        jumped = jumped.checkpoint() if saved else jumped.persist(StorageLevel.MEMORY_AND_DISK)
-        changed = jumped.filter(F.col("label") != F.col("_old")).limit(1).count()
-        labels.unpersist()
-        labels = jumped.select("id", "label")
-        if not changed:
-            break
-    if not saved:
-        # Hand back a checkpointed result, free of lineage and of cached blocks.
-        final = labels.checkpoint()
-        jumped.unpersist()
-        labels = final
-    return labels.select("id", F.col("label").alias("component"))
+    before, now = None, _fingerprint(links)
+    while now != before:
+        links = _small_star(_large_star(links)).checkpoint()
+        before, now = now, _fingerprint(links)
+    return ids.join(links.withColumnRenamed("src", "id"), "id", "left") \
+        .select("id", F.coalesce("dst", "id").alias("component"))
+
+
+def _fingerprint(edges: DataFrame) -> tuple[int, int]:
+    row = edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("src", "dst"))).first()
+    return row[0], row[1]
 
 
 def _star_edges(df: DataFrame, key_cols: list[str]) -> DataFrame:
