@@ -219,7 +219,7 @@ class PairEncoder:
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """All texts' ids in a row, and where each text's begin."""
-        words = split_words(texts, NOT_SPACE, fold_case=False)
+        words = split_words(texts, NOT_SPACE, fold_case=None)
         counts, ids = self.table.look_up(words.data, words.starts, words.ends)
         return ids, per_text(counts, words.first)
 

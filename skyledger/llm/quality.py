@@ -69,8 +69,7 @@ def features(texts: list[str | None], recorded_length: list[int | None]) -> Feat
     values = np.sqrt(counts / np.maximum(words_in[rows], 1))
 
     data = words.data
-    text_first = np.concatenate([[0], np.cumsum(
-        [1 + (len(t.encode("utf-8", "surrogatepass")) if t else 0) for t in texts])])
+    text_first = words.begins
     letter = ((data | 0x20) >= 0x61) & ((data | 0x20) <= 0x7A)
     digit = (data >= 0x30) & (data <= 0x39)
     mark = (data > 0x20) & (data < 0x7F) & ~letter & ~digit

@@ -63,7 +63,7 @@ class Words:
     """Words of a batch of texts, text after text.
 
     ``hashes`` holds a word's 64-bit hash, ``starts`` and ``ends`` its place in ``data``.
-    Text ``i`` has the words from ``first[i]`` to ``first[i + 1]``.
+    Text ``i`` has the words from ``first[i]`` to ``first[i + 1]`` and begins at ``begins[i]``.
     """
 
     data: np.ndarray
@@ -71,6 +71,7 @@ class Words:
     starts: np.ndarray
     ends: np.ndarray
     first: np.ndarray
+    begins: np.ndarray
 
     def owner(self) -> np.ndarray:
         """The number of the text that each word is from."""
@@ -78,11 +79,11 @@ class Words:
 
 
 def split_words(texts: Iterable[str | None], word_bytes: np.ndarray,
-                fold_case: bool = True) -> Words:
+                fold_case: bool | None = True) -> Words:
     """Cut texts into words, the longest runs of ``word_bytes``.
 
-    Words that differ only in the case of A-Z hash alike if ``fold_case``. A null text has
-    no words. A line break that is not part of any text keeps the last word of one text
+    Words that differ only in the case of A-Z hash alike if ``fold_case``; None leaves the
+    hashes out. A null text has no words. A line break that is not part of any text keeps the last word of one text
     apart from the first of the next.
     """
     encoded = [b"" if t is None else t.encode("utf-8", "surrogatepass") for t in texts]
@@ -92,8 +93,9 @@ def split_words(texts: Iterable[str | None], word_bytes: np.ndarray,
     starts, ends = edges[::2], edges[1::2]
     text_starts = np.cumsum([0] + [len(e) + 1 for e in encoded])
     first = np.searchsorted(starts, text_starts)
-    hashes = hash_runs(data, starts, ends, fold_case)
-    return Words(data, hashes, starts, ends, first)
+    hashes = np.empty(0, dtype=np.uint64) if fold_case is None \
+        else hash_runs(data, starts, ends, fold_case)
+    return Words(data, hashes, starts, ends, first, text_starts)
 
 
 def hash_runs(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold_case: bool,
@@ -160,7 +162,7 @@ class WordIndex:
 
 
 def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text",
-                max_bytes: int = 16_000_000) -> Iterator[pa.RecordBatch]:
+                max_bytes: int = 8_000_000) -> Iterator[pa.RecordBatch]:
     """Cut Arrow batches so that the texts of each slice hold ``max_bytes`` at most.
 
     A longer text has a slice of its own; no text is cut.
