@@ -157,7 +157,7 @@ def _rows(x: Features, chosen: np.ndarray) -> Features:
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in text_slices(batches):
+    for batch in text_slices(batches, max_bytes=2_000_000):
         x = features(batch["text"].to_pylist(), batch["n_chars"].to_pylist())
         cut = [slice(a, b) for a, b in zip(x.first[:-1], x.first[1:])]
         yield pa.RecordBatch.from_arrays(
@@ -215,7 +215,7 @@ def with_quality(documents: DataFrame, model: FactorisationMachine, score: str =
     sent = documents.sparkSession.sparkContext.broadcast(model)
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, max_bytes=2_000_000):
             x = features(batch["text"].to_pylist(), batch["n_chars"].to_pylist())
             scores = pa.array(sent.value.score(x), pa.float64())
             yield pa.RecordBatch.from_arrays(
