@@ -17,7 +17,7 @@ class TokenTable:
     """
 
     def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]],
-                 limit: int = 1_000_000):
+                 limit: int = 600_000):
         self._encode, self._limit = encode, limit
         self._clear()
 
