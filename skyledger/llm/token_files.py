@@ -32,7 +32,7 @@ from tokenizers import Tokenizer
 from skyledger.llm.key_index import KeyIndex
 from skyledger.llm.storage import stored
 from skyledger.llm.tokens import TokenTable, per_text
-from skyledger.llm.words import NOT_SPACE, split_words, text_slices
+from skyledger.llm.words import NOT_SPACE, ragged, split_words, text_slices
 from skyledger.tables import table_path
 from skyledger.workspace import fresh_dir
 
@@ -62,7 +62,8 @@ class ByteEncoder:
         #: Every letter of a token's name stands for a byte.
         self._bytes = np.array([len(self._tokenizer.id_to_token(i) or "") for i in range(size)])
         self._special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
-        self.table = TokenTable(self._encode_stretches)
+        self._odd = re.compile("|".join([OTHER_SPACE.pattern, *map(re.escape, self._special)]))
+        self.table = TokenTable(self._encode_stretches, limit=2_000_000)
 
     def __getstate__(self) -> str:
         return self.description
@@ -72,25 +73,35 @@ class ByteEncoder:
         self._start()
 
     def _whole(self, text: str) -> bool:
-        return (not text.isascii() or "\x1c" <= min(text, default=" ") < " ") \
-            and OTHER_SPACE.search(text) is not None or any(s in text for s in self._special)
+        if any(s in text for s in self._special):
+            return True
+        return any(c in text for c in "\x1c\x1d\x1e\x1f") if text.isascii() \
+            else OTHER_SPACE.search(text) is not None
 
     def _encode_stretches(self, stretches: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        out: list[np.ndarray] = [np.empty(0, dtype=np.int64)] * len(stretches)
-        joined, alone = [], []
-        for i, text in enumerate(stretches):
-            (joined if STRETCH.fullmatch(text) and not self._whole(text) else alone).append(i)
+        plain, odd = STRETCH.fullmatch, self._odd.search
+        fits = np.fromiter((plain(t) is not None and odd(t) is None for t in stretches), bool,
+                           len(stretches))
+        joined, alone = np.flatnonzero(fits), np.flatnonzero(~fits)
+        counts = np.zeros(len(stretches), dtype=np.int64)
+        first = np.zeros(len(stretches), dtype=np.int64)
+        parts, size = [], 0
         # Stretches that begin with white space have the same tokens in a row as alone.
         for at in range(0, len(joined), 2000):
             part = joined[at:at + 2000]
-            ids = np.array(self._encode(["".join([stretches[i] for i in part])])[0], dtype=np.int64)
-            sizes = np.cumsum([len(stretches[i].encode()) for i in part])
-            cuts = np.searchsorted(np.cumsum(self._bytes[ids]), sizes[:-1], side="right")
-            for i, own in zip(part, np.split(ids, cuts)):
-                out[i] = own
-        for i, ids in zip(alone, self._encode([stretches[i] for i in alone])):
-            out[i] = np.array(ids, dtype=np.int64)
-        return np.fromiter(map(len, out), np.int64, len(out)), np.concatenate(out)
+            texts = [stretches[i] for i in part.tolist()]
+            ids = np.array(self._encode(["".join(texts)])[0], dtype=np.int64)
+            ends = np.searchsorted(np.cumsum(self._bytes[ids]),
+                                   np.cumsum([len(t.encode()) for t in texts])) + 1
+            counts[part] = np.diff(ends, prepend=0)
+            first[part] = size + ends - counts[part]
+            parts.append(ids)
+            size += len(ids)
+        for i, ids in zip(alone.tolist(), self._encode([stretches[i] for i in alone.tolist()])):
+            counts[i], first[i] = len(ids), size
+            parts.append(np.array(ids, dtype=np.int64))
+            size += len(ids)
+        return counts, np.concatenate(parts)[ragged(first, counts)]
 
     def _encode(self, texts: list[str]) -> list[list[int]]:
         return [x.ids for x in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -100,7 +111,8 @@ class ByteEncoder:
         words = split_words(texts, NOT_SPACE, fold_case=None)
         begins, ends = words.begins[:-1], words.begins[1:] - 1
         # A cut after each word, and one at the end of each text.
-        cuts = np.unique(np.concatenate([words.ends, ends]))
+        cuts = np.sort(np.concatenate([words.ends, ends]), kind="stable")
+        cuts = cuts[np.diff(cuts, prepend=-1) > 0]
         starts = np.concatenate([[0], cuts[:-1]])
         owner = np.searchsorted(begins, cuts, side="right") - 1
         # An empty text ends where it begins, at a cut that holds nothing.
