@@ -7,8 +7,7 @@ Python worker and stays inside whole-stage code generation.
 
 Rules:
 
-* The header is the content decoded as ISO-8859-1 (pixel bytes after it may be
-  anything), searched for ``END`` within the first ``MAX_BLOCKS`` blocks.
+* The header is ISO-8859-1 text (pixel bytes after it may be anything), searched for ``END`` within the first ``MAX_BLOCKS`` blocks.
 * Keyword = columns 1-8, trimmed.  A card has a value only when columns 9-10
   are ``'= '``.
 * A quoted value runs to the next lone quote; ``''`` stands for one quote and
@@ -39,18 +38,17 @@ def _c(col) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
-def header_text(content) -> Column:
-    """The first ``MAX_BLOCKS`` blocks of a file as ISO-8859-1 text."""
-    head = F.substring(_c(content), 1, MAX_BLOCKS * BLOCK)
-    return F.decode(head, "ISO-8859-1")
+def all_cards(content) -> Column:
+    """The whole 80-byte cards of a file's first ``MAX_BLOCKS`` blocks, as ISO-8859-1 text.
 
-
-def all_cards(text) -> Column:
-    """All whole 80-character cards of the text, in order."""
-    t = _c(text)
-    n = F.floor(F.length(t) / CARD).cast("int")
+    Each card is cut from the bytes and decoded by itself, so pixels after the header cost
+    one short cut per 80 bytes and are never decoded as a whole.
+    """
+    c = _c(content)
+    n = F.floor(F.least(F.length(c), F.lit(MAX_BLOCKS * BLOCK)) / CARD).cast("int")
     seq = F.sequence(F.lit(0), n - 1)
-    cards = F.transform(seq, lambda i: t.substr(i * CARD + 1, F.lit(CARD)))
+    cards = F.transform(seq, lambda i: F.decode(F.substring(c, i * CARD + 1, F.lit(CARD)),
+                                                "ISO-8859-1"))
     return F.when(n > 0, cards).otherwise(F.array().cast("array<string>"))
 
 

@@ -50,12 +50,15 @@ def clean_filter(col) -> Column:
     return expr.otherwise(c)
 
 
+NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([Ee][+-]?[0-9]+)?$"
+
+
 def to_double(col) -> Column:
     """Header number text as a double: a Fortran ``D`` exponent reads as ``E``;
     anything unparsable gives NULL."""
     c = F.trim(_c(col))
     fixed = F.regexp_replace(c, r"(?<=[0-9.])[Dd](?=[+-]?[0-9])", "E")
-    return fixed.try_cast("double")
+    return F.when(fixed.rlike(NUMBER), fixed).try_cast("double")
 
 
 def to_long(col) -> Column:

@@ -3,7 +3,7 @@
 An equipment list is a small DataFrame with a ``priority`` column: the first
 listed entry wins a lookup.  Each list is first reduced to one row per lookup
 key (``min_by`` over priority), so a lookup join can never multiply frames,
-then joined with a broadcast only after its size has been checked.
+and then joined; Spark sends it to all executors if it is small.
 """
 
 from __future__ import annotations
@@ -13,19 +13,6 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.scalars import UNKNOWN
 
-# Largest lookup table (rows) that is shipped whole to every executor.
-MAX_BROADCAST_ROWS = 200_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``max_rows`` rows.
-
-    Larger tables are returned unmarked and joined by shuffle instead.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def camera_by_width(cameras: DataFrame) -> DataFrame:
     """One row per sensor width: ``(_cam_width, _cam_name)``, highest-priority name."""
     return cameras.filter(F.col("x_res").isNotNull()).groupBy(
@@ -45,7 +32,7 @@ def with_camera(df: DataFrame, width: Column, cameras: DataFrame, out: str = "ca
 
     Height is never compared.  A NULL width gives ``<unknown>``.
     """
-    lookup = bounded_broadcast(camera_by_width(cameras))
+    lookup = camera_by_width(cameras)
     keyed = df.withColumn("_width_key", width)
     joined = keyed.join(lookup, keyed["_width_key"] == lookup["_cam_width"], "left")
     return (joined.withColumn(out, F.coalesce(F.col("_cam_name"), F.lit(UNKNOWN)))
@@ -56,7 +43,7 @@ def with_telescope(df: DataFrame, focal_length: Column, telescopes: DataFrame,
                    out: str = "telescope") -> DataFrame:
     """Add ``out``: the telescope with exactly this focal length, ``<unknown>``
     when none matches (0 included), NULL when the focal length is NULL."""
-    lookup = bounded_broadcast(telescope_by_focal_length(telescopes))
+    lookup = telescope_by_focal_length(telescopes)
     keyed = df.withColumn("_fl_key", focal_length)
     joined = keyed.join(lookup, keyed["_fl_key"] == lookup["_tel_fl"], "left")
     name = F.when(F.col("_fl_key").isNotNull(), F.coalesce(F.col("_tel_name"), F.lit(UNKNOWN)))

@@ -81,16 +81,12 @@ def plan_locations(frames: DataFrame, root: str, name_col: Column) -> DataFrame:
 def plan_layout(staged: DataFrame, root: str = DEFAULT_LIBRARY_ROOT) -> Planned:
     """Library location of every staged frame, keeping where it was before.
 
-    The location before the planned move is ``orig_folder``/``orig_file`` when
-    the row records one, else its current ``folder``/``file``.
+    The location before the planned move is ``orig_folder``/``orig_file``; ``folder`` and
+    ``file`` of staged rows already hold a plan and are not read.
     """
-    has_orig = F.col("orig_folder").isNotNull() & F.col("orig_file").isNotNull()
-    src = staged.withColumn("_src_folder", F.when(has_orig, F.col("orig_folder"))
-                            .otherwise(F.col("folder"))) \
-        .withColumn("_src_file", F.when(has_orig, F.col("orig_file")).otherwise(F.col("file")))
-    planned = plan_locations(src, root, library_name(F.col("id"), F.col("_src_file")))
+    planned = plan_locations(staged, root, library_name(F.col("id"), F.col("orig_file")))
     rows = planned.filter(F.col("_reason").isNull()).select(
-        "id", F.col("_src_folder").alias("orig_folder"), F.col("_src_file").alias("orig_file"),
+        "id", "orig_folder", "orig_file",
         F.col("_dst_folder").alias("folder"), F.col("_dst_file").alias("file")).distinct()
     rejects = planned.filter(F.col("_reason").isNotNull()).select(
         "id", F.col("_reason").alias("reason")).distinct()

@@ -14,7 +14,6 @@ from skyledger.functions.scalars import (
     clean_filter, field_of_view, is_calibration_object, normalized_frame_type, obs_day,
     session_month, session_night,
 )
-from skyledger.operators.equipment import bounded_broadcast
 from skyledger.operators.filters import flagged, is_usable_target
 from skyledger.operators.ids import with_consecutive_index
 
@@ -75,7 +74,7 @@ def image_scales(catalog: DataFrame, cameras: DataFrame) -> DataFrame:
     lights = catalog.filter(F.lower(F.col("frame_type")) == "light")
     groups = lights.groupBy("object", "camera").agg(
         F.min_by("focal_length", "id").alias("focal_length"))
-    dims = bounded_broadcast(camera_dimensions(cameras))
+    dims = camera_dimensions(cameras)
     joined = groups.join(dims, groups["camera"] == dims["camera_name"], "inner")
     return joined.select(
         "object", "camera", "x_res", "y_res", "pixel_size",
@@ -86,7 +85,7 @@ def image_scales(catalog: DataFrame, cameras: DataFrame) -> DataFrame:
 
 def field_of_view_per_frame(catalog: DataFrame, cameras: DataFrame) -> DataFrame:
     """Field of view of every frame whose camera is listed: ``id, x_scale, y_scale``."""
-    dims = bounded_broadcast(camera_dimensions(cameras))
+    dims = camera_dimensions(cameras)
     frames = catalog.select("id", "camera", "focal_length")
     joined = frames.join(dims, frames["camera"] == dims["camera_name"], "inner")
     return joined.select(

@@ -29,7 +29,6 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.scalars import library_name
 from skyledger.operators.dedup import cataloged_hashes
-from skyledger.operators.equipment import bounded_broadcast
 from skyledger.operators.ids import assign_ids, next_id_value
 from skyledger.operators.layout import DEFAULT_LIBRARY_ROOT, plan_locations
 from skyledger.schemas import STAGE_COLUMNS
@@ -89,8 +88,8 @@ def classify_candidates(files: DataFrame, catalog: DataFrame, cameras: DataFrame
     batch_hashes = placed.select("md5sum").filter(F.col("md5sum").isNotNull()).distinct()
     if materialize:
         placed = placed.checkpoint(eager=True)
-        batch_hashes = bounded_broadcast(
-            placed.select("md5sum").filter(F.col("md5sum").isNotNull()).distinct())
+        batch_hashes = placed.select("md5sum") \
+            .filter(F.col("md5sum").isNotNull()).distinct()
     known = cataloged_hashes(catalog).join(batch_hashes, "md5sum", "left_semi").distinct() \
         .select(F.col("md5sum").alias("_known"), F.lit(True).alias("_is_known"))
     checked = placed.join(known, placed["md5sum"] == known["_known"], "left")

@@ -22,8 +22,8 @@ from skyledger.sources import files as srcfiles
 from skyledger.sources import headers as hdr
 from skyledger.sources.frames import extract_frames as _extract
 from skyledger.sources.store import CatalogStore, validate_catalog
-from skyledger.tables import read_table
-from skyledger.workspace import fresh_dir
+from skyledger.tables import read_table, table_path
+from skyledger.workspace import FileSystem, fresh_dir
 
 LIBRARY_ROOT = layout.DEFAULT_LIBRARY_ROOT
 
@@ -37,6 +37,11 @@ def _extracted(spark, root):
                     _t(spark, root, "telescopes"))
 
 
+def _write_tables(store: CatalogStore, **tables) -> None:
+    for name, rows in tables.items():
+        store.table(name, rows.schema).replace(rows)
+
+
 # ---- filters ---------------------------------------------------------------
 
 def missing_hashes(spark, root):
@@ -173,8 +178,13 @@ def incomplete_headers(spark, root):
 
 
 def extract_frames(spark, root):
-    """Typed frame record of every readable, not bad-named drop file."""
-    return _extracted(spark, root).frames
+    """Typed frame record of every readable, not bad-named drop file.
+
+    The files that can't be read are written with their reasons as table ``rejects``."""
+    extracted = _extracted(spark, root)
+    _write_tables(CatalogStore(spark, fresh_dir(spark, "extract_frames")),
+                  rejects=extracted.rejects)
+    return extracted.frames
 
 
 # ---- equipment -------------------------------------------------------------
@@ -251,8 +261,12 @@ def assign_ids(spark, root):
 # ---- layout manifests ------------------------------------------------------
 
 def plan_layout(spark, root):
-    """Library location of every staged frame, with where it was before."""
-    return layout.plan_layout(_t(spark, root, "staged_frames"), LIBRARY_ROOT).rows
+    """Library location of every staged frame, with where it was before.
+
+    Frames without a location are written with their reasons as table ``rejects``."""
+    planned = layout.plan_layout(_t(spark, root, "staged_frames"), LIBRARY_ROOT)
+    _write_tables(CatalogStore(spark, fresh_dir(spark, "plan_layout")), rejects=planned.rejects)
+    return planned.rows
 
 
 def relayout_catalog(spark, root):
@@ -421,13 +435,18 @@ def append_stage_to_catalog(spark, root):
 def _ingest(spark, root) -> ing.IngestResult:
     store = CatalogStore(spark, fresh_dir(spark, "ingest"))
     store.catalog_table.replace(_t(spark, root, "catalog_frames"))
-    return ing.run_ingest(store, _t(spark, root, "drop_files"), _t(spark, root, "cameras"),
-                          _t(spark, root, "telescopes"), LIBRARY_ROOT)
+    result = ing.run_ingest(store, _t(spark, root, "drop_files"), _t(spark, root, "cameras"),
+                            _t(spark, root, "telescopes"), LIBRARY_ROOT)
+    _write_tables(store, rejects=result.rejects, deletes=result.deletes, moves=result.moves,
+                  stats=result.stats)
+    return result
 
 
 def ingest_drop_folder(spark, root):
     """Ingest of the drop folder into a copy of the catalog: the accepted files
-    with their ids, drop locations and planned library locations."""
+    with their ids, drop locations and planned library locations.
+
+    The store also gets the tables ``rejects``, ``deletes``, ``moves`` and ``stats``."""
     result = _ingest(spark, root)
     return result.staged.select("id", "orig_folder", "orig_file", "folder", "file", "md5sum",
                                 "object", "obs_date", "frame_type", "filter", "exposure",
@@ -504,6 +523,10 @@ def detect_outlier_frames(spark, root):
 
 def _drop_stream(spark, root):
     from skyledger.streaming.drop_stream import drop_file_stream
+    # A table is one file in the folder, or a folder of its own.
+    path = table_path(root, "drop_files")
+    if FileSystem(spark, path).list_files(path) not in ([], ["drop_files.parquet"]):
+        return drop_file_stream(spark, path)
     return drop_file_stream(spark, root, glob="drop_files.parquet")
 
 

@@ -37,7 +37,7 @@ def parse_files(files: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """
     keep = [c for c in (keep or []) if c not in ("folder", "file")]
     base = ["folder", "file", *keep]
-    cards = H.all_cards(H.header_text("content"))
+    cards = H.all_cards("content")
     staged = files.select(*base, content_hash("content").alias("md5sum"),
                           F.col("content"), cards.alias("_cards"))
     staged = staged.withColumn("_end", H.end_index("_cards"))
@@ -67,7 +67,7 @@ def header_keys(files: DataFrame) -> DataFrame:
     """Each readable image file's keywords in header order, repeats and
     commentary keywords included, blank keywords left out."""
     listed = scan_files(files)
-    cards = H.all_cards(H.header_text("content"))
+    cards = H.all_cards("content")
     staged = listed.select("folder", "file", "content", cards.alias("_cards")) \
         .withColumn("_end", H.end_index("_cards"))
     staged = staged.select(

@@ -31,12 +31,11 @@ from pyspark.sql import types as T
 from skyledger.functions.header import header_value
 from skyledger.functions.scalars import library_name, ntz_epoch_micros, parse_obs_date
 from skyledger.operators.dedup import cataloged_hashes
-from skyledger.operators.equipment import bounded_broadcast
 from skyledger.operators.ids import next_id_value, with_consecutive_index
 from skyledger.operators.layout import DEFAULT_LIBRARY_ROOT
 from skyledger.plans.ingest import STATUS_BAD, STATUS_NEW, STATUS_REJECTED, classify_candidates
 from skyledger.schemas import FILES_SCHEMA, STAGE_COLUMNS
-from skyledger.sources.files import scan_files
+from skyledger.sources.files import is_bad_name, scan_files
 from skyledger.sources.frames import extract_frames
 from skyledger.sources.headers import parse_files
 from skyledger.sources.store import CatalogStore, SnapshotTable
@@ -82,7 +81,7 @@ def target_exposure_totals(frames: DataFrame) -> DataFrame:
 def late_arrival_counts(files: DataFrame) -> DataFrame:
     """Per UTC arrival day: readable image files with a date, and how many of
     them arrived more than a week after they were observed."""
-    heads = parse_files(scan_files(files), keep=["modified"]).filter(F.col("reason").isNull())
+    heads = parse_files(scan_files(files).filter(~is_bad_name()), keep=["modified"]).filter(F.col("reason").isNull())
     dated = heads.select("modified", parse_obs_date(header_value("header", "DATE-OBS"))
                          .alias("obs_date")).filter(F.col("obs_date").isNotNull())
     arrived = F.unix_micros(F.col("modified"))
@@ -148,7 +147,7 @@ def classify_arrivals(batch: DataFrame, catalog_hashes: DataFrame, seen: DataFra
     arrival of every earlier uncataloged hash.  Returns ``(duplicates,
     first_arrivals)``.
     """
-    batch_hashes = bounded_broadcast(batch.select("md5sum").distinct())
+    batch_hashes = batch.select("md5sum").distinct()
     known = catalog_hashes.join(batch_hashes, "md5sum", "left_semi").distinct() \
         .select("md5sum", F.lit(True).alias("_in_catalog"))
     firsts_before = seen.select("md5sum", F.struct(*[F.col(c) for c in ARRIVAL_ORDER])
@@ -171,7 +170,7 @@ def classify_arrivals(batch: DataFrame, catalog_hashes: DataFrame, seen: DataFra
 
 def readable_arrivals(files: DataFrame) -> DataFrame:
     """``folder, file, modified, md5sum`` of the readable image files of a listing."""
-    parsed = parse_files(scan_files(files), keep=["modified"])
+    parsed = parse_files(scan_files(files).filter(~is_bad_name()), keep=["modified"])
     return parsed.filter(F.col("reason").isNull()).select("folder", "file", "modified", "md5sum")
 
 

@@ -132,9 +132,9 @@ def test_target_summary_formula(spark):
 
 
 def test_plan_layout_examples(spark):
-    base = dict(id=7, folder="/drop", file="a.fit", object="M31", camera="ASI1600",
+    base = dict(id=7, folder="/plan", file="7_old.fit", object="M31", camera="ASI1600",
                 telescope="ES127", filter="R", obs_date=datetime(2021, 1, 1, 3, 0),
-                orig_folder=None, orig_file=None)
+                orig_folder="/drop", orig_file="a.fit")
     ddl = ("id bigint, folder string, file string, object string, camera string, "
            "telescope string, filter string, obs_date timestamp_ntz, frame_type string, "
            "orig_folder string, orig_file string")

@@ -56,8 +56,7 @@ def test_plan_layout(spark, root):
         folder, reason = place(r)
         if reason:
             continue
-        has = not _none(r.orig_folder) and not _none(r.orig_file)
-        of, on = (r.orig_folder, r.orig_file) if has else (r.folder, r.file)
+        of, on = (None if _none(x) else x for x in (r.orig_folder, r.orig_file))
         want.add((r.id, of, on, folder, None if _none(on) else f"{r.id:06d}_{on}"))
     assert norm(jobs.plan_layout(spark, root).collect()) == norm(want)
 
