@@ -97,7 +97,8 @@ def cross_entropy_difference(documents: DataFrame, target: DataFrame) -> DataFra
     Null and empty texts have no words and null losses. Repeated documents each have a row.
     """
     wanted = target.select("doc_id").distinct().withColumn("is_target", F.lit(True))
-    marked = documents.select("doc_id", "text").join(wanted, "doc_id", "left") \
+    # One plan at every size: the texts are dealt out by id, not the target sent to all.
+    marked = documents.select("doc_id", "text").join(wanted.hint("merge"), "doc_id", "left") \
         .select("text", F.coalesce("is_target", F.lit(False)).alias("is_target"))
     sent = documents.sparkSession.sparkContext.broadcast(count_words(marked))
 
