@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.scalars import great_circle_deg
+from skyledger.operators.hot_keys import join_groups
 from skyledger.workspace import checkpoint_root
 
 
@@ -69,12 +70,13 @@ def _star_edges(df: DataFrame, key_cols: list[str]) -> DataFrame:
         cond = cond & F.col(c).isNotNull()
     keyed = df.filter(cond)
     hub = keyed.groupBy(*key_cols).agg(F.min("id").alias("_hub"))
-    return keyed.join(hub, key_cols).select(F.col("id").alias("src"), F.col("_hub").alias("dst"))
+    return join_groups(keyed, hub, key_cols, ["id"]).select(
+        F.col("id").alias("src"), F.col("_hub").alias("dst"))
 
 
 def _with_sizes(labels: DataFrame, id_name: str, size_name: str) -> DataFrame:
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias(size_name))
-    return labels.join(sizes, "component").select(
+    return join_groups(labels, sizes, ["component"], ["id"]).select(
         "id", F.col("component").alias(id_name), size_name)
 
 
@@ -98,7 +100,7 @@ def copy_lineage_components(current: DataFrame, previous: DataFrame) -> DataFram
         F.max("_before").alias("_has_before"), F.count_distinct("id").alias("_ids"))
     linked = loc_groups.filter((F.col("_has_now") == 1) & (F.col("_has_before") == 1)
                                & (F.col("_ids") >= 2))
-    by_loc = locs.join(linked, ["folder", "file"]).select(
+    by_loc = join_groups(locs, linked, ["folder", "file"], ["id"]).select(
         F.col("id").alias("src"), F.col("_hub").alias("dst"))
     edges = same_now.unionByName(same_before).unionByName(by_loc)
     labels = connected_components(nodes, edges)

@@ -2,8 +2,8 @@
 
 Hash groups are found with aggregations (partial aggregation next to the scan,
 so a hash held by a large share of the rows costs one row per task in the
-shuffle) and joined back on the hash; no window ever buffers a whole hash group
-in one task.  A NULL hash never forms a group.
+shuffle) and joined back with the rows of each hash dealt to many tasks; no window
+ever buffers a whole hash group in one task.  A NULL hash never forms a group.
 """
 
 from __future__ import annotations
@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.operators.hot_keys import join_groups
+
 
 def cataloged_hashes(catalog: DataFrame) -> DataFrame:
     """Non-NULL hashes of the catalog (repeats kept; use in semi and anti joins)."""
@@ -52,15 +54,19 @@ def first_by_hash(frames: DataFrame) -> DataFrame:
 
 def match_by_hash(old: DataFrame, new: DataFrame) -> DataFrame:
     """Pair each old row that has a hash with the lowest new id of that hash."""
-    firsts = first_by_hash(new)
-    return old.select(F.col("id").alias("old_id"), "md5sum").join(
-        firsts, "md5sum", "inner").select("old_id", F.col("first_id").alias("new_id"))
+    return join_groups(old.select(F.col("id").alias("old_id"), "md5sum"), first_by_hash(new),
+                       ["md5sum"], ["old_id"]).select("old_id", F.col("first_id").alias("new_id"))
 
 
-def hash_groups(catalog: DataFrame) -> DataFrame:
-    """Per non-NULL hash: ``instances`` (rows) and ``keep_id`` (lowest id)."""
-    return catalog.filter(F.col("md5sum").isNotNull()).groupBy("md5sum").agg(
-        F.count(F.lit(1)).alias("instances"), F.min("id").alias("keep_id"))
+def _with_group(catalog: DataFrame) -> DataFrame:
+    """The catalog with ``_n``, the rows that share a frame's hash, and ``_keep``, their
+    lowest id; both are NULL without a hash.  Only hashes held twice are joined back."""
+    copies = catalog.filter(F.col("md5sum").isNotNull()).groupBy("md5sum").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("id").alias("_keep")).filter(F.col("_n") > 1)
+    has_hash = F.col("md5sum").isNotNull()
+    return join_groups(catalog, copies, ["md5sum"], ["id"], "left") \
+        .withColumn("_n", F.when(has_hash, F.coalesce("_n", F.lit(1)))) \
+        .withColumn("_keep", F.when(has_hash, F.coalesce("_keep", "id")))
 
 
 def mark_duplicates(catalog: DataFrame) -> DataFrame:
@@ -69,23 +75,15 @@ def mark_duplicates(catalog: DataFrame) -> DataFrame:
     Within a hash group the lowest id is kept (``delete_me`` false) and all
     other rows are marked; rows without a hash get NULL in all three.
     """
-    groups = hash_groups(catalog)
-    joined = catalog.select("id", "md5sum").join(groups, "md5sum", "left")
-    return joined.select(
-        "id", "instances",
-        (F.col("instances") > 1).alias("duplicate"),
-        F.when(F.col("keep_id").isNotNull(), F.col("id") != F.col("keep_id")).alias("delete_me"),
-    )
+    return _with_group(catalog.select("id", "md5sum")).select(
+        "id", F.col("_n").alias("instances"), (F.col("_n") > 1).alias("duplicate"),
+        (F.col("id") != F.col("_keep")).alias("delete_me"))
 
 
 def with_duplicate_flags(catalog: DataFrame) -> DataFrame:
     """The catalog with ``duplicate`` and ``instances`` recomputed, other columns unchanged."""
-    marks = mark_duplicates(catalog).select(
-        "id", F.col("instances").alias("_inst"), F.col("duplicate").alias("_dup"))
-    cols = [F.col("_dup").alias("duplicate") if c == "duplicate"
-            else F.col("_inst").alias("instances") if c == "instances" else F.col(c)
-            for c in catalog.columns]
-    return catalog.join(marks, "id", "left").select(*cols)
+    new = {"duplicate": F.col("_n") > 1, "instances": F.col("_n")}
+    return _with_group(catalog).select(*[new.get(c, F.col(c)).alias(c) for c in catalog.columns])
 
 
 def duplicate_group_report(catalog: DataFrame) -> DataFrame:
@@ -132,16 +130,16 @@ def stale_duplicate_flags(catalog: DataFrame, include_unset: bool = False) -> Da
 
     By default only frames that have a stored flag are checked; with
     ``include_unset`` frames never flagged are listed too."""
-    marks = mark_duplicates(catalog).select(
-        "id", F.col("instances").alias("instances_now"), F.col("duplicate").alias("duplicate_now"))
-    joined = catalog.select("id", "md5sum", F.col("instances").alias("instances_stored"),
-                            F.col("duplicate").alias("duplicate_stored")).join(marks, "id")
+    marked = _with_group(catalog.select(
+        "id", "md5sum", F.col("instances").alias("instances_stored"),
+        F.col("duplicate").alias("duplicate_stored"))).select(
+        "*", F.col("_n").alias("instances_now"), (F.col("_n") > 1).alias("duplicate_now"))
     stale = ~F.col("instances_stored").eqNullSafe(F.col("instances_now")) | \
         ~F.col("duplicate_stored").eqNullSafe(F.col("duplicate_now"))
     if not include_unset:
         stale = stale & (F.col("instances_stored").isNotNull()
                          | F.col("duplicate_stored").isNotNull())
-    return joined.filter(stale).select("id", "md5sum", "instances_stored", "instances_now",
+    return marked.filter(stale).select("id", "md5sum", "instances_stored", "instances_now",
                                        "duplicate_stored", "duplicate_now")
 
 

@@ -11,19 +11,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.scalars import content_hash
+from skyledger.operators.hot_keys import join_groups
+
+
+def first_backups(backup: DataFrame) -> DataFrame:
+    """Per non-NULL hash the lowest-id backup file, as ``md5sum, _backup``."""
+    return backup.filter(F.col("md5sum").isNotNull()).groupBy("md5sum").agg(
+        F.min(F.struct("id", "folder", "file")).alias("_backup"))
 
 
 def restore_from_backup(catalog: DataFrame, backup: DataFrame) -> DataFrame:
     """Copy manifest: each hashed catalog row with the lowest-id backup file of
     the same content.  Several catalog rows may take the same backup file."""
-    firsts = backup.filter(F.col("md5sum").isNotNull()).groupBy("md5sum").agg(
-        F.min_by(F.struct("id", "folder", "file"), "id").alias("_b"))
     old = catalog.filter(F.col("md5sum").isNotNull()).select(
         F.col("id").alias("old_id"), F.col("folder").alias("old_folder"),
         F.col("file").alias("old_file"), "md5sum")
-    return old.join(firsts, "md5sum", "inner").select(
-        "old_id", F.col("_b.id").alias("new_id"), "old_folder", "old_file",
-        F.col("_b.folder").alias("new_folder"), F.col("_b.file").alias("new_file"),
+    return join_groups(old, first_backups(backup), ["md5sum"], ["old_id"]).select(
+        "old_id", F.col("_backup.id").alias("new_id"), "old_folder", "old_file",
+        F.col("_backup.folder").alias("new_folder"), F.col("_backup.file").alias("new_file"),
         F.lit("copy").alias("action"))
 
 

@@ -28,11 +28,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.scalars import library_name
-from skyledger.operators.dedup import cataloged_hashes
+from skyledger.operators.dedup import cataloged_hashes, first_by_hash
+from skyledger.operators.hot_keys import join_groups
 from skyledger.operators.ids import assign_ids, next_id_value
 from skyledger.operators.layout import DEFAULT_LIBRARY_ROOT, plan_locations
 from skyledger.schemas import STAGE_COLUMNS
-from skyledger.sources.files import is_bad_name, scan_files
+from skyledger.sources.files import is_bad_name, is_image_name, scan_files
 from skyledger.sources.frames import frames_from_headers
 from skyledger.sources.headers import parse_files
 from skyledger.sources.store import CatalogStore
@@ -131,6 +132,29 @@ def plan_from_classified(classified: DataFrame, start: int,
     return IngestPlan(classified=classified, accepted=accepted)
 
 
+def drop_folder_audit(files: DataFrame, catalog: DataFrame, cameras: DataFrame,
+                      telescopes: DataFrame, root: str = DEFAULT_LIBRARY_ROOT) -> DataFrame:
+    """What an ingest would do with each file of the drop folder, one row per file.
+
+    ``outcome`` is the status of :func:`classify_candidates`, or ``ignored`` for files that
+    are no images by name. Rejected files have a ``reason``: ``empty``, ``gzip``, ``no_end``,
+    ``missing_value`` or ``unsafe_path``; duplicates the lowest ``catalog_id`` of their content.
+    """
+    judged = classify_candidates(files, catalog, cameras, telescopes, root)
+    reason = F.col("reason")
+    reason = (F.when(reason.startswith("null_"), "missing_value")
+              .when(reason == "unsafe_path_part", "unsafe_path").otherwise(reason))
+    is_duplicate = F.col("status") == STATUS_DUPLICATE
+    judged = judged.withColumn("_hash", F.when(is_duplicate, F.col("md5sum")))
+    firsts = first_by_hash(catalog).withColumnRenamed("md5sum", "_hash")
+    named = join_groups(judged, firsts, ["_hash"], ["folder", "file"], "left").select(
+        "folder", "file", F.col("status").alias("outcome"), reason.alias("reason"),
+        F.col("first_id").alias("catalog_id"))
+    ignored = files.filter(~is_image_name()).select(
+        "folder", "file", F.lit("ignored").alias("outcome"))
+    return named.unionByName(ignored, allowMissingColumns=True)
+
+
 def ingest_stats_from(classified: DataFrame) -> DataFrame:
     """One row: counts of new, duplicate, bad and rejected candidate files."""
     s = F.col("status")

@@ -14,7 +14,10 @@ from pyspark.sql import functions as F
 
 from skyledger.functions import scalars as S
 from skyledger.functions import header as H
-from skyledger.operators import dedup, equipment, filters, ids, integrity, layout, reports
+from skyledger.operators import backup as bak
+from skyledger.operators import (
+    dedup, equipment, filters, ids, integrity, layout, processing_sets, reports, target_names,
+)
 from skyledger.operators import solutions as sol
 from skyledger.plans import ingest as ing
 from skyledger.schemas import CATALOG_COLUMNS, MANIFEST_SCHEMA, REJECT_SCHEMA, RESTORE_SCHEMA
@@ -650,6 +653,49 @@ FROM catalog_frames
 
 # ---- maintenance reports ----------------------------------------------------
 
+def assemble_processing_sets(spark, root):
+    """The light frames and fitting calibration frames of each stacking session."""
+    return processing_sets.assemble_processing_sets(_t(spark, root, "catalog_frames"))
+
+
+def verify_library_files(spark, root):
+    """Each library file compared with the catalog's hashes: damaged, misplaced or unknown."""
+    return bak.verify_library_files(_t(spark, root, "library_files"),
+                                    _t(spark, root, "catalog_frames"),
+                                    _t(spark, root, "backup_frames"))
+
+
+def reconcile_backup(spark, root):
+    """Content that catalog and backup share, or that only one of them has."""
+    return bak.reconcile_backup(_t(spark, root, "catalog_frames"), _t(spark, root, "backup_frames"))
+
+
+def restore_copy_collisions(spark, root):
+    """Restore actions whose backup file is the source of more than one copy."""
+    return bak.restore_copy_collisions(integrity.restore_from_backup(
+        _t(spark, root, "catalog_frames"), _t(spark, root, "backup_frames")))
+
+
+def drop_folder_audit(spark, root):
+    """What an ingest would do with each drop file, and why."""
+    return ing.drop_folder_audit(_t(spark, root, "drop_files"), _t(spark, root, "catalog_frames"),
+                                 _t(spark, root, "cameras"), _t(spark, root, "telescopes"),
+                                 LIBRARY_ROOT)
+
+
+def plan_bad_file_deletes(spark, root):
+    """Bad-named drop files to delete, written as table ``deletes`` (no file is deleted)."""
+    deletes = srcfiles.bad_file_deletes(_t(spark, root, "drop_files"))
+    store = CatalogStore(spark, fresh_dir(spark, "plan_bad_file_deletes"))
+    return spark.read.parquet(store.table("deletes", deletes.schema).replace(deletes))
+
+
+def suggest_target_names(spark, root):
+    """Light frames whose target name is missing or unlike the rest of their sky field."""
+    return target_names.suggest_target_names(_t(spark, root, "catalog_frames"),
+                                             field_clusters(spark, root))
+
+
 def stale_duplicate_flags(spark, root):
     """Frames whose stored duplicate flags disagree with their hashes."""
     return dedup.stale_duplicate_flags(_t(spark, root, "catalog_frames"))

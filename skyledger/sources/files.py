@@ -44,6 +44,19 @@ def split_bad_files(files: DataFrame) -> DataFrame:
     return scan_files(files).select("folder", "file", is_bad_name().alias("is_bad"))
 
 
+def bad_file_deletes(files: DataFrame) -> DataFrame:
+    """``delete`` manifest of the considered files marked bad by name, each location once."""
+    return scan_files(files).filter(is_bad_name()).select(
+        F.col("folder").alias("src_folder"), F.col("file").alias("src_file"),
+        F.lit("delete").alias("action")).distinct()
+
+
+BAD_FILE_DELETES_SQL = """
+SELECT DISTINCT folder AS src_folder, file AS src_file, 'delete' AS action FROM drop_files
+WHERE contains(file, '.fit') AND NOT starts_with(file, '.') AND contains(file, 'BAD_')
+"""
+
+
 def read_file_tree(spark: SparkSession, root: str, glob: str = IMAGE_GLOB) -> DataFrame:
     """Read every file under ``root`` whose name matches ``glob`` as a files DataFrame.
 
