@@ -2,15 +2,21 @@
 
 Two bigram models, one of the target documents and one of all documents, share a vocabulary,
 their smoothing and their form. A document's score is the mean difference of their losses
-over its words, in bits: below 0 the target model predicts it better.
+over its words, in bits: below 0 the target model predicts it better. A document's own words
+are taken out of both models before it is scored, so that a target document is judged like
+any other.
 
-Counts are kept in a fixed number of cells, found by hashing. So the models have a known size
-and fit on every executor, while their counts come from the whole corpus.
+The models are tables with every word and pair of words of the corpus, too large for one
+machine. Documents are dealt out to chunks of bounded size, and the hashes of words and pairs
+to as many ranges:
+
+1. each chunk counts its own words and pairs, and sends each range its part;
+2. each range adds up the chunks' counts, and sends each chunk the totals of what it has;
+3. each chunk scores its documents with them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,108 +24,155 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm.words import NOT_SPACE, Words, mix, split_words, text_slices
+from skyledger.llm.words import NOT_SPACE, mix, split_words
 from skyledger.tables import table_path
 
-#: Cells for words and for pairs of words.
-WORD_CELLS = 1 << 18
-PAIR_CELLS = 1 << 20
+#: Text in a chunk. The pieces sent between chunks and ranges are as many as the square of the
+#: number of chunks, so a corpus of many terabytes wants larger chunks and more memory.
+CHUNK_BYTES = 16_000_000
 #: Weight of the word model in a pair's probability, in words seen.
-BACKING = 4.0
-
-
-def _cells(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each word's cell, that of the word before (-1 at a text's start), and their pair's."""
-    word = (words.hashes % np.uint64(WORD_CELLS)).astype(np.int64)
-    before = np.full(len(word), -1, dtype=np.int64)
-    before[1:] = word[:-1]
-    first = words.first[:-1]
-    before[first[first < len(word)]] = -1
-    pair = mix((before * WORD_CELLS + word).astype(np.uint64)) % np.uint64(PAIR_CELLS)
-    return word, before, pair.astype(np.int64) + WORD_CELLS
+BACKING = 50.0
+#: Share of the common word frequencies in a model's own.
+COMMON = 0.2
+#: Stands for all words in the tables of counts. It is the lowest key.
+ALL_WORDS = np.zeros(1, dtype=np.uint64)
 
 
 @dataclass
-class Model:
-    """Counts by cell: first those of words, then those of pairs."""
-
-    counts: np.ndarray
-
-    def __post_init__(self) -> None:
-        words = self.counts[:WORD_CELLS].astype(np.float64)
-        self.word_share = (words + 0.5) / (words.sum() + 0.5 * WORD_CELLS)
+class Chunk:
+    """The words of some documents.
 
-    def losses(self, word: np.ndarray, before: np.ndarray, pair: np.ndarray) -> np.ndarray:
-        """Bits that each word takes, given the one before."""
-        seen = np.where(before >= 0, self.counts[before], 0)
-        together = np.where(before >= 0, np.minimum(self.counts[pair], seen), 0)
-        return -np.log2((together + BACKING * self.word_share[word]) / (seen + BACKING))
-
-
-def count_words(documents: DataFrame) -> tuple[Model, Model]:
-    """The models of the documents with ``is_target``, and of all.
-
-    Each task adds up its own documents first; Spark adds up the tasks' cells.
+    ``keys`` are the distinct hashes of words and pairs, sorted. ``word`` and ``pair`` are the
+    places there of each word, and of its pair with the word before. A text's first word has
+    no pair, and 0 there. ``text`` is the number of the text that a word is from.
     """
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((2, WORD_CELLS + PAIR_CELLS), dtype=np.int64)
-        for batch in text_slices(batches):
-            words = split_words(batch["text"].to_pylist(), NOT_SPACE)
-            word, before, pair = _cells(words)
-            target = np.array(batch["is_target"].to_pylist(), dtype=bool)[words.owner()]
-            for row, chosen in enumerate((target, slice(None))):
-                cells = np.concatenate([word[chosen], pair[chosen][before[chosen] >= 0]])
-                counts[row] += np.bincount(cells, minlength=counts.shape[1])
-        used = np.flatnonzero(counts[1])
-        for at in range(0, len(used), 100_000):
-            cells = used[at:at + 100_000]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(cells.astype(np.int32)), pa.array(counts[0, cells]),
-                 pa.array(counts[1, cells])], names=["cell", "target", "every"])
-
-    # There are no more rows than cells.
-    table = documents.select("text", "is_target") \
-        .mapInArrow(run, "cell int, target long, every long") \
-        .groupBy("cell").agg(F.sum("target").alias("target"), F.sum("every").alias("every")) \
-        .toArrow()
-    models = []
-    for name in ("target", "every"):
-        counts = np.zeros(WORD_CELLS + PAIR_CELLS, dtype=np.int64)
-        counts[table["cell"].to_numpy()] = table[name].to_numpy()
-        models.append(Model(counts))
-    return models[0], models[1]
-
-
-def cross_entropy_difference(documents: DataFrame, target: DataFrame) -> DataFrame:
+
+    keys: np.ndarray
+    word: np.ndarray
+    pair: np.ndarray
+    text: np.ndarray
+    n_words: np.ndarray
+
+    @classmethod
+    def of(cls, texts: list[str | None]) -> "Chunk":
+        words = split_words(texts, NOT_SPACE)
+        text, hashes = words.owner(), words.hashes
+        follows = np.flatnonzero(text[1:] == text[:-1]) + 1
+        pairs = mix(mix(hashes[follows - 1]) + hashes[follows])
+        keys, place = np.unique(np.concatenate([ALL_WORDS, hashes, pairs]), return_inverse=True)
+        pair = np.zeros(len(hashes), dtype=np.int64)
+        pair[follows] = place[1 + len(hashes):]
+        return cls(keys, place[1:1 + len(hashes)], pair, text, np.diff(words.first))
+
+    def counts(self, chosen: np.ndarray) -> np.ndarray:
+        """How often each key occurs in the chosen texts."""
+        chosen = chosen[self.text]
+        pair = self.pair[chosen]
+        out = np.bincount(np.concatenate([self.word[chosen], pair[pair > 0]]),
+                          minlength=len(self.keys))
+        out[0] = chosen.sum()
+        return out
+
+    def own(self, place: np.ndarray) -> np.ndarray:
+        """For each word, how often its own text has the key at ``place``."""
+        _, same, count = np.unique(self.text * len(self.keys) + place, return_inverse=True,
+                                   return_counts=True)
+        return count[same]
+
+    def losses(self, is_target: np.ndarray, target: np.ndarray, every: np.ndarray
+               ) -> tuple[np.ndarray, list[np.ndarray]]:
+        """Each text's number of scored words, and its mean loss in both models.
+
+        ``target`` and ``every`` are the counts of the keys in the whole corpus.
+        """
+        own_word, own_pair = self.own(self.word), self.own(self.pair)
+        follows, n = self.pair > 0, self.n_words[self.text]
+        others = every[self.word] - own_word
+        common = others / np.maximum(every[0] - n, 1)
+        known = others > 0
+        scored = np.bincount(self.text[known], minlength=len(self.n_words))
+        means = []
+        for counts, held in ((target, is_target[self.text]), (every, np.ones(len(n), dtype=bool))):
+            word = counts[self.word] - own_word * held
+            share = (1 - COMMON) * word / np.maximum(counts[0] - n * held, 1) + COMMON * common
+            before = np.where(follows, np.roll(word, 1), 0)
+            pair = np.where(follows, counts[self.pair] - own_pair * held, 0)
+            likely = (pair + BACKING * share) / (before + BACKING)
+            bits = np.bincount(self.text[known], -np.log2(likely[known]), len(self.n_words))
+            means.append(bits / np.maximum(scored, 1))
+        return scored, means
+
+
+def _read_chunk(rows: pa.Table) -> tuple[pa.Table, np.ndarray, Chunk]:
+    """A chunk's documents, whether each is in the target, and their words."""
+    listed = rows["listed"].to_numpy()
+    documents = rows.filter(pa.array(~listed))
+    wanted = set(rows["doc_id"].filter(pa.array(listed)).to_pylist()) - {None}
+    is_target = np.array([i in wanted for i in documents["doc_id"].to_pylist()], dtype=bool)
+    return documents, is_target, Chunk.of(documents["text"].to_pylist())
+
+
+def _lists(values: np.ndarray, first: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(values))
+
+
+def _flat(rows: pa.Table, column: str) -> np.ndarray:
+    return rows[column].combine_chunks().flatten().to_numpy()
+
+
+def _add_up(rows: pa.Table) -> pa.Table:
+    """The chunks' counts of one range of keys, each replaced by the sum over all chunks."""
+    _, place = np.unique(_flat(rows, "keys"), return_inverse=True)
+    sizes = rows["keys"].combine_chunks().value_lengths().to_numpy()
+    first = np.concatenate([[0], np.cumsum(sizes)])
+    sums = [np.bincount(place, _flat(rows, c)).astype(np.int64)[place] for c in ("target", "every")]
+    return pa.table({"chunk": rows["chunk"], "range": rows["range"],
+                     "target": _lists(sums[0], first), "every": _lists(sums[1], first)})
+
+
+def cross_entropy_difference(documents: DataFrame, target: DataFrame,
+                             chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """``doc_id, n_words, target_loss, background_loss, difference`` of each document.
 
     ``target`` lists the ``doc_id`` of the documents to resemble. Losses are mean bits a word.
-    Null and empty texts have no words and null losses. Repeated documents each have a row.
+    The vocabulary is what at least two documents hold; other words aren't scored. Texts
+    without a word to score, such as null and empty ones, have null losses. Repeated documents
+    each have a row.
     """
-    wanted = target.select("doc_id").distinct().withColumn("is_target", F.lit(True))
-    # One plan at every size: the texts are dealt out by id, not the target sent to all.
-    marked = documents.select("doc_id", "text").join(wanted.hint("merge"), "doc_id", "left") \
-        .select("text", F.coalesce("is_target", F.lit(False)).alias("is_target"))
-    sent = documents.sparkSession.sparkContext.broadcast(count_words(marked))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
-            words = split_words(batch["text"].to_pylist(), NOT_SPACE)
-            cells, n = _cells(words), np.diff(words.first)
-            means = []
-            for model in sent.value:
-                sums = np.concatenate([[0], np.cumsum(model.losses(*cells))])
-                means.append((sums[words.first[1:]] - sums[words.first[:-1]]) / np.maximum(n, 1))
-            columns = [*means, means[0] - means[1]]
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(n, pa.int64()),
-                 *[pa.array(c, pa.float64(), mask=n == 0) for c in columns]],
-                names=["doc_id", "n_words", "target_loss", "background_loss", "difference"])
-
-    kept = documents.select("doc_id", "text")
-    kind = kept.schema["doc_id"].dataType.simpleString()
-    return kept.mapInArrow(run, f"doc_id {kind}, n_words long, target_loss double, "
-                                "background_loss double, difference double")
+    size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    chunks = size // chunk_bytes + 1
+    chunk = F.pmod(F.xxhash64(F.coalesce(F.col("doc_id").cast("string"), "text")), F.lit(chunks))
+    rows = documents.select("doc_id", "text", F.lit(False).alias("listed")).unionByName(
+        target.select("doc_id", F.lit(None).cast("string").alias("text"),
+                      F.lit(True).alias("listed"))).withColumn("chunk", chunk)
+    kind = rows.schema["doc_id"].dataType.simpleString()
+    starts = np.array([i * (1 << 64) // chunks for i in range(chunks)], dtype=np.uint64)
+
+    def count(key: tuple, rows: pa.Table) -> pa.Table:
+        _, is_target, words = _read_chunk(rows)
+        first = np.append(np.searchsorted(words.keys, starts), len(words.keys))
+        return pa.table({
+            "chunk": pa.array([key[0].as_py()] * chunks, pa.int64()),
+            "range": pa.array(np.arange(chunks)), "keys": _lists(words.keys.view(np.int64), first),
+            "target": _lists(words.counts(is_target), first),
+            "every": _lists(words.counts(np.ones(len(is_target), dtype=bool)), first)})
+
+    def score(rows: pa.Table, totals: pa.Table) -> pa.Table:
+        documents, is_target, words = _read_chunk(rows)
+        totals = totals.sort_by("range")
+        scored, means = words.losses(is_target, _flat(totals, "target"), _flat(totals, "every"))
+        columns = [pa.array(c, pa.float64(), mask=scored == 0)
+                   for c in (*means, means[0] - means[1])]
+        return pa.table([documents["doc_id"], pa.array(words.n_words, pa.int64()), *columns],
+                        names=["doc_id", "n_words", "target_loss", "background_loss", "difference"])
+
+    counts = "target array<long>, every array<long>"
+    totals = rows.groupBy("chunk") \
+        .applyInArrow(count, f"chunk long, range long, keys array<long>, {counts}") \
+        .groupBy("range").applyInArrow(_add_up, f"chunk long, range long, {counts}")
+    return rows.groupBy("chunk").cogroup(totals.groupBy("chunk")).applyInArrow(
+        score, f"doc_id {kind}, n_words long, target_loss double, background_loss double, "
+               "difference double")
 
 
 def likeness_to_good_texts(spark, root: str) -> DataFrame:

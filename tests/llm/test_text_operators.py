@@ -2,10 +2,12 @@
 defines the result. Rows include null, empty, repeated and odd texts, and columns whose names
 clash with those the operators add."""
 
+import math
 import os
 import random
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -218,3 +220,38 @@ def test_language_models_prefer_the_target(spark):
     assert len(rows) == len(texts) and rows[200]["difference"] is None
     assert max(rows[i]["difference"] for i in range(101, 200, 2)) < \
         min(rows[i]["difference"] for i in range(100, 200, 2))
+
+
+def test_language_model_losses_equal_brute_force(spark):
+    draw = random.Random(10)
+    texts = ODD + ["ONE", "word two word"] + [prose(draw, draw.randrange(30), 12) for _ in range(60)]
+    target = set(range(0, len(texts), 3))
+    cut = [re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
+           for t in texts]
+    want = {}
+    for i, own in enumerate(cut):
+        others = [w for j, w in enumerate(cut) if j != i]
+        models = []
+        for chosen in ([w for j, w in enumerate(cut) if j != i and j in target], others):
+            models.append((Counter(x for w in chosen for x in w),
+                           Counter(p for w in chosen for p in zip(w, w[1:]))))
+        every = models[1][0]
+        losses = []
+        for words, pairs in models:
+            bits = []
+            for before, word in zip([None, *own], own):
+                if every[word]:
+                    share = 0.8 * words[word] / max(words.total(), 1) + 0.2 * every[word] / every.total()
+                    bits.append(-math.log2((pairs[before, word] + 50 * share)
+                                           / ((words[before] if before else 0) + 50)))
+            losses.append(sum(bits) / len(bits) if bits else None)
+        want[i] = (len(own), *losses)
+    listed = spark.createDataFrame([(i,) for i in target] * 2 + [(None,)], "doc_id long")
+    docs = documents(spark, texts)
+    for chunk_bytes in (2000, 10 ** 9):  # many chunks, and one
+        rows = language_model.cross_entropy_difference(docs, listed, chunk_bytes).collect()
+        assert len(rows) == len(texts)
+        for row in rows:
+            assert tuple(row)[1:4] == pytest.approx(want[row["doc_id"]])
+    assert language_model.cross_entropy_difference(docs.limit(0), listed).count() == 0
+    assert language_model.cross_entropy_difference(docs, listed.limit(0)).count() == len(texts)
