@@ -112,22 +112,29 @@ def _read_chunk(rows: pa.Table) -> tuple[pa.Table, np.ndarray, Chunk]:
     return documents, is_target, Chunk.of(documents["text"].to_pylist())
 
 
-def _lists(values: np.ndarray, first: np.ndarray) -> pa.ListArray:
-    return pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(values))
+def _pack(values: np.ndarray, first: np.ndarray) -> pa.Array:
+    """Runs of 64-bit numbers as bytes, the lowest byte of all first, then the next.
+
+    Counts are mostly small and keys are sorted, so Spark's compression finds long runs.
+    """
+    rows = values.view(np.uint8).reshape(-1, 8)
+    return pa.array([rows[a:b].T.tobytes() for a, b in zip(first[:-1], first[1:])], pa.binary())
 
 
-def _flat(rows: pa.Table, column: str) -> np.ndarray:
-    return rows[column].combine_chunks().flatten().to_numpy()
+def _unpack(packed: pa.ChunkedArray) -> list[np.ndarray]:
+    return [np.frombuffer(b, np.uint8).reshape(8, -1).T.copy().view(np.int64).ravel()
+            for b in packed.to_pylist()]
 
 
 def _add_up(rows: pa.Table) -> pa.Table:
     """The chunks' counts of one range of keys, each replaced by the sum over all chunks."""
-    _, place = np.unique(_flat(rows, "keys"), return_inverse=True)
-    sizes = rows["keys"].combine_chunks().value_lengths().to_numpy()
-    first = np.concatenate([[0], np.cumsum(sizes)])
-    sums = [np.bincount(place, _flat(rows, c)).astype(np.int64)[place] for c in ("target", "every")]
+    keys = _unpack(rows["keys"])
+    first = np.concatenate([[0], np.cumsum([len(k) for k in keys])])
+    _, place = np.unique(np.concatenate(keys), return_inverse=True)
+    sums = [np.bincount(place, np.concatenate(_unpack(rows[c]))).astype(np.int64)[place]
+            for c in ("target", "every")]
     return pa.table({"chunk": rows["chunk"], "range": rows["range"],
-                     "target": _lists(sums[0], first), "every": _lists(sums[1], first)})
+                     "target": _pack(sums[0], first), "every": _pack(sums[1], first)})
 
 
 def cross_entropy_difference(documents: DataFrame, target: DataFrame,
@@ -153,22 +160,23 @@ def cross_entropy_difference(documents: DataFrame, target: DataFrame,
         first = np.append(np.searchsorted(words.keys, starts), len(words.keys))
         return pa.table({
             "chunk": pa.array([key[0].as_py()] * chunks, pa.int64()),
-            "range": pa.array(np.arange(chunks)), "keys": _lists(words.keys.view(np.int64), first),
-            "target": _lists(words.counts(is_target), first),
-            "every": _lists(words.counts(np.ones(len(is_target), dtype=bool)), first)})
+            "range": pa.array(np.arange(chunks)), "keys": _pack(words.keys, first),
+            "target": _pack(words.counts(is_target), first),
+            "every": _pack(words.counts(np.ones(len(is_target), dtype=bool)), first)})
 
     def score(rows: pa.Table, totals: pa.Table) -> pa.Table:
         documents, is_target, words = _read_chunk(rows)
         totals = totals.sort_by("range")
-        scored, means = words.losses(is_target, _flat(totals, "target"), _flat(totals, "every"))
+        scored, means = words.losses(
+            is_target, *(np.concatenate(_unpack(totals[c])) for c in ("target", "every")))
         columns = [pa.array(c, pa.float64(), mask=scored == 0)
                    for c in (*means, means[0] - means[1])]
         return pa.table([documents["doc_id"], pa.array(words.n_words, pa.int64()), *columns],
                         names=["doc_id", "n_words", "target_loss", "background_loss", "difference"])
 
-    counts = "target array<long>, every array<long>"
+    counts = "target binary, every binary"
     totals = rows.groupBy("chunk") \
-        .applyInArrow(count, f"chunk long, range long, keys array<long>, {counts}") \
+        .applyInArrow(count, f"chunk long, range long, keys binary, {counts}") \
         .groupBy("range").applyInArrow(_add_up, f"chunk long, range long, {counts}")
     return rows.groupBy("chunk").cogroup(totals.groupBy("chunk")).applyInArrow(
         score, f"doc_id {kind}, n_words long, target_loss double, background_loss double, "
