@@ -29,7 +29,7 @@ from skyledger.tables import table_path
 
 #: Text in a chunk. The pieces sent between chunks and ranges are as many as the square of the
 #: number of chunks, so a corpus of many terabytes wants larger chunks and more memory.
-CHUNK_BYTES = 16_000_000
+CHUNK_BYTES = 8_000_000
 #: Weight of the word model in a pair's probability, in words seen.
 BACKING = 50.0
 #: Share of the common word frequencies in a model's own.
