@@ -28,13 +28,15 @@ from skyledger.tables import table_path
 MIN_PAGES = 5
 MIN_SHARE = 0.1
 
-_ATTRIBUTES = r"""(?:[^>"']|"[^"]*"|'[^']*')*"""
+#: What is open at the page's end, a quotation or a tag, ends there. So no tag is read twice.
+_ATTRIBUTES = r"""(?:[^>"']|"[^"]*+(?:"|\Z)|'[^']*+(?:'|\Z))*+"""
 #: A comment, an element whose content is no markup, a declaration, or a tag.
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    rf"|<(?P<raw>script|style|textarea|noscript|template|iframe|svg|title)\b{_ATTRIBUTES}>"
+    rf"|<(?P<raw>script|style|textarea|noscript|template|iframe|svg|title)\b{_ATTRIBUTES}(?:>|\Z)"
     r".*?(?:</(?P=raw)\s*>|\Z)"
-    rf"|<[!?][^>]*>|<(?P<end>/?)(?P<name>[a-z][^\s/>]*)(?P<attributes>{_ATTRIBUTES})>",
+    rf"|<[!?][^>]*+(?:>|\Z)"
+    rf"|<(?P<end>/?)(?P<name>[a-z][^\s/>]*+)(?P<attributes>{_ATTRIBUTES})(?:>|\Z)",
     re.IGNORECASE | re.DOTALL)
 NAMING = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.IGNORECASE)
 
@@ -59,9 +61,13 @@ NOT_CONTENT_NAMES = frozenset(
 
 @dataclass
 class Element:
-    """A container: where it begins and ends in the page, and what it says about itself."""
+    """A container: where it begins and ends in the page, and what it says about itself.
+
+    ``above`` is the number of the container around it, -1 if there is none.
+    """
 
     name: str
+    above: int
     start: int
     end: int = -1
     inside_content: bool = False
@@ -71,53 +77,58 @@ class Element:
 
 @dataclass
 class Page:
-    """A page's containers, and its pieces of text with the block and containers of each."""
+    """A page's containers, and its pieces of text with the block and container of each."""
 
     source: str
     elements: list[Element] = field(default_factory=list)
-    pieces: list[tuple[int, str, tuple[int, ...]]] = field(default_factory=list)
+    pieces: list[tuple[int, str, int]] = field(default_factory=list)
 
     def __post_init__(self) -> None:
-        block, at, open_ones = 0, 0, ()
+        block, at = 0, 0
+        open_ones = [-1]
         for tag in MARKUP.finditer(self.source):
             if tag.start() > at:
-                self.pieces.append((block, self.source[at:tag.start()], open_ones))
+                self.pieces.append((block, self.source[at:tag.start()], open_ones[-1]))
             at = tag.end()
             name = (tag["name"] or "").lower()
             if name == "br":
-                self.pieces.append((block, " ", open_ones))
+                self.pieces.append((block, " ", open_ones[-1]))
             elif name in BLOCKS:
                 block += 1
             elif name in CONTAINERS:
                 block += 1
-                open_ones = self._close(name, open_ones, at) if tag["end"] \
-                    else self._open(name, tag, open_ones)
+                if tag["end"]:
+                    self._close(name, open_ones, at)
+                else:
+                    self._open(name, tag, open_ones)
         if at < len(self.source):
-            self.pieces.append((block, self.source[at:], open_ones))
-        for i in open_ones:
+            self.pieces.append((block, self.source[at:], open_ones[-1]))
+        for i in open_ones[1:]:
             self.elements[i].end = len(self.source)
 
-    def _open(self, name: str, tag: re.Match, open_ones: tuple[int, ...]) -> tuple[int, ...]:
+    def _open(self, name: str, tag: re.Match, open_ones: list[int]) -> None:
         names = {word for value in NAMING.findall(tag["attributes"])
                  for word in re.split(r"[^a-z]+", value.lower())}
-        above = self.elements[open_ones[-1]] if open_ones else None
+        above = self.elements[open_ones[-1]] if len(open_ones) > 1 else None
         element = Element(
-            name, tag.start(), inside_content=name in CONTENT or bool(above and above.inside_content),
+            name, open_ones[-1], tag.start(), inside_content=name in CONTENT or bool(above and above.inside_content),
             unwanted=bool(above and above.unwanted) or name in NOT_CONTENT
             or name not in ("html", "body") and not names.isdisjoint(NOT_CONTENT_NAMES))
         if name in CONTENT and not element.unwanted:
-            for i in open_ones:
+            i = element.above
+            while i >= 0 and not self.elements[i].holds_content:
                 self.elements[i].holds_content = True
+                i = self.elements[i].above
         self.elements.append(element)
-        return (*open_ones, len(self.elements) - 1)
+        open_ones.append(len(self.elements) - 1)
 
-    def _close(self, name: str, open_ones: tuple[int, ...], at: int) -> tuple[int, ...]:
-        for depth in range(len(open_ones) - 1, -1, -1):
+    def _close(self, name: str, open_ones: list[int], at: int) -> None:
+        for depth in range(len(open_ones) - 1, 0, -1):
             if self.elements[open_ones[depth]].name == name:
                 for i in open_ones[depth:]:
                     self.elements[i].end = at
-                return open_ones[:depth]
-        return open_ones
+                del open_ones[depth:]
+                return
 
     def subtrees(self) -> dict[int, int]:
         """The hash of each container that may be template, by its number."""
@@ -133,13 +144,20 @@ class Page:
         """
         content = any(e.inside_content and not e.unwanted for e in self.elements)
         kept = [p for p in self.pieces
-                if not (p[2] and self.elements[p[2][-1]].unwanted)
-                and (not content or p[2] and self.elements[p[2][-1]].inside_content)]
+                if not (p[2] >= 0 and self.elements[p[2]].unwanted)
+                and (not content or p[2] >= 0 and self.elements[p[2]].inside_content)]
         if template:
-            size = sum(len(p[1]) for p in kept)
-            cut = {i for i, value in self.subtrees().items() if value in template
-                   and 2 * sum(len(p[1]) for p in kept if i in p[2]) <= size}
-            kept = [p for p in kept if cut.isdisjoint(p[2])]
+            # Sizes of all containers, and of the page at the end; inner ones come after outer.
+            sizes = [0] * (len(self.elements) + 1)
+            for _, piece, i in kept:
+                sizes[i] += len(piece)
+            for i in range(len(self.elements) - 1, -1, -1):
+                sizes[self.elements[i].above] += sizes[i]
+            recurring = {i for i, value in self.subtrees().items() if value in template}
+            cut = [False] * len(sizes)
+            for i, element in enumerate(self.elements):
+                cut[i] = cut[element.above] or i in recurring and 2 * sizes[i] <= sizes[-1]
+            kept = [p for p in kept if not cut[p[2]]]
         blocks: dict[int, list[str]] = {}
         for block, piece, _ in kept:
             blocks.setdefault(block, []).append(html.unescape(piece))

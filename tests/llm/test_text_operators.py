@@ -255,3 +255,15 @@ def test_language_model_losses_equal_brute_force(spark):
             assert tuple(row)[1:4] == pytest.approx(want[row["doc_id"]])
     assert language_model.cross_entropy_difference(docs.limit(0), listed).count() == 0
     assert language_model.cross_entropy_difference(docs, listed.limit(0)).count() == len(texts)
+
+
+@pytest.mark.parametrize("source, text", [
+    ("<p>kept</p><div cla", "kept"), ("<p>a</p><script x", "a"), ("<p>a</p><!-- x", "a"),
+    ("<div>x " * 20_000, "\n".join("x" * 20_000)), ("<p>a</p>" + "<a 'x " * 100_000, "a"),
+    ("</div>" * 50_000 + "b", "b")])
+def test_broken_pages_are_read_once(source, text):
+    """Made-up pages on which reading any tag twice would take minutes."""
+    page = page_text.Page(source)
+    assert page.text() == text
+    if len(page.elements) < 10:
+        assert page.text(frozenset(page.subtrees().values())) == text
