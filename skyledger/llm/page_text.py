@@ -1,8 +1,9 @@
 """The main text of web pages, without what their site repeats around it.
 
 Every container element of a page is hashed with all that it holds. Spark counts on how many
-pages of a host each hash occurs; subtrees that recur on many of them are the site's template
-and are cut out of its pages. Elements whose name or class says that they are no main text
+pages of a host each hash occurs; subtrees that recur on several of them are the site's template
+and are cut out of its pages. Each page is joined with those of its own subtrees that recur, so
+a host may have any number of pages and templates. Elements whose name or class says that they are no main text
 are cut out as well, so that a host with a single page is also clean.
 """
 
@@ -23,10 +24,8 @@ from skyledger.llm.url_filter import host_of
 from skyledger.llm.words import text_slices
 from skyledger.tables import table_path
 
-#: A subtree is template if it is on this many pages of its host, and on this share of them.
-#: The share bounds the number of templates of a host, however many pages it has.
+#: A subtree is template if it is on this many pages of its host that differ in their main text.
 MIN_PAGES = 5
-MIN_SHARE = 0.1
 
 #: What is open at the page's end, a quotation or a tag, ends there. So no tag is read twice.
 _ATTRIBUTES = r"""(?:[^>"']|"[^"]*+(?:"|\Z)|'[^']*+(?:'|\Z))*+"""
@@ -130,33 +129,43 @@ class Page:
                 del open_ones[depth:]
                 return
 
-    def subtrees(self) -> dict[int, int]:
-        """The hash of each container that may be template, by its number."""
+    def subtrees(self, sizes: list[int] | None = None) -> dict[int, int]:
+        """The hash of each container that may be template, by its number.
+
+        With the ``sizes`` of the main text in them, only those that hold some of it, but half
+        at most. A recurring subtree that is most of the text is the page's own, and stays.
+        """
         return {i: xxhash.xxh3_64_intdigest(self.source[e.start:e.end]) - (1 << 63)
                 for i, e in enumerate(self.elements)
-                if not e.holds_content and e.name not in ("html", "head", "body", *CONTENT)}
-
-    def text(self, template: frozenset[int] = frozenset()) -> str:
-        """The main text: one line for each block, white space within turned into one space.
+                if not e.holds_content and e.name not in ("html", "head", "body", *CONTENT)
+                and (sizes is None or 0 < 2 * sizes[i] <= sizes[-1])}
 
-        It is what ``article`` and ``main`` elements hold, or the whole body if there are none.
-        A recurring subtree that is most of that is the page's own text, and stays.
-        """
+    def main_pieces(self) -> list[tuple[int, str, int]]:
+        """What ``article`` and ``main`` elements hold, or the whole body if there are none."""
         content = any(e.inside_content and not e.unwanted for e in self.elements)
-        kept = [p for p in self.pieces
+        return [p for p in self.pieces
                 if not (p[2] >= 0 and self.elements[p[2]].unwanted)
                 and (not content or p[2] >= 0 and self.elements[p[2]].inside_content)]
+
+    def sizes(self) -> list[int]:
+        """Characters of main text in each container, and in the page at the end."""
+        sizes = [0] * (len(self.elements) + 1)
+        for _, piece, i in self.main_pieces():
+            sizes[i] += len(piece)
+        for i in range(len(self.elements) - 1, -1, -1):  # inner ones come after outer
+            sizes[self.elements[i].above] += sizes[i]
+        return sizes
+
+    def text(self, template: frozenset[int] = frozenset()) -> str:
+        """The main text without the subtrees in ``template``: one line for each block, white
+        space within turned into one space.
+        """
+        kept = self.main_pieces()
         if template:
-            # Sizes of all containers, and of the page at the end; inner ones come after outer.
-            sizes = [0] * (len(self.elements) + 1)
-            for _, piece, i in kept:
-                sizes[i] += len(piece)
-            for i in range(len(self.elements) - 1, -1, -1):
-                sizes[self.elements[i].above] += sizes[i]
-            recurring = {i for i, value in self.subtrees().items() if value in template}
-            cut = [False] * len(sizes)
+            recurring = {i for i, value in self.subtrees(self.sizes()).items() if value in template}
+            cut = [False] * (len(self.elements) + 1)
             for i, element in enumerate(self.elements):
-                cut[i] = cut[element.above] or i in recurring and 2 * sizes[i] <= sizes[-1]
+                cut[i] = cut[element.above] or i in recurring
             kept = [p for p in kept if not cut[p[2]]]
         blocks: dict[int, list[str]] = {}
         for block, piece, _ in kept:
@@ -165,38 +174,55 @@ class Page:
         return "\n".join(line for line in lines if line)
 
 
-def site_templates(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: float = MIN_SHARE
-                   ) -> DataFrame:
-    """``host, template``: the hashes of the subtrees that recur on many of a host's pages."""
+def _subtrees(pages: DataFrame, in_text: bool) -> DataFrame:
+    """``host, page, subtree`` for each subtree of each page.
+
+    ``page`` is a hash of the main text. If ``in_text``, it is the column of that name instead,
+    and there are only the subtrees that can be cut out of the main text.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "html"):
-            hosts, hashes = [], []
-            for host, source in zip(batch["host"].to_pylist(), batch["html"].to_pylist()):
-                own = {0, *Page(source or "").subtrees().values()}  # 0 counts the pages
+            hosts, keys, hashes = [], [], []
+            for host, key, source in zip(*(batch[c].to_pylist() for c in ("host", "page", "html"))):
+                page = Page(source or "")
+                own = set(page.subtrees(page.sizes() if in_text else None).values())
+                if own and not in_text:
+                    text = "".join(piece for _, piece, _ in page.main_pieces())
+                    key = xxhash.xxh3_64_intdigest(text) - (1 << 63)
                 hosts += [host] * len(own)
+                keys += [key] * len(own)
                 hashes += own
-            yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()),
-                                              pa.array(hashes, pa.int64())],
-                                             names=["host", "subtree"])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(hosts, pa.string()), pa.array(keys, pa.int64()),
+                 pa.array(hashes, pa.int64())], names=["host", "page", "subtree"])
 
-    counts = stored(pages.select("host", "html").mapInArrow(run, "host string, subtree long")
-                    .groupBy("host", "subtree").agg(F.count(F.lit(1)).alias("n"))
-                    .filter((F.col("n") >= min_pages) | (F.col("subtree") == 0)), "subtrees")
-    sizes = counts.filter("subtree = 0").select("host", F.col("n").alias("pages"))
-    return counts.filter("subtree != 0").join(sizes, "host") \
-        .filter(F.col("n") >= min_share * F.col("pages")) \
-        .groupBy("host").agg(F.collect_list("subtree").alias("template"))
+    return pages.select("host", "page", "html") \
+        .mapInArrow(run, "host string, page long, subtree long")
+
+
+def site_templates(pages: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
+    """``host, page, template``: the subtrees in a page's main text that recur on its host.
+
+    ``pages`` has ``host, page, html``. Pages with the same main text count once, so that the
+    parts of a page that is there under many addresses aren't taken for template.
+    """
+    recurring = stored(_subtrees(pages, in_text=False).distinct().groupBy("host", "subtree")
+                       .agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= min_pages)
+                       .select("host", "subtree"), "recurring-subtrees")
+    return _subtrees(pages, in_text=True).join(recurring, ["host", "subtree"]) \
+        .groupBy("host", "page").agg(F.collect_set("subtree").alias("template"))
 
 
-def main_text(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: float = MIN_SHARE
-              ) -> DataFrame:
+def main_text(pages: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
     """``page_id, url, text, n_chars`` for each row of ``page_id, url, html``.
 
     Null and empty pages, and those without main text, have an empty text. Repeated rows are
-    all returned, and count as so many pages of their host.
+    all returned.
     """
-    placed = pages.select("page_id", "url", "html", host_of().alias("host"))
-    templates = stored(site_templates(placed, min_pages, min_share), "site-templates")
+    # Equal pages of a host have the same templates, so a hash of the page is key enough.
+    placed = pages.select("page_id", "url", "html", host_of().alias("host"),
+                          F.xxhash64("html").alias("page"))
+    templates = stored(site_templates(placed, min_pages), "site-templates")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "html"):
@@ -207,7 +233,8 @@ def main_text(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: float = M
                  pa.array(list(map(len, texts)), pa.int64())],
                 names=["page_id", "url", "text", "n_chars"])
 
-    joined = placed.join(templates, "host", "left").select("page_id", "url", "html", "template")
+    joined = placed.join(templates, ["host", "page"], "left") \
+        .select("page_id", "url", "html", "template")
     kind = pages.schema["page_id"].dataType.simpleString()
     return joined.mapInArrow(run, f"page_id {kind}, url string, text string, n_chars long")
 

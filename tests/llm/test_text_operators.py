@@ -211,6 +211,18 @@ def test_page_text_leaves_the_site_template_out(spark):
     assert all(r["n_chars"] == len(r["text"]) for r in found.values())
 
 
+def test_page_text_leaves_out_a_box_of_few_pages_of_a_large_site(spark):
+    """Made-up pages: a box is on 8 of 200, and one page is there under 9 addresses."""
+    box = "<div class='x1'>Visit our fair</div>"
+    pages = [(i, f"http://h.org/{i}", f"<article><p>Text {i} of its own</p>{box if i < 8 else ''}"
+                                      "</article>") for i in range(200)]
+    pages += [(i, f"http://h.org/{i}", "<article><div>One</div><div>Two</div><div>Six</div></article>")
+              for i in range(200, 209)]
+    found = {r["page_id"]: r["text"] for r in page_text.main_text(
+        spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert found == {i: f"Text {i} of its own" if i < 200 else "One\nTwo\nSix" for i in range(209)}
+
+
 def test_language_models_prefer_the_target(spark):
     draw = random.Random(9)
     texts = [prose(draw, 50, 30) if i % 2 else prose(draw, 50, 3000) for i in range(200)] + ODD
