@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -37,7 +38,8 @@ MARKUP = re.compile(
     rf"|<[!?][^>]*+(?:>|\Z)"
     rf"|<(?P<end>/?)(?P<name>[a-z][^\s/>]*+)(?P<attributes>{_ATTRIBUTES})(?:>|\Z)",
     re.IGNORECASE | re.DOTALL)
-NAMING = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.IGNORECASE)
+ATTRIBUTE = re.compile(
+    r"""([^\s=/>"']++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|[^\s>]++))?""")
 
 CONTAINERS = frozenset(
     "html head body main article section div nav header footer aside form ul ol dl table "
@@ -46,6 +48,19 @@ CONTAINERS = frozenset(
 BLOCKS = frozenset(
     "p h1 h2 h3 h4 h5 h6 li dt dd tr td th caption blockquote pre hr address figcaption summary "
     "thead tbody tfoot legend option center".split())
+#: Elements without an end.
+VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+#: An element is ended by a tag only if none of these was opened in it since.
+BOUNDS = {"li": ("ul", "ol", "menu"), "dt": ("dl",), "dd": ("dl",), "option": ("select",),
+          "p": ("table", "td", "th", "caption", "button"),
+          **dict.fromkeys("tr td th thead tbody tfoot caption".split(), ("table",))}
+#: What else a start tag ends. These elements need no end tag.
+ENDS = {name: ("p",) for name in (BLOCKS | CONTAINERS) - {"button", "select", "option"}} | {
+    "li": ("p", "li"), "dt": ("p", "dt", "dd"), "dd": ("p", "dt", "dd"), "option": ("option",),
+    "td": ("td", "th"), "th": ("td", "th"), "tr": ("tr", "td", "th", "caption"),
+    **dict.fromkeys(("thead", "tbody", "tfoot"),
+                    ("thead", "tbody", "tfoot", "tr", "td", "th", "caption"))}
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6 dt".split())
 CONTENT = frozenset(["article", "main"])
 NOT_CONTENT = frozenset("head nav header footer aside form menu dialog select button".split())
 #: Words in an element's class, id or role that tell the same.
@@ -56,13 +71,16 @@ NOT_CONTENT_NAMES = frozenset(
     "cookie cookies consent gdpr notice notices alert popup modal overlay disclaimer share sharing "
     "social related recommended comment comments commentlist discussion replies reply respond "
     "disqus".split())
+#: Of these, words that name a part of the page on a container, but not on a row, a paragraph
+#: or some words: the header of a table, the form of a word, a menu's name, a search term.
+ONLY_CONTAINERS = frozenset("header form menu search".split())
 
 
 @dataclass
 class Element:
-    """A container: where it begins and ends in the page, and what it says about itself.
+    """A container or an unwanted element: where it begins and ends in the page, and what it is.
 
-    ``above`` is the number of the container around it, -1 if there is none.
+    ``above`` is the number of the element around it, -1 if there is none.
     """
 
     name: str
@@ -76,58 +94,101 @@ class Element:
 
 @dataclass
 class Page:
-    """A page's containers, and its pieces of text with the block and container of each."""
+    """A page's elements, and its pieces of text with the block and element of each."""
 
     source: str
     elements: list[Element] = field(default_factory=list)
     pieces: list[tuple[int, str, int]] = field(default_factory=list)
+    #: The open tags, each with the number of the element that it is or is in.
+    _open: list[tuple[str, int]] = field(default_factory=lambda: [("", -1)], repr=False)
+    #: Where tags of each name stand in ``_open``; under "", all that aren't within a line.
+    _places: dict[str, list[int]] = field(default_factory=lambda: defaultdict(list), repr=False)
 
     def __post_init__(self) -> None:
         block, at = 0, 0
-        open_ones = [-1]
         for tag in MARKUP.finditer(self.source):
             if tag.start() > at:
-                self.pieces.append((block, self.source[at:tag.start()], open_ones[-1]))
+                self.pieces.append((block, self.source[at:tag.start()], self._open[-1][1]))
             at = tag.end()
             name = (tag["name"] or "").lower()
             if name == "br":
-                self.pieces.append((block, " ", open_ones[-1]))
-            elif name in BLOCKS:
+                self.pieces.append((block, " ", self._open[-1][1]))
+            elif name in BLOCKS or name in CONTAINERS:
                 block += 1
-            elif name in CONTAINERS:
-                block += 1
-                if tag["end"]:
-                    self._close(name, open_ones, at)
-                else:
-                    self._open(name, tag, open_ones)
+            if tag["end"]:
+                self._end(name, at)
+            elif name and name not in VOID:
+                for other in ENDS.get(name, ()):
+                    self._end(other, tag.start())
+                self._start(name, tag)
         if at < len(self.source):
-            self.pieces.append((block, self.source[at:], open_ones[-1]))
-        for i in open_ones[1:]:
-            self.elements[i].end = len(self.source)
-
-    def _open(self, name: str, tag: re.Match, open_ones: list[int]) -> None:
-        names = {word for value in NAMING.findall(tag["attributes"])
-                 for word in re.split(r"[^a-z]+", value.lower())}
-        above = self.elements[open_ones[-1]] if len(open_ones) > 1 else None
-        element = Element(
-            name, open_ones[-1], tag.start(), inside_content=name in CONTENT or bool(above and above.inside_content),
-            unwanted=bool(above and above.unwanted) or name in NOT_CONTENT
-            or name not in ("html", "body") and not names.isdisjoint(NOT_CONTENT_NAMES))
-        if name in CONTENT and not element.unwanted:
-            i = element.above
-            while i >= 0 and not self.elements[i].holds_content:
-                self.elements[i].holds_content = True
-                i = self.elements[i].above
-        self.elements.append(element)
-        open_ones.append(len(self.elements) - 1)
-
-    def _close(self, name: str, open_ones: list[int], at: int) -> None:
-        for depth in range(len(open_ones) - 1, 0, -1):
-            if self.elements[open_ones[depth]].name == name:
-                for i in open_ones[depth:]:
-                    self.elements[i].end = at
-                del open_ones[depth:]
-                return
+            self.pieces.append((block, self.source[at:], self._open[-1][1]))
+        self._end_from(1, len(self.source))
+        for e in self.elements:
+            if e.above >= 0:
+                e.inside_content |= self.elements[e.above].inside_content
+                e.unwanted |= self.elements[e.above].unwanted
+        for e in reversed(self.elements):
+            if e.above >= 0 and (e.holds_content or e.name in CONTENT and not e.unwanted):
+                self.elements[e.above].holds_content = True
+
+    def _start(self, name: str, tag: re.Match) -> None:
+        number = self._open[-1][1]
+        unwanted = name in NOT_CONTENT or self._named_unwanted(name, tag)
+        if unwanted or name in CONTAINERS:
+            self.elements.append(Element(name, number, tag.start(), inside_content=name in CONTENT,
+                                         unwanted=unwanted))
+            number = len(self.elements) - 1
+        self._places[name].append(len(self._open))
+        if name in BLOCKS or name in CONTAINERS:
+            self._places[""].append(len(self._open))
+        self._open.append((name, number))
+
+    def _named_unwanted(self, name: str, tag: re.Match) -> bool:
+        if not tag["attributes"] or name in ("html", "body"):
+            return False
+        unwanted = NOT_CONTENT_NAMES
+        if name not in CONTAINERS:
+            if self._places["pre"] or self._places["code"]:
+                return False  # names of colours: a comment in a program is text
+            unwanted = unwanted - ONLY_CONTAINERS
+        for attribute, value in ATTRIBUTE.findall(tag["attributes"]):
+            if attribute.lower() in ("class", "id", "role"):
+                found = unwanted.intersection(re.split(r"[^a-z]+", value.lower()))
+                if found and attribute.lower() == "id" and (
+                        name in HEADINGS or name not in BLOCKS and name not in CONTAINERS):
+                    # The address of a heading repeats its words.
+                    after = re.sub(r"<[^>]*+>", " ", self.source[tag.end():tag.end() + 300])
+                    found = found.difference(re.split(r"[^a-z]+", after.lower()))
+                if found:
+                    return True
+        return False
+
+    def _end(self, name: str, at: int) -> None:
+        """End the innermost open element of that name, if there is one within its bounds."""
+        places = self._places[name]
+        if places:
+            line = name not in BLOCKS and name not in CONTAINERS
+            bounds = [self._places[b][-1] for b in ("",) * line or BOUNDS.get(name, ())
+                      if self._places[b]]
+            if places[-1] > max(bounds, default=0):
+                self._end_from(places[-1] + 1, at)
+                self._end_from(places[-1], at, ended=True)
+
+    def _end_from(self, place: int, at: int, ended: bool = False) -> None:
+        """End all open elements from that place on.
+
+        Where an unwanted element ends isn't known if its end tag is missing. Its text stays.
+        """
+        while len(self._open) > place:
+            name, number = self._open.pop()
+            self._places[name].pop()
+            if name in BLOCKS or name in CONTAINERS:
+                self._places[""].pop()
+            if number != self._open[-1][1]:
+                self.elements[number].end = at
+                if not ended and name not in CONTAINERS and name not in BOUNDS:
+                    self.elements[number].unwanted = False
 
     def subtrees(self, sizes: list[int] | None = None) -> dict[int, int]:
         """The hash of each container that may be template, by its number.
@@ -137,7 +198,8 @@ class Page:
         """
         return {i: xxhash.xxh3_64_intdigest(self.source[e.start:e.end]) - (1 << 63)
                 for i, e in enumerate(self.elements)
-                if not e.holds_content and e.name not in ("html", "head", "body", *CONTENT)
+                if not e.holds_content and e.name in CONTAINERS
+                and e.name not in ("html", "head", "body", *CONTENT)
                 and (sizes is None or 0 < 2 * sizes[i] <= sizes[-1])}
 
     def main_pieces(self) -> list[tuple[int, str, int]]:

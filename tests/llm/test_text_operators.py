@@ -270,6 +270,22 @@ def test_language_model_losses_equal_brute_force(spark):
 
 
 @pytest.mark.parametrize("source, text", [
+    ("<p>a<p class='ad'>Buy<p>b", "a\nb"), ("<p class=ad>Buy<div>b</div>", "b"),
+    ("<blockquote class='comment'><p>Nice</p><div>!</div></blockquote>b", "b"),
+    ("<ul><li id='comment-1'>Nice<ul><li>x</ul>y<li>b</ul>", "b"),
+    ("<table><tr class=ad><td>Buy<td>now<tr><td>b</table>", "b"),
+    ("<p>a <span role='banner'>Buy <span>now</span>!</span>b", "a b"),
+    ("<h2 class='advert'>Buy</h2><h2 id='related-work'><a>Related work</a></h2>", "Related work"),
+    ("<pre><span class='hljs-comment'># b</span></pre>", "# b"),
+    ("<p><a href='/?id=ad'>a</a> <span class='ad'>b</p><p>c</p>", "a b\nc"),
+    ("<table><tr class='header'><th>a</table>", "a")])
+def test_small_elements_are_left_out_by_name(source, text):
+    """Made-up pages with adverts and comments in the middle of the text."""
+    assert page_text.Page(f"<article>{source}</article>").text() == text
+
+
+@pytest.mark.parametrize("source, text", [
+    ("<div><p>" * 20_000 + "</nav></b>" * 20_000 + "b", "b"),
     ("<p>kept</p><div cla", "kept"), ("<p>a</p><script x", "a"), ("<p>a</p><!-- x", "a"),
     ("<div>x " * 20_000, "\n".join("x" * 20_000)), ("<p>a</p>" + "<a 'x " * 100_000, "a"),
     ("</div>" * 50_000 + "b", "b")])
