@@ -24,7 +24,9 @@ TOLERANCE = 0.001
 #: Rows that are numbered by one task.
 ROWS_PER_TASK = 50_000
 
-DIMENSIONS = ("length", "characters beyond ASCII", "checksum")
+#: What documents are dealt by, and the number of values that each may have.
+DIMENSIONS = {"length": 1 << 20, "characters beyond ASCII": 1000, "lang": 1 << 20,
+              "source": 1 << 20}
 
 
 def text_size(text: str = "text") -> Column:
@@ -32,17 +34,20 @@ def text_size(text: str = "text") -> Column:
     return F.coalesce(F.octet_length(text), F.lit(0)).cast("long") + 1
 
 
-def _positions(text: str = "text") -> Column:
+def _positions(documents: DataFrame) -> Column:
     """A document's place along each dimension.
 
-    The dimension's own value fills the high bits. A checksum of the text and one of the id
-    follow, so that equal texts lie together and a large group of them can still be cut.
+    The dimension's own value fills the high bits; languages and sources are placed by their
+    checksum. A checksum of the text and one of the id follow, so that equal texts lie together
+    and a large group of them can still be cut.
     """
-    value = F.coalesce(F.col(text), F.lit(""))
+    value = F.coalesce(F.col("text"), F.lit(""))
     length, size = F.length(value), F.octet_length(value)
     high = (F.least(length, F.lit((1 << 20) - 1)),
             F.floor(F.lit(1000) * (size - length) / F.greatest(size, F.lit(1))),
-            F.crc32(value.cast("binary")).bitwiseAND((1 << 20) - 1))
+            *[F.crc32(F.coalesce(F.col(c).cast("string"), F.lit("")).cast("binary"))
+              .bitwiseAND((1 << 20) - 1) if c in documents.columns else F.lit(0)
+              for c in ("lang", "source")])
     rest = F.shiftleft(F.crc32(value.cast("binary")), 11) \
         + F.xxhash64("doc_id").bitwiseAND((1 << 11) - 1)
     return F.array(*[F.shiftleft(h.cast("long"), 43) + rest for h in high])
@@ -80,8 +85,8 @@ def _cut_all(rows: DataFrame, nodes: dict[int, Node], part: Column) -> None:
         node = nodes.get(row["part"])
         if node is None:
             continue
-        scale = (1 << 20, 1000, 1 << 20)
-        spread = [((row[f"max{d}"] >> 43) - (row[f"min{d}"] >> 43)) / scale[d] for d in range(k)]
+        spread = [((row[f"max{d}"] >> 43) - (row[f"min{d}"] >> 43)) / scale
+                  for d, scale in enumerate(DIMENSIONS.values())]
         node.dimension = spread.index(max(spread))
         low[row["part"]] = row[f"min{node.dimension}"]
         high[row["part"]] = row[f"max{node.dimension}"]
@@ -139,7 +144,7 @@ def plan_shards(rows: DataFrame, shards: int) -> Node:
 
 def _measured(documents: DataFrame) -> DataFrame:
     return documents.select(
-        "doc_id", text_size().alias("size"), _positions().alias("positions"),
+        "doc_id", text_size().alias("size"), _positions(documents).alias("positions"),
         F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"))
 
 
@@ -149,8 +154,9 @@ def assign_shards(documents: DataFrame, shards: int | None = None,
     slot``.
 
     Without a number of ``shards`` there are as many as ``target_bytes`` asks for. ``slot``
-    numbers the rows of a shard from 0 without a gap. Equal texts share a shard unless a cut
-    goes through their group. Null texts count as empty, repeated rows each have a slot.
+    numbers the rows of a shard from 0 without a gap. ``lang`` and ``source`` are used if the
+    documents have them. Equal texts of one language and source share a shard unless a cut goes
+    through their group. Null texts count as empty, repeated rows each have a slot.
     """
     rows = stored(_measured(documents), "shard-sizes")
     total = rows.agg(F.count(F.lit(1)).alias("n"), F.sum("size").alias("size")).first()
@@ -174,7 +180,7 @@ def assign_shards(documents: DataFrame, shards: int | None = None,
 def write_shards(documents: DataFrame, path: str, shards: int) -> None:
     """Write the documents, with all their columns, to one folder for each shard."""
     tree = plan_shards(stored(_measured(documents), "shard-sizes"), shards)
-    documents.withColumn("shard", tree.shard(_positions())).write.partitionBy("shard") \
+    documents.withColumn("shard", tree.shard(_positions(documents))).write.partitionBy("shard") \
         .parquet(path)
 
 

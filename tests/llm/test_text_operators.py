@@ -175,6 +175,18 @@ def test_url_rules_equal_brute_force(spark):
         path, host = re.match("[^?#]*", after[len(host):])[0], host.lower()
         fits = [(len(r), r, v) for v, r in rules for h, p in [r.split("/", 1)]
                 if ("." + host).endswith("." + h) and path.startswith("/" + p)]
+def test_shards_follow_language_and_source(spark):
+    draw = random.Random(11)
+    rows = [(i, prose(draw, 40), "en" if i % 2 else "de", "web" if i % 4 < 2 else "books")
+            for i in range(800)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    held = {}
+    for row in sharding.assign_shards(docs, 4).collect():
+        held.setdefault(row["shard"], Counter())[rows[row["doc_id"]][2:]] += 1
+    assert len(held) == 4
+    assert all(max(c.values()) > 0.9 * c.total() for c in held.values())
+
+
         want.append((7, url, host, path, *(max(fits)[1:] if fits else (None, "allow"))))
     pages = spark.createDataFrame([(7, u) for u in urls], "page_id long, url string")
     listed = spark.createDataFrame(rules, "verdict string, rule string")
