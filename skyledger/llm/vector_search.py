@@ -95,14 +95,15 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int = 20,
 
     Both tables have ``vec_id`` and ``vector``, an array of whole numbers. A row with the
     query's own id is no candidate. Ties go to the lower id. Null vectors and rows without an
-    id take no part; in vectors of unequal length the missing components are 0. Queries are
-    sent out in groups of a fixed size, each of which goes through all vectors.
+    id take no part; in vectors of unequal length the missing components are 0. Repeated rows
+    of ``queries`` each have their full list, those of ``vectors`` are each a candidate. Queries
+    are sent out in groups of a fixed size, each of which goes through all vectors.
     """
     spark = vectors.sparkSession
     usable = "vec_id IS NOT NULL AND vector IS NOT NULL"
     vectors = vectors.filter(usable).select(F.col("vec_id").cast("long").alias("vec_id"), "vector")
 
-    def scan(group: list) -> DataFrame:
+    def scan(group: list, before: int) -> DataFrame:
         width = max((len(q["vector"]) for q in group), default=0)
         sent = spark.sparkContext.broadcast(
             (np.array([q["vec_id"] for q in group], dtype=np.int64),
@@ -117,19 +118,23 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int = 20,
                     search_rows(batch["vec_id"].to_numpy(), _matrix(rows, width), query_ids,
                                 wanted, best)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(query_ids[best.query]), pa.array(best.id), pa.array(best.score)],
-                names=["query_id", "vec_id", "score"])
+                [pa.array(before + best.query), pa.array(query_ids[best.query]),
+                 pa.array(best.id), pa.array(best.score)],
+                names=["query", "query_id", "vec_id", "score"])
 
-        return vectors.mapInArrow(run, "query_id long, vec_id long, score long")
+        return vectors.mapInArrow(run, "query long, query_id long, vec_id long, score long")
 
-    found, group = None, []
+    found, group, before = None, [], 0
     for query in queries.filter(usable).toLocalIterator():
         group.append(query)
         if len(group) == queries_at_once:
-            found, group = scan(group) if found is None else found.unionAll(scan(group)), []
+            part = scan(group, before)
+            found, group, before = part if found is None else found.unionAll(part), [], \
+                before + len(group)
     if group or found is None:
-        found = scan(group) if found is None else found.unionAll(scan(group))
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        part = scan(group, before)
+        found = part if found is None else found.unionAll(part)
+    order = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k) \
         .select("query_id", "rank", "vec_id", "score")
 

@@ -220,6 +220,15 @@ def test_page_text_leaves_the_site_template_out(spark):
         spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
     assert found[3]["text"] == "Title 3\nFirst & 3 more\nLicence"
     assert [found[i]["text"] for i in (20, 21, 22)] == ["", "", "a\nb < c"]
+@pytest.mark.parametrize("at_once", [1, 1000])
+def test_repeated_queries_each_have_a_full_list(spark, at_once):
+    table = spark.createDataFrame([(i, [i, 1]) for i in range(50)], "vec_id long, vector array<long>")
+    asked = table.filter("vec_id = 7")
+    found = vector_search.top_products(table, asked.unionAll(asked), 20, queries_at_once=at_once)
+    want = [(7, rank + 1, 49 - rank, 7 * (49 - rank) + 1) for rank in range(20)]
+    assert sorted(map(tuple, found.collect())) == sorted(want * 2)
+
+
     assert all(r["n_chars"] == len(r["text"]) for r in found.values())
 
 
