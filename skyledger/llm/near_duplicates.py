@@ -270,10 +270,18 @@ def near_duplicate_groups(documents: DataFrame, words: int = 5, percent: int = 8
 
 
 def first_of_each_group(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """The documents, with all their columns, less those that nearly repeat one of lower id."""
-    groups = near_duplicate_groups(documents, words, percent)
-    repeated = groups.filter(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    return documents.join(repeated, "doc_id", "left_anti").select(documents.columns)
+    """One row of each group of near-duplicates, with all its columns: that of the lowest id.
+
+    Each row counts by itself, also if it shares its ``doc_id`` with others or has none. A row
+    without an id is kept only if its whole group has none.
+    """
+    rows = stored(documents.withColumn("_row", F.monotonically_increasing_id()), "numbered-rows")
+    groups = near_duplicate_groups(rows.select(F.col("_row").alias("doc_id"), "text"), words,
+                                   percent).select(F.col("doc_id").alias("_row"), "component_id")
+    first = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
+    kept = rows.select("_row", "doc_id").join(groups, "_row").groupBy("component_id") \
+        .agg(F.min(first).alias("first")).select("first._row")
+    return rows.join(kept, "_row", "left_semi").select(*[F.col(f"`{c}`") for c in documents.columns])
 
 
 def duplicate_groups(spark, root: str) -> DataFrame:

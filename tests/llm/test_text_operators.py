@@ -64,6 +64,17 @@ def test_near_duplicates_equal_brute_force(spark):
         i: (len(s), group[i]) for i, s in enumerate(sets)}
 
 
+def test_one_row_of_each_group_stays(spark):
+    text = "one two three four five six seven"
+    rows = [(3, text, "a"), (3, text, "b"), (None, text, "c"), (5, text, "d"), (None, "else", "e"),
+            (None, "else", "f"), (6, None, "g"), (7, "", "h")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, other string")
+    kept = near_duplicates.first_of_each_group(docs)
+    assert kept.columns == docs.columns
+    assert sorted((r["doc_id"] or 0, r["text"] or "") for r in kept.collect()) == \
+        [(0, "else"), (3, text), (6, ""), (7, "")]
+
+
 def test_contamination_equals_brute_force(spark):
     draw = random.Random(2)
     items = [(1, prose(draw, 25)), (2, "Tiny item"), (3, None), (4, prose(draw, 10)), (4, "tiny ITEM")]
@@ -164,17 +175,6 @@ def test_shards_are_even_and_without_gaps(spark):
     assert sharding.assign_shards(documents(spark, texts).limit(0)).count() == 0
 
 
-def test_url_rules_equal_brute_force(spark):
-    rules = [("block", "net/"), ("allow", "a.net/en/"), ("block", "a.net/en/x"), ("allow", "org/")]
-    urls = ["http://a.net/en/1", "https://B.A.NET/en/x?q", "http://a.net", "http://net/", "x", None, "",
-            "http://c.org/#top", "http://c.org?x/", "http://xnet/", "http://a.net/en/1"]
-    want = []
-    for url in urls:
-        after = url.split("://", 1)[1] if url and "://" in url else ""
-        host = re.match("[^/?#]*", after)[0]
-        path, host = re.match("[^?#]*", after[len(host):])[0], host.lower()
-        fits = [(len(r), r, v) for v, r in rules for h, p in [r.split("/", 1)]
-                if ("." + host).endswith("." + h) and path.startswith("/" + p)]
 def test_shards_follow_language_and_source(spark):
     draw = random.Random(11)
     rows = [(i, prose(draw, 40), "en" if i % 2 else "de", "web" if i % 4 < 2 else "books")
@@ -187,6 +187,17 @@ def test_shards_follow_language_and_source(spark):
     assert all(max(c.values()) > 0.9 * c.total() for c in held.values())
 
 
+def test_url_rules_equal_brute_force(spark):
+    rules = [("block", "net/"), ("allow", "a.net/en/"), ("block", "a.net/en/x"), ("allow", "org/")]
+    urls = ["http://a.net/en/1", "https://B.A.NET/en/x?q", "http://a.net", "http://net/", "x", None, "",
+            "http://c.org/#top", "http://c.org?x/", "http://xnet/", "http://a.net/en/1"]
+    want = []
+    for url in urls:
+        after = url.split("://", 1)[1] if url and "://" in url else ""
+        host = re.match("[^/?#]*", after)[0]
+        path, host = re.match("[^?#]*", after[len(host):])[0], host.lower()
+        fits = [(len(r), r, v) for v, r in rules for h, p in [r.split("/", 1)]
+                if ("." + host).endswith("." + h) and path.startswith("/" + p)]
         want.append((7, url, host, path, *(max(fits)[1:] if fits else (None, "allow"))))
     pages = spark.createDataFrame([(7, u) for u in urls], "page_id long, url string")
     listed = spark.createDataFrame(rules, "verdict string, rule string")
@@ -209,6 +220,15 @@ def test_vector_search_equals_brute_force(spark, at_once):
     assert sorted(map(tuple, found)) == sorted(want)
 
 
+@pytest.mark.parametrize("at_once", [1, 1000])
+def test_repeated_queries_each_have_a_full_list(spark, at_once):
+    table = spark.createDataFrame([(i, [i, 1]) for i in range(50)], "vec_id long, vector array<long>")
+    asked = table.filter("vec_id = 7")
+    found = vector_search.top_products(table, asked.unionAll(asked), 20, queries_at_once=at_once)
+    want = [(7, rank + 1, 49 - rank, 7 * (49 - rank) + 1) for rank in range(20)]
+    assert sorted(map(tuple, found.collect())) == sorted(want * 2)
+
+
 def test_page_text_leaves_the_site_template_out(spark):
     page = ("<html><head><title>T</title></head><body><nav><a>Menu</a></nav><article><h1>Title {0}</h1>"
             "<p><b>First &amp;\n {0}<br>more<p>Licence</p><div class='x1'>Join our list</div>"
@@ -220,15 +240,6 @@ def test_page_text_leaves_the_site_template_out(spark):
         spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
     assert found[3]["text"] == "Title 3\nFirst & 3 more\nLicence"
     assert [found[i]["text"] for i in (20, 21, 22)] == ["", "", "a\nb < c"]
-@pytest.mark.parametrize("at_once", [1, 1000])
-def test_repeated_queries_each_have_a_full_list(spark, at_once):
-    table = spark.createDataFrame([(i, [i, 1]) for i in range(50)], "vec_id long, vector array<long>")
-    asked = table.filter("vec_id = 7")
-    found = vector_search.top_products(table, asked.unionAll(asked), 20, queries_at_once=at_once)
-    want = [(7, rank + 1, 49 - rank, 7 * (49 - rank) + 1) for rank in range(20)]
-    assert sorted(map(tuple, found.collect())) == sorted(want * 2)
-
-
     assert all(r["n_chars"] == len(r["text"]) for r in found.values())
 
 
