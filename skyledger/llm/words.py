@@ -13,10 +13,11 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
-_BASE = 0x5851F42D4C957F2D
-_BASE_INVERSE = pow(_BASE, -1, 1 << 64)
+#: Longer runs of bytes are hashed one by one.
+_SHORT = 64
 
 
 def _byte_class(ranges: Iterable[tuple[int, int]]) -> np.ndarray:
@@ -31,8 +32,10 @@ NOT_SPACE = ~_byte_class([(0x20, 0x20), (0x09, 0x0D)])
 #: ASCII digits and letters, and every character outside ASCII.
 ALPHANUMERIC = _byte_class([(0x30, 0x39), (0x41, 0x5A), (0x61, 0x7A), (0x80, 0xFF)])
 
-_BYTES = np.arange(256, dtype=np.uint64)
-_LOWER = np.where((_BYTES >= 0x41) & (_BYTES <= 0x5A), _BYTES + np.uint64(0x20), _BYTES)
+_BYTES = np.arange(256, dtype=np.uint8)
+_LOWER = np.where((_BYTES >= 0x41) & (_BYTES <= 0x5A), _BYTES + 0x20, _BYTES).astype(np.uint8)
+#: The bytes to keep of the last eight of a run, by how many belong to it.
+_KEPT = np.array([(1 << 8 * n) - 1 for n in range(9)], dtype=np.uint64)
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -42,22 +45,6 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-#: A byte spread over 64 bits; in the second table A-Z have the values of a-z.
-_EXACT = mix((_BYTES + np.uint64(1)) * _ODD)
-_FOLDED = mix((_LOWER + np.uint64(1)) * _ODD)
-
-
-def _powers(base: int, n: int) -> np.ndarray:
-    """base ** 0 ... base ** (n - 1), modulo 2 ** 64."""
-    out = np.ones(max(n, 1), dtype=np.uint64)
-    filled = 1
-    while filled < n:
-        more = min(filled, n - filled)
-        out[filled:filled + more] = out[:more] * np.uint64(pow(base, filled, 1 << 64))
-        filled += more
-    return out[:n]
-
-
 @dataclass
 class Words:
     """Words of a batch of texts, text after text.
@@ -98,29 +85,26 @@ def split_words(texts: Iterable[str | None], word_bytes: np.ndarray,
     return Words(data, hashes, starts, ends, first, text_starts)
 
 
-def hash_runs(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold_case: bool,
-              block: int = 1 << 15) -> np.ndarray:
-    """Polynomial hash of each run of bytes, by differences of running sums.
-
-    The bytes are taken in blocks that end between runs, so that the temporary arrays
-    fit in the processor's cache.
-    """
-    out = np.empty(len(starts), dtype=np.uint64)
+def hash_runs(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold_case: bool
+              ) -> np.ndarray:
+    """A 64-bit hash of each run of bytes, taken eight bytes at a time for all runs at once."""
+    if fold_case:
+        data = _LOWER[data]
+    padded = np.concatenate([data, np.zeros(8, dtype=np.uint8)])
+    # The eight bytes from every place on, as one number, without a copy.
+    eights = np.ndarray((len(data) + 1,), dtype="<u8", buffer=padded, strides=(1,))
+    sizes = (ends - starts).astype(np.int64)
+    out = mix(sizes.astype(np.uint64) * _ODD)
+    rest = np.flatnonzero((sizes > 0) & (sizes <= _SHORT))
     at = 0
-    values = _FOLDED if fold_case else _EXACT
-    powers, inverses = _powers(_BASE, block), _powers(_BASE_INVERSE, block)
-    while at < len(starts):
-        low = starts[at]
-        upto = max(int(np.searchsorted(ends, low + block, side="right")), at + 1)
-        size = int(ends[upto - 1] - low)
-        if size > len(powers):
-            powers, inverses = _powers(_BASE, size), _powers(_BASE_INVERSE, size)
-        sums = np.zeros(size + 1, dtype=np.uint64)
-        np.cumsum(values[data[low:low + size]] * powers[:size], out=sums[1:])
-        s, e = starts[at:upto] - low, ends[at:upto] - low
-        out[at:upto] = (sums[e] - sums[s]) * inverses[s] + (e - s).astype(np.uint64)
-        at = upto
-    return mix(out)
+    while len(rest):
+        left = sizes[rest] - at
+        out[rest] = mix((out[rest] ^ (eights[starts[rest] + at] & _KEPT[np.minimum(left, 8)])) + _ODD)
+        rest = rest[left > 8]
+        at += 8
+    for i in np.flatnonzero(sizes > _SHORT).tolist():
+        out[i] = xxhash.xxh3_64_intdigest(data[starts[i]:ends[i]])
+    return out
 
 
 def ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
