@@ -9,6 +9,7 @@ merging once.
 
 from __future__ import annotations
 
+import heapq
 import json
 import os
 import unicodedata
@@ -28,6 +29,8 @@ from skyledger.tables import table_path
 TOKENIZER_FILE = "word_bpe_49k.json"
 #: Marks the last token of a word.
 WORD_END = "</w>"
+#: Words of more letters are merged one at a time, with a heap of their pairs.
+LONG_WORD = 500
 #: How texts are cut into words: contractions, runs of letters, single digits, runs of marks.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
 
@@ -68,6 +71,7 @@ class PairEncoder:
             "(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
         self._checked = np.empty(0, dtype=np.int64)
         self._fits = np.empty(0, dtype=bool)
+        self._joined: dict[int, int] = {}
         self.table = TokenTable(self.encode_stretches)
 
     def __getstate__(self) -> dict:
@@ -86,9 +90,54 @@ class PairEncoder:
     def merge(self, ids: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Exact encoding of many words: ``counts`` letters each, all in a row in ``ids``.
 
-        In each word the pair of lowest rank is joined, the leftmost first, until there is
-        none. All words take a step at a time.
+        In each word the pair of lowest rank is joined, the leftmost first, until there is none.
         """
+        long = counts > LONG_WORD
+        if not long.any():
+            return self._merge_together(ids, counts)
+        first = np.cumsum(counts) - counts
+        short_ids, short_counts = self._merge_together(ids[ragged(first[~long], counts[~long])],
+                                                       counts[~long])
+        merged = [self._merge_long(ids[a:a + n]) for a, n in zip(first[long], counts[long])]
+        out_counts = np.empty_like(counts)
+        out_counts[~long], out_counts[long] = short_counts, [len(m) for m in merged]
+        # Where each word's tokens are in the row of the short words' and the long ones'.
+        places = np.empty_like(counts)
+        order = np.concatenate([np.flatnonzero(~long), np.flatnonzero(long)])
+        places[order] = np.cumsum(out_counts[order]) - out_counts[order]
+        return np.concatenate([short_ids, *merged])[ragged(places, out_counts)], out_counts
+
+    def _merge_long(self, ids: np.ndarray) -> np.ndarray:
+        """:meth:`merge` for one word, in steps that don't get longer with the word."""
+        if not self._joined:
+            self._joined = dict(zip(self.pairs.tolist(), self.ranks.tolist()))
+        ranks, made, size, n = self._joined, self.made.tolist(), len(self.names), len(ids)
+        first_ranks = self._rank(ids[:-1], ids[1:])
+        joinable = np.flatnonzero(first_ranks < len(self.ranks))
+        token, after, before = ids.tolist(), list(range(1, n + 1)), list(range(-1, n - 1))
+        # A pair is known by its rank and place; one that has changed since isn't joined.
+        heap = list(zip(first_ranks[joinable].tolist(), joinable.tolist()))
+        heapq.heapify(heap)
+        while heap:
+            rank, at = heapq.heappop(heap)
+            right = after[at]
+            if token[at] < 0 or right >= n or ranks.get(token[at] * size + token[right]) != rank:
+                continue
+            token[at], token[right] = made[rank], -1
+            after[at] = follower = after[right]
+            if follower < n:
+                before[follower] = at
+            for place in (before[at], at):
+                if place >= 0 and after[place] < n:
+                    new = ranks.get(token[place] * size + token[after[place]])
+                    if new is not None:
+                        heapq.heappush(heap, (new, place))
+        merged = np.array(token, dtype=np.int64)
+        return merged[merged >= 0]
+
+    def _merge_together(self, ids: np.ndarray, counts: np.ndarray
+                        ) -> tuple[np.ndarray, np.ndarray]:
+        """:meth:`merge` for words of moderate length, all of which take a step at a time."""
         never = len(self.ranks)
         word = np.repeat(np.arange(len(counts)), counts)
         ids = ids.copy()
