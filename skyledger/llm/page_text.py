@@ -12,7 +12,7 @@ from __future__ import annotations
 import html
 import re
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
 import pyarrow as pa
@@ -63,14 +63,17 @@ ENDS = {name: ("p",) for name in (BLOCKS | CONTAINERS) - {"button", "select", "o
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6 dt".split())
 CONTENT = frozenset(["article", "main"])
 NOT_CONTENT = frozenset("head nav header footer aside form menu dialog select button".split())
-#: Words in an element's class, id or role that tell the same.
+#: Words in an element's class, id or role that tell the same, if the whole name is made of
+#: them and of :data:`PLAIN_WORDS`. So ``site-footer`` counts, and ``no-sidebar`` doesn't.
 NOT_CONTENT_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising banner sponsor sponsored promo promotion "
     "nav navbar navigation menu breadcrumb breadcrumbs pagination pager toc header masthead "
     "footer sidebar aside complementary contentinfo search form newsletter subscribe signup login "
     "cookie cookies consent gdpr notice notices alert popup modal overlay disclaimer share sharing "
-    "social related recommended comment comments commentlist discussion replies reply respond "
-    "disqus".split())
+    "social related recommended comment comments commentlist replies reply respond disqus".split())
+PLAIN_WORDS = frozenset(
+    "site page post posts area list item box block section wrapper wrap container inner outer "
+    "widget bar button buttons link links top bottom left right body thread".split())
 #: Of these, words that name a part of the page on a container, but not on a row, a paragraph
 #: or some words: the header of a table, the form of a word, a menu's name, a search term.
 ONLY_CONTAINERS = frozenset("header form menu search".split())
@@ -89,6 +92,7 @@ class Element:
     end: int = -1
     inside_content: bool = False
     unwanted: bool = False
+    unwanted_name: bool = False
     holds_content: bool = False
 
 
@@ -124,20 +128,54 @@ class Page:
         if at < len(self.source):
             self.pieces.append((block, self.source[at:], self._open[-1][1]))
         self._end_from(1, len(self.source))
+        self._inherit()
+        self._judge_names()
+        self._inherit()
+        for e in reversed(self.elements):
+            if e.above >= 0 and (e.holds_content or e.name in CONTENT and not e.unwanted):
+                self.elements[e.above].holds_content = True
+
+    def _inherit(self) -> None:
         for e in self.elements:
             if e.above >= 0:
                 e.inside_content |= self.elements[e.above].inside_content
                 e.unwanted |= self.elements[e.above].unwanted
-        for e in reversed(self.elements):
-            if e.above >= 0 and (e.holds_content or e.name in CONTENT and not e.unwanted):
-                self.elements[e.above].holds_content = True
+
+    def _judge_names(self) -> None:
+        """Let names decide, but never on the main article, what is around it, or on a container
+        with most of the text.
+
+        An ``article`` or ``main`` isn't unwanted for its own name, only inside something that is.
+        """
+        if not any(e.unwanted_name for e in self.elements):
+            return
+        sizes = self._summed(p for p in self.pieces if p[2] < 0 or not self.elements[p[2]].unwanted)
+        spared = max((i for i, e in enumerate(self.elements) if e.name in CONTENT),
+                     key=lambda i: sizes[i], default=-1)
+        around = set()
+        while spared >= 0:
+            around.add(spared)
+            spared = self.elements[spared].above
+        for i, e in enumerate(self.elements):
+            if e.unwanted_name and e.name not in CONTENT and i not in around \
+                    and (e.name not in CONTAINERS or 2 * sizes[i] <= sizes[-1]):
+                e.unwanted = True
+
+    def _summed(self, pieces: Iterable[tuple[int, str, int]]) -> list[int]:
+        """Characters of the pieces in each element, and in the page at the end."""
+        sizes = [0] * (len(self.elements) + 1)
+        for _, piece, i in pieces:
+            sizes[i] += len(piece)
+        for i in range(len(self.elements) - 1, -1, -1):  # inner ones come after outer
+            sizes[self.elements[i].above] += sizes[i]
+        return sizes
 
     def _start(self, name: str, tag: re.Match) -> None:
         number = self._open[-1][1]
-        unwanted = name in NOT_CONTENT or self._named_unwanted(name, tag)
-        if unwanted or name in CONTAINERS:
+        unwanted, named = name in NOT_CONTENT, self._named_unwanted(name, tag)
+        if unwanted or named or name in CONTAINERS:
             self.elements.append(Element(name, number, tag.start(), inside_content=name in CONTENT,
-                                         unwanted=unwanted))
+                                         unwanted=unwanted, unwanted_name=named))
             number = len(self.elements) - 1
         self._places[name].append(len(self._open))
         if name in BLOCKS or name in CONTAINERS:
@@ -152,16 +190,15 @@ class Page:
             if self._places["pre"] or self._places["code"]:
                 return False  # names of colours: a comment in a program is text
             unwanted = unwanted - ONLY_CONTAINERS
+        # The id of a heading or of a few words is an address that repeats them.
+        telling = ("class", "role") if name in HEADINGS or \
+            name not in BLOCKS and name not in CONTAINERS else ("class", "role", "id")
         for attribute, value in ATTRIBUTE.findall(tag["attributes"]):
-            if attribute.lower() in ("class", "id", "role"):
-                found = unwanted.intersection(re.split(r"[^a-z]+", value.lower()))
-                if found and attribute.lower() == "id" and (
-                        name in HEADINGS or name not in BLOCKS and name not in CONTAINERS):
-                    # The address of a heading repeats its words.
-                    after = re.sub(r"<[^>]*+>", " ", self.source[tag.end():tag.end() + 300])
-                    found = found.difference(re.split(r"[^a-z]+", after.lower()))
-                if found:
-                    return True
+            if attribute.lower() in telling:
+                for whole in value.strip("\"'").lower().split():
+                    words = set(re.split(r"[^a-z]+", whole.rstrip("0123456789-_"))) - {""}
+                    if words & unwanted and words <= unwanted | PLAIN_WORDS:
+                        return True
         return False
 
     def _end(self, name: str, at: int) -> None:
@@ -188,19 +225,18 @@ class Page:
             if number != self._open[-1][1]:
                 self.elements[number].end = at
                 if not ended and name not in CONTAINERS and name not in BOUNDS:
-                    self.elements[number].unwanted = False
+                    self.elements[number].unwanted = self.elements[number].unwanted_name = False
 
     def subtrees(self, sizes: list[int] | None = None) -> dict[int, int]:
         """The hash of each container that may be template, by its number.
 
-        With the ``sizes`` of the main text in them, only those that hold some of it, but half
-        at most. A recurring subtree that is most of the text is the page's own, and stays.
+        With the ``sizes`` of the main text in them, only those that hold some of it.
         """
         return {i: xxhash.xxh3_64_intdigest(self.source[e.start:e.end]) - (1 << 63)
                 for i, e in enumerate(self.elements)
                 if not e.holds_content and e.name in CONTAINERS
                 and e.name not in ("html", "head", "body", *CONTENT)
-                and (sizes is None or 0 < 2 * sizes[i] <= sizes[-1])}
+                and (sizes is None or sizes[i])}
 
     def main_pieces(self) -> list[tuple[int, str, int]]:
         """What ``article`` and ``main`` elements hold, or the whole body if there are none."""
@@ -211,12 +247,7 @@ class Page:
 
     def sizes(self) -> list[int]:
         """Characters of main text in each container, and in the page at the end."""
-        sizes = [0] * (len(self.elements) + 1)
-        for _, piece, i in self.main_pieces():
-            sizes[i] += len(piece)
-        for i in range(len(self.elements) - 1, -1, -1):  # inner ones come after outer
-            sizes[self.elements[i].above] += sizes[i]
-        return sizes
+        return self._summed(self.main_pieces())
 
     def text(self, template: frozenset[int] = frozenset()) -> str:
         """The main text without the subtrees in ``template``: one line for each block, white

@@ -316,6 +316,53 @@ def test_small_elements_are_left_out_by_name(source, text):
     assert page_text.Page(f"<article>{source}</article>").text() == text
 
 
+@pytest.mark.parametrize("source", [
+    "<article class='post no-sidebar'>{}</article>", "<main class='content has-sidebar'>{}</main>",
+    "<article class='post comments-open'>{}</article>", "<section id='related-work'>{}</section>",
+    "<article><section id='discussion'>{}</section></article>", "<div class='sidebar'>{}</div>",
+    "<article class='comments'>{}</article>", "<div class='notice'><main>{}</main></div>",
+    "<main><article>{}</article><div class='comment-list'><article class='comment-body'>Nice"
+    "</article></div></main>", "<main>{}<div class='site-footer'>F</div></main>",
+    "<article><h2 id='comments'>On comments</h2>{}</article>"])
+def test_names_never_remove_the_article(source):
+    """Made-up pages whose articles have names that hold the name of something unwanted."""
+    body = "<p>The text of an article</p>" * 3
+    text = page_text.Page(f"<body>{source.format(body)}</body>").text()
+    assert text.removeprefix("On comments\n") == "\n".join(["The text of an article"] * 3)
+
+
+def test_a_template_may_be_most_of_a_short_page(spark):
+    """Made-up pages that only the comparison with others of their site cleans."""
+    box = "<div class='x1'>" + "Visit our fair " * 9 + "</div>"
+    pages = [(i, f"http://h.org/{i}", f"<article><p>Text {i}</p>{box}</article>") for i in range(9)]
+    found = page_text.main_text(spark.createDataFrame(pages, "page_id long, url string, html string"))
+    assert {r["page_id"]: r["text"] for r in found.collect()} == {i: f"Text {i}" for i in range(9)}
+
+
+def twins(length):
+    """Two different words with the same hash, if that is a polynomial modulo a power of 2."""
+    word = "a"
+    while len(word) < length:
+        word += word.translate(str.maketrans("ab", "ba"))
+    return word, word.translate(str.maketrans("ab", "ba"))
+
+
+def test_long_words_have_their_own_tokens_and_hits(spark):
+    """Made-up long words, letter sequences among them, against the library."""
+    one, other = twins(1024)
+    draw = random.Random(12)
+    texts = [one, other, one + " " + other, "".join(draw.choice("acgt") for _ in range(30_000)),
+             "".join(draw.choice("aab") for _ in range(700)) + " end"]
+    rows = documents(spark, texts)
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], bpe.TOKENIZER_FILE))
+    tokenizer.no_truncation()
+    for row in bpe.encode_and_decode(rows).collect():
+        assert row["ids"] == tokenizer.encode(texts[row["doc_id"]], add_special_tokens=False).ids
+    item = spark.createDataFrame([("i", one)], "item_id string, text string")
+    hits = decontamination.benchmark_hits(rows, item).collect()
+    assert {r["doc_id"]: r["n_hit"] for r in hits} == {0: 1, 1: 0, 2: 1, 3: 0, 4: 0}
+
+
 @pytest.mark.parametrize("source, text", [
     ("<div><p>" * 20_000 + "</nav></b>" * 20_000 + "b", "b"),
     ("<p>kept</p><div cla", "kept"), ("<p>a</p><script x", "a"), ("<p>a</p><!-- x", "a"),
