@@ -3,7 +3,7 @@
 A global ``row_number()`` over an unpartitioned window moves every row into one
 task.  Instead rows are range-partitioned on the ordering key (Spark samples
 the key to balance the ranges, so one large folder is split like any other),
-numbered inside each range, and shifted by the total size of the earlier
+sorted and numbered inside each range, and shifted by the total size of the earlier
 ranges.  The offsets table has one row per range, so broadcasting it is
 always safe.  The order is total (ties are broken by the remaining columns),
 so the numbers do not depend on how the input is partitioned.
@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.workspace import checkpoint_root
+from skyledger.workspace import checkpoint_root, stored
 
 
 def next_id(catalog: DataFrame) -> DataFrame:
@@ -37,11 +37,15 @@ def with_consecutive_index(df: DataFrame, order: list[Column], start: int = 1,
     spark = df.sparkSession
     checkpoint_root(spark)
     n = ranges or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    ranged = df.repartitionByRange(n, *order).withColumn("_range", F.spark_partition_id())
-    local = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
-    # Materialise once: the range cut depends on a sample of the input, so the
-    # local numbers and the range sizes must come from the same rows.
-    numbered = ranged.withColumn("_local", local).checkpoint(eager=True)
+    # Spark's own running number holds the range above bit 33 and the place in it below, so
+    # the sorted ranges need no further shuffle. Materialise once: the cut depends on a sample
+    # of the input, so the places and the ranges' sizes must come from the same rows.
+    place = F.monotonically_increasing_id()
+    numbered = df.repartitionByRange(n, *order).sortWithinPartitions(*order) \
+        .withColumn("_place", place).select(
+            "*", F.shiftright("_place", 33).alias("_range"),
+            (F.col("_place").bitwiseAND((1 << 33) - 1) + 1).alias("_local")) \
+        .drop("_place").checkpoint(eager=True)
     counts = numbered.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
@@ -66,8 +70,13 @@ def order_files(files: DataFrame) -> DataFrame:
 
 def assign_ids(accepted: DataFrame, start: int, tie_breakers: list[str] | None = None
                ) -> DataFrame:
-    """Number accepted files consecutively from ``start`` in (folder, file) order."""
-    return with_consecutive_index(accepted, file_order(tie_breakers), start=start, name="id")
+    """Number accepted files consecutively from ``start`` in (folder, file) order.
+
+    The rows are written first, since Spark reads them twice to find balanced ranges: what was
+    parsed from the files' bytes isn't parsed again.
+    """
+    return with_consecutive_index(stored(accepted, "accepted-files"), file_order(tie_breakers),
+                                  start=start, name="id")
 
 
 NEXT_ID_SQL = "SELECT coalesce(max(id), 0) + 1 AS next_id FROM catalog_frames"
