@@ -168,7 +168,8 @@ def _search(batches: Iterator[pa.RecordBatch], wanted: Passages | None
             names=batch.schema.names)
 
 
-def _blocks(benchmark: DataFrame, max_chars: int) -> Iterator[list[tuple[str, str | None]]]:
+def item_blocks(benchmark: DataFrame, max_chars: int) -> Iterator[list[tuple[str, str | None]]]:
+    """The items' ids as text and their texts, as lists of about ``max_chars`` characters."""
     block, chars = [], 0
     for row in benchmark.select(F.col("item_id").cast("string"), "text").toLocalIterator():
         if block and chars + len(row[1] or "") > max_chars:
@@ -185,7 +186,7 @@ def _searched(documents: DataFrame, benchmark: DataFrame, window: int, block_cha
         "_hit": F.lit(None).cast("binary"), "_items": F.lit(None).cast("array<string>"),
         "_n_words": F.lit(None).cast("long"), "_n_hit": F.lit(None).cast("long")})
     context = documents.sparkSession.sparkContext
-    for number, block in enumerate(_blocks(benchmark, block_chars)):
+    for number, block in enumerate(item_blocks(benchmark, block_chars)):
         if number:  # one pass ends before the next begins, so a task holds one block
             checkpoint_root(documents.sparkSession)
             state = state.checkpoint()

@@ -1,19 +1,5 @@
 """Intermediate tables in the cluster's shared folder."""
 
-from __future__ import annotations
+from skyledger.workspace import stored
 
-from pyspark.sql import DataFrame
-
-from skyledger.workspace import fresh_dir
-
-
-def stored(df: DataFrame, purpose: str) -> DataFrame:
-    """``df`` written to the shared folder and read back.
-
-    This cuts the lineage, so that a lost executor costs no work done before. Spark then also
-    knows the table's size, sends it to all executors only if it is small, and can split the
-    partitions of a frequent key in joins with it.
-    """
-    path = fresh_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+__all__ = ["stored"]
