@@ -38,33 +38,38 @@ def _c(col) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
-def all_cards(content) -> Column:
-    """The whole 80-byte cards of a file's first ``MAX_BLOCKS`` blocks, as ISO-8859-1 text.
+def card_keyword(card: Column) -> Column:
+    return F.trim(card.substr(1, 8))
 
-    Each card is cut from the bytes and decoded by itself, so pixels after the header cost
-    one short cut per 80 bytes and are never decoded as a whole.
-    """
-    c = _c(content)
-    n = F.floor(F.least(F.length(c), F.lit(MAX_BLOCKS * BLOCK)) / CARD).cast("int")
-    seq = F.sequence(F.lit(0), n - 1)
-    cards = F.transform(seq, lambda i: F.decode(F.substring(c, i * CARD + 1, F.lit(CARD)),
-                                                "ISO-8859-1"))
-    return F.when(n > 0, cards).otherwise(F.array().cast("array<string>"))
 
+def _text(content: Column, at: Column, length: int) -> Column:
+    return F.decode(F.substring(content, at, F.lit(length)), "ISO-8859-1")
 
-def card_keyword(card: Column) -> Column:
-    return F.trim(card.substr(1, 8))
 
+def end_index(content) -> Column:
+    """1-based position of the END card among a file's cards, 0 when there is none.
+
+    The search goes block by block and stops at the first hit, so pixels aren't looked at.
+    """
+    c, size = _c(content), F.length(_c(content))
+    cards = F.sequence(F.lit(0), F.lit(BLOCK // CARD - 1))
+
+    def search(found: Column, block: Column) -> Column:
+        keywords = F.transform(cards, lambda i: F.trim(_text(c, block * BLOCK + i * CARD + 1, 8)))
+        hit = F.nullif(F.array_position(keywords, "END"), F.lit(0))
+        return F.when((found > 0) | (block * BLOCK >= size), found).otherwise(
+            F.coalesce(hit + block * (BLOCK // CARD), F.lit(0).cast("long")))
 
-def end_index(cards) -> Column:
-    """1-based position of the END card, 0 when there is none."""
-    return F.array_position(F.transform(_c(cards), card_keyword), "END").cast("int")
+    blocks = F.sequence(F.lit(0), F.lit(MAX_BLOCKS - 1))
+    end = F.aggregate(blocks, F.lit(0).cast("long"), search)
+    return F.when(end * CARD <= size, end).otherwise(0).cast("int")
 
 
-def header_cards(cards, end_pos) -> Column:
-    """Cards before the END card (empty when there is no END)."""
-    return F.when(_c(end_pos) > 1, F.slice(_c(cards), 1, _c(end_pos) - 1)).otherwise(
-        F.array().cast("array<string>"))
+def header_cards(content, end_pos) -> Column:
+    """Cards before the END card as ISO-8859-1 text (empty when there is no END)."""
+    cards = F.transform(F.sequence(F.lit(0), _c(end_pos) - 2),
+                        lambda i: _text(_c(content), i * CARD + 1, CARD))
+    return F.when(_c(end_pos) > 1, cards).otherwise(F.array().cast("array<string>"))
 
 
 def card_value(card: Column) -> Column:

@@ -82,12 +82,11 @@ def parse_obs_date(text) -> Column:
 
 
 def whole_seconds_text(ts) -> Column:
-    """A timestamp truncated to whole seconds, as ``YYYY-MM-DDTHH:MM:SS``."""
+    """A timestamp truncated to whole seconds, as ``YYYY-MM-DDTHH:MM:SS``; NULL for none."""
     t = _c(ts)
-    return F.format_string(
+    return F.when(t.isNotNull(), F.format_string(
         "%04d-%02d-%02dT%02d:%02d:%02d",
-        F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.minute(t), F.second(t),
-    )
+        F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.minute(t), F.second(t)))
 
 
 def session_month(ts) -> Column:

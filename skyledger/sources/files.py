@@ -7,9 +7,16 @@ a Parquet table of files or straight from a volume with :func:`read_file_tree`.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
+from pyarrow import fs as pafs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.functions.header import BLOCK, CARD, MAX_BLOCKS
+from skyledger.workspace import qualified
+
 # File names the catalog considers: the shell glob "*.fit*", case-sensitive,
 # which also skips hidden names starting with '.'.
 IMAGE_GLOB = "*.fit*"
@@ -80,89 +87,98 @@ def read_file_tree(spark: SparkSession, root: str, glob: str = IMAGE_GLOB) -> Da
 
 # Files read per output batch when loading file bytes on the executors.
 FILES_PER_BATCH = 4
+# Bytes read at a time while looking for the end of a header.
+HEAD_STEP = 4 * BLOCK
+
+LISTING = "folder string, file string, modified timestamp, length bigint"
 
 
-def _walk_tree(batches):
-    """Executor side: list every file under each root of the batch (hidden
-    names included) as ``folder, file, modified, length``."""
-    import pyarrow as pa
-    from pyarrow import fs as pafs
-
-    schema = pa.schema([("folder", pa.string()), ("file", pa.string()),
-                        ("modified", pa.timestamp("us", tz="UTC")), ("length", pa.int64())])
-    for batch in batches:
-        for root, recursive in zip(batch.column("path").to_pylist(),
-                                   batch.column("recursive").to_pylist()):
-            filesystem, base = pafs.FileSystem.from_uri(root) if "://" in root else \
-                (pafs.LocalFileSystem(), root)
-            if recursive:
-                infos = filesystem.get_file_info(pafs.FileSelector(base, recursive=True))
-            else:
-                infos = filesystem.get_file_info([base])
-            rows = [(i.base_name, i.path.rsplit("/", 1)[0], i.mtime, i.size) for i in infos
-                    if i.type == pafs.FileType.File]
-            if rows:
+def _walk_tree(root: str) -> Callable:
+    """Executor side: list every file under each path of the batch, hidden names included."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        filesystem, _ = pafs.FileSystem.from_uri(root)
+        for batch in batches:
+            for path, recursive in zip(*(c.to_pylist() for c in batch.columns)):
+                infos = filesystem.get_file_info(
+                    pafs.FileSelector(path, recursive=True) if recursive else [path])
+                files = [i for i in infos if i.type == pafs.FileType.File]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([r[1] for r in rows], pa.string()),
-                     pa.array([r[0] for r in rows], pa.string()),
-                     pa.array([r[2] for r in rows], pa.timestamp("us", tz="UTC")),
-                     pa.array([r[3] for r in rows], pa.int64())], schema=schema)
-
-
-def _read_bytes(batches):
-    """Executor side: add each listed file's bytes, a few files per output batch."""
-    import pyarrow as pa
-    from pyarrow import fs as pafs
-
-    local = pafs.LocalFileSystem()
-    for batch in batches:
-        table = pa.Table.from_batches([batch])
-        for start in range(0, table.num_rows, FILES_PER_BATCH):
-            part = table.slice(start, FILES_PER_BATCH)
-            contents = []
-            for folder, name in zip(part.column("folder").to_pylist(),
-                                    part.column("file").to_pylist()):
-                path = f"{folder}/{name}"
-                filesystem, p = pafs.FileSystem.from_uri(path) if "://" in path else (local, path)
-                with filesystem.open_input_stream(p, compression=None) as stream:
-                    contents.append(stream.read())
-            yield part.append_column("content", pa.array(contents, pa.binary())).to_batches()[0]
+                    [pa.array([i.path.rsplit("/", 1)[0] for i in files], pa.string()),
+                     pa.array([i.base_name for i in files], pa.string()),
+                     pa.array([i.mtime for i in files], pa.timestamp("us", tz="UTC")),
+                     pa.array([i.size for i in files], pa.int64())],
+                    names=["folder", "file", "modified", "length"])
+    return run
 
 
 def list_file_tree(spark: SparkSession, root: str) -> DataFrame:
     """Every file under ``root`` as ``folder, file, modified, length``, hidden
     names (``_none_``, ``_CALIBRATION_``, ``.x``) and empty files included.
 
-    The Spark driver lists only the first level under ``root``; each
-    subfolder is then walked by its own task on the executors.
+    ``folder`` is the path within the file system. The Spark driver lists only the first
+    level under ``root``; each subfolder is then walked by its own task on the executors.
     """
-    from pyarrow import fs as pafs
-
-    filesystem, base = pafs.FileSystem.from_uri(root) if "://" in root else \
-        (pafs.LocalFileSystem(), root)
-    prefix = root[: len(root) - len(base)] if "://" in root else ""
+    uri = qualified(spark, root)
+    filesystem, base = pafs.FileSystem.from_uri(uri)
     top = filesystem.get_file_info(pafs.FileSelector(base, recursive=False))
-    roots = [(prefix + i.path, i.type == pafs.FileType.Directory) for i in top
+    roots = [(i.path, i.type == pafs.FileType.Directory) for i in top
              if i.type in (pafs.FileType.Directory, pafs.FileType.File)]
     if not roots:
-        return spark.createDataFrame(
-            [], "folder string, file string, modified timestamp, length bigint")
+        return spark.createDataFrame([], LISTING)
     seeds = spark.createDataFrame(roots, "path string, recursive boolean")
     seeds = seeds.repartition(min(len(roots), spark.sparkContext.defaultParallelism * 4))
-    return seeds.mapInArrow(_walk_tree,
-                            "folder string, file string, modified timestamp, length bigint")
-
+    return seeds.mapInArrow(_walk_tree(uri), LISTING)
 
-def read_listed_files(listing: DataFrame) -> DataFrame:
-    """Add ``content`` to a listing by reading each file on the executors."""
-    return listing.select("folder", "file", "modified", "length").mapInArrow(
-        _read_bytes, "folder string, file string, modified timestamp, length bigint, "
-                     "content binary")
 
+def read_head(file: pa.NativeFile) -> bytes:
+    """The blocks of an image file up to the one with the END card, read in small steps.
 
-def read_image_tree(spark: SparkSession, root: str) -> DataFrame:
+    Of a file without that card, as much as a header may have.
+    """
+    head = b""
+    while len(head) < MAX_BLOCKS * BLOCK:
+        more = file.read(min(HEAD_STEP, MAX_BLOCKS * BLOCK - len(head)))
+        for at in range(len(head), len(head) + len(more), CARD):
+            if more[at - len(head):][:8].strip(b" ") == b"END":
+                return (head + more)[:(at // BLOCK + 1) * BLOCK]
+        head += more
+        if len(more) < HEAD_STEP:
+            break
+    return head
+
+
+def read_listed_files(listing: DataFrame, root: str, only_heads: bool = False) -> DataFrame:
+    """Add ``content`` to a listing of the tree at ``root`` by reading each file on the executors.
+
+    With ``only_heads`` that is the header, at most 288,000 bytes, and nothing else is read.
+    """
+    spark = listing.sparkSession
+    uri = qualified(spark, root)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        filesystem, _ = pafs.FileSystem.from_uri(uri)
+        step = 256 if only_heads else FILES_PER_BATCH
+        for batch in batches:
+            for start in range(0, batch.num_rows, step):
+                part, contents = batch.slice(start, step), []
+                for folder, name in zip(part["folder"].to_pylist(), part["file"].to_pylist()):
+                    with filesystem.open_input_file(f"{folder}/{name}") as file:
+                        contents.append(read_head(file) if only_heads else file.read())
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(contents, pa.binary())],
+                                                 names=[*part.schema.names, "content"])
+
+    # One folder may hold most files: they are dealt to all tasks by name.
+    dealt = listing.select("folder", "file", "modified", "length") \
+        .repartition(spark.sparkContext.defaultParallelism * 4, "folder", "file")
+    return dealt.mapInArrow(run, LISTING + ", content binary")
+
+
+def read_image_tree(spark: SparkSession, root: str, only_heads: bool = False) -> DataFrame:
     """All image files (``*.fit*``, not hidden) under ``root`` with their bytes,
     including files in folders whose names start with ``_``, such as the
-    library's ``_none_`` and ``_CALIBRATION_`` folders."""
-    listing = list_file_tree(spark, root).filter(is_image_name())
-    return read_listed_files(listing)
+    library's ``_none_`` and ``_CALIBRATION_`` folders.
+
+    With ``only_heads`` just the headers are read, which is enough for all that doesn't hash
+    a file or look at its pixels.
+    """
+    return read_listed_files(list_file_tree(spark, root).filter(is_image_name()), root, only_heads)

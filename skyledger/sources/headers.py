@@ -28,22 +28,22 @@ def _fenced(df: DataFrame, passthrough: list[str], computed: list[str]) -> DataF
     return df.select(*passthrough, F.inline(packed))
 
 
-def parse_files(files: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def parse_files(files: DataFrame, keep: list[str] | None = None, hashed: bool = True) -> DataFrame:
     """Parse every file of a listing.
 
     Returns ``folder, file, <keep...>, md5sum, reason, n_cards, header`` with
     one row per input row; ``reason`` is NULL for readable files, and
-    ``header``/``n_cards`` are NULL for unreadable ones.
+    ``header``/``n_cards`` are NULL for unreadable ones.  Unless ``hashed``,
+    ``md5sum`` is NULL and ``content`` may end with the header.
     """
     keep = [c for c in (keep or []) if c not in ("folder", "file")]
     base = ["folder", "file", *keep]
-    cards = H.all_cards("content")
-    staged = files.select(*base, content_hash("content").alias("md5sum"),
-                          F.col("content"), cards.alias("_cards"))
-    staged = staged.withColumn("_end", H.end_index("_cards"))
+    md5sum = content_hash("content") if hashed else F.lit(None).cast("string")
+    staged = files.select(*base, md5sum.alias("md5sum"), "content",
+                          H.end_index("content").alias("_end"))
     staged = staged.select(*base, "md5sum",
                            H.unreadable_reason("content", "_end").alias("reason"),
-                           H.header_cards("_cards", "_end").alias("_hcards"))
+                           H.header_cards("content", "_end").alias("_hcards"))
     staged = staged.select(*base, "md5sum", "reason",
                            F.size("_hcards").alias("_n"),
                            H.sorted_entries(H.header_entries("_hcards")).alias("_sorted"))
@@ -59,20 +59,18 @@ def parse_files(files: DataFrame, keep: list[str] | None = None) -> DataFrame:
 
 def scan_headers(files: DataFrame) -> DataFrame:
     """Header map and card count of every readable image file of a listing."""
-    parsed = parse_files(scan_files(files))
+    parsed = parse_files(scan_files(files), hashed=False)
     return parsed.filter(F.col("reason").isNull()).select("folder", "file", "header", "n_cards")
 
 
 def header_keys(files: DataFrame) -> DataFrame:
     """Each readable image file's keywords in header order, repeats and
     commentary keywords included, blank keywords left out."""
-    listed = scan_files(files)
-    cards = H.all_cards("content")
-    staged = listed.select("folder", "file", "content", cards.alias("_cards")) \
-        .withColumn("_end", H.end_index("_cards"))
+    staged = scan_files(files).select("folder", "file", "content",
+                                      H.end_index("content").alias("_end"))
     staged = staged.select(
         "folder", "file", H.unreadable_reason("content", "_end").alias("_reason"),
-        F.transform(H.header_cards("_cards", "_end"), H.card_keyword).alias("_keys"))
+        F.transform(H.header_cards("content", "_end"), H.card_keyword).alias("_keys"))
     readable = _fenced(staged, ["folder", "file"], ["_reason", "_keys"]) \
         .filter(F.col("_reason").isNull())
     return (readable.select("folder", "file", F.posexplode("_keys").alias("pos", "key"))

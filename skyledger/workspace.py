@@ -53,8 +53,15 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` as a URI with the scheme of its file system, by default Spark's own."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    system = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return system.makeQualified(place).toUri().toString()
+
+
 class FileSystem:
-    """Minimal Hadoop file-system access for snapshot pointers and listings.
+    """Listing folders through Hadoop's file systems.
 
     Uses the session's Hadoop configuration, so the same code works on local
     disk, HDFS and object stores.
@@ -80,39 +87,9 @@ class FileSystem:
             s.getPath().getName() for s in self._fs.listStatus(self._p(path)) if s.isDirectory()
         )
 
-    def read_text(self, path: str) -> str | None:
-        if not self.exists(path):
-            return None
-        stream = self._fs.open(self._p(path))
-        try:
-            reader = self._jvm.java.io.BufferedReader(
-                self._jvm.java.io.InputStreamReader(stream, "UTF-8")
-            )
-            line = reader.readLine()
-            return None if line is None else str(line)
-        finally:
-            stream.close()
-
     def list_files(self, path: str) -> list[str]:
         if not self.exists(path):
             return []
         return sorted(
             s.getPath().getName() for s in self._fs.listStatus(self._p(path)) if s.isFile()
         )
-
-    def create_text(self, path: str, text: str) -> bool:
-        """Create a new one-line file atomically; False if it already exists.
-
-        The text is written to a hidden sibling that is then renamed into place,
-        so readers never see a partial file.  Existing files are never replaced.
-        """
-        if self._fs.exists(self._p(path)):
-            return False
-        parent = self._p(path).getParent()
-        tmp = self._path_cls(parent, f".{uuid.uuid4().hex}.tmp")
-        out = self._fs.create(tmp, False)
-        try:
-            out.write(bytearray(text.encode("utf-8")))
-        finally:
-            out.close()
-        return bool(self._fs.rename(tmp, self._p(path)))

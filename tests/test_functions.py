@@ -36,6 +36,7 @@ def test_parse_obs_date(spark):
     assert one(spark, S.parse_obs_date, None, "string") is None
     assert one(spark, S.whole_seconds_text, datetime(2021, 1, 1, 3, 0, 0, 999000),
                "timestamp_ntz") == "2021-01-01T03:00:00"
+    assert one(spark, S.whole_seconds_text, None, "timestamp_ntz") is None
 
 
 def test_time_zone_independent(spark):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import io
 import os
 
 import pytest
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from fits_text import card, gzipped, header_bytes, parse, quoted
 from skyledger.schemas import FILES_SCHEMA
+from skyledger.sources.files import read_head, read_image_tree
 from skyledger.sources.frames import extract_frames
 from skyledger.sources.headers import header_keys, parse_files, scan_headers
 from skyledger.tables import read_table
@@ -167,3 +169,43 @@ def test_binning_fallback_is_opt_in(spark):
     fallback = {r.file: r.camera for r in
                 extract_frames(files, cams, tels, binning_fallback=True).frames.collect()}
     assert fallback == {"xb.fit": "ASI1600", "b.fit": "ASI1600"}
+
+
+class _Counted(io.BytesIO):
+    """An open file that counts the bytes that are read from it."""
+
+    taken = 0
+
+    def read(self, size=-1):
+        self.taken += len(out := super().read(size))
+        return out
+
+
+@pytest.mark.parametrize("cards, most", [(0, 11_520), (100, 11_520), (3599, 288_000), (5000, 288_000)])
+def test_only_the_header_of_an_image_is_read(cards, most):
+    """A made-up image of 20 MB with the END card after some others."""
+    head = b"".join(f"KEY{i:<5}= {i:<70}".encode() for i in range(cards)) + b"END".ljust(80)
+    content = head.ljust(-(-len(head) // 2880) * 2880) + b"\x01" * 20_000_000
+    file = _Counted(content)
+    found = read_head(file)
+    assert file.taken <= most
+    assert found == content[:min(len(found), 288_000)]
+    assert len(found) == min(-(-len(head) // 2880) * 2880, 288_000)
+
+
+def test_headers_of_a_tree_without_its_pixels(spark, scratch_dir, sf_small):
+    """Odd names and contents as real files: the headers are those of the whole files."""
+    files = read_table(spark, sf_small, "drop_files").limit(60).collect()
+    contents = {("_none_/a b", "é:1%20#.fits"): files[0].content + b"\x01" * 10 ** 6,
+                ("", "short.fits"): b"SIMPLE  = T", ("x", "empty.fits"): b""}
+    contents |= {(f"d{i % 7}", f"{i}.fits"): r.content for i, r in enumerate(files)}
+    for (folder, name), content in contents.items():
+        os.makedirs(os.path.join(scratch_dir, folder), exist_ok=True)
+        with open(os.path.join(scratch_dir, folder, name), "wb") as out:
+            out.write(content)
+    heads = read_image_tree(spark, scratch_dir, only_heads=True)
+    assert heads.agg({"length": "max"}).first()[0] > 10 ** 6
+    assert heads.selectExpr("max(length(content))").first()[0] < 10 ** 5
+    want = scan_headers(read_image_tree(spark, scratch_dir)).collect()
+    assert sorted(map(str, scan_headers(heads).collect())) == sorted(map(str, want))
+    assert len(want) > 30
