@@ -26,14 +26,15 @@ def _large_star(edges: DataFrame) -> DataFrame:
     """Link each node's higher neighbours to the lowest of the node and its neighbours."""
     both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     lowest = both.groupBy("src").agg(F.min("dst").alias("_low"))
-    return both.join(lowest, "src").filter(F.col("dst") > F.col("src")) \
+    # The centre of a large component has as many neighbours as members.
+    return join_groups(both, lowest, ["src"], ["dst"]).filter(F.col("dst") > F.col("src")) \
         .select(F.col("dst").alias("src"), F.least("src", "_low").alias("dst")).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link each node and its lower neighbours to the lowest of them. ``src`` is above ``dst``."""
     lowest = edges.groupBy("src").agg(F.min("dst").alias("_low"))
-    moved = edges.join(lowest, "src").filter(F.col("dst") > F.col("_low")) \
+    moved = join_groups(edges, lowest, ["src"], ["dst"]).filter(F.col("dst") > F.col("_low")) \
         .select(F.col("dst").alias("src"), F.col("_low").alias("dst"))
     return moved.unionByName(lowest.withColumnRenamed("_low", "dst")).distinct()
 
@@ -48,8 +49,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     ids = nodes.select("id").distinct()
     links = edges.select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")) \
         .filter(F.col("src") != F.col("dst")).distinct()
-    links = links.join(ids.withColumnRenamed("id", "src"), "src", "left_semi") \
-        .join(ids.withColumnRenamed("id", "dst"), "dst", "left_semi").checkpoint()
+    links = join_groups(links, ids.withColumnRenamed("id", "src"), ["src"], ["dst"])
+    links = join_groups(links, ids.withColumnRenamed("id", "dst"), ["dst"], ["src"]) \
+        .select("src", "dst").checkpoint()
     before, now = None, _fingerprint(links)
     while now != before:
         links = _small_star(_large_star(links)).checkpoint()

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.scalars import content_hash
 from skyledger.operators.hot_keys import join_groups
+from skyledger.operators.key_filter import possibly_in
 
 
 def first_backups(backup: DataFrame) -> DataFrame:
@@ -41,9 +42,9 @@ def check_manifest(manifest: DataFrame, backup: DataFrame) -> DataFrame:
 
     ``missing_source``: no backup file at the new location; ``missing_destination``:
     no catalog location; ``duplicate_destination``: another action writes the
-    same location.  Each test becomes a flag on the manifest row (two left
-    joins against small, de-duplicated tables), and the flags are exploded
-    into error rows in one pass.
+    same location.  Each test becomes a flag on the manifest row, and the flags
+    are exploded into error rows in one pass.  Any number of actions may share a
+    file or a location, or lack one: they are spread over tasks.
     """
     rows = manifest.select("old_id", "new_folder", "new_file",
                            _path("old_folder", "old_file").alias("old"),
@@ -54,7 +55,8 @@ def check_manifest(manifest: DataFrame, backup: DataFrame) -> DataFrame:
     shared = rows.filter(F.col("old").isNotNull()).groupBy("old").agg(
         F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1).select(
         "old", F.lit(True).alias("_shared"))
-    flagged = rows.join(sources, ["new_folder", "new_file"], "left").join(shared, "old", "left")
+    flagged = join_groups(rows, sources, ["new_folder", "new_file"], ["old_id"], "left")
+    flagged = join_groups(flagged, shared, ["old"], ["old_id"], "left")
     errors = F.array_compact(F.array(
         F.when(F.col("_has_source").isNull(), F.lit("missing_source")),
         F.when(F.col("old").isNull(), F.lit("missing_destination")),
@@ -75,15 +77,17 @@ def backfill_hashes(catalog: DataFrame, files: DataFrame) -> DataFrame:
 
     A row without a hash is looked up at its catalog location, then at its
     original location; if neither exists its ``file_not_found`` becomes true.
-    Rows that already have a hash are unchanged.
+    Rows that already have a hash are unchanged, and their files aren't hashed.
     """
-    hashes = file_hashes(files)
+    unhashed = catalog.filter(F.col("md5sum").isNull())
+    wanted = unhashed.select("folder", "file").unionByName(unhashed.select(
+        F.col("orig_folder").alias("folder"), F.col("orig_file").alias("file"))).dropna()
+    hashes = file_hashes(possibly_in(files, ["folder", "file"], wanted))
     at_loc = hashes.select(F.col("folder"), F.col("file"), F.col("md5sum").alias("_h_loc"))
     at_orig = hashes.select(F.col("folder").alias("orig_folder"),
                             F.col("file").alias("orig_file"), F.col("md5sum").alias("_h_orig"))
-    missing = catalog.filter(F.col("md5sum").isNull())
-    found = missing.join(at_loc, ["folder", "file"], "left").join(
-        at_orig, ["orig_folder", "orig_file"], "left")
+    found = join_groups(unhashed, at_loc, ["folder", "file"], ["id"], "left")
+    found = join_groups(found, at_orig, ["orig_folder", "orig_file"], ["id"], "left")
     h = F.coalesce(F.col("_h_loc"), F.col("_h_orig"))
     cols = catalog.columns
     filled = found.select(*[
