@@ -1,11 +1,11 @@
 """Ingesting a drop folder into the catalog.
 
-Steps, as one lazy plan up to the staging write:
+Steps:
 
 1. list the considered image files (``*.fit*``) and set bad-named files aside
    as ``delete`` manifest rows (never read, never deleted here);
-2. read each remaining file once: hash and header in the same pass, bytes
-   dropped immediately;
+2. read each remaining file once: hash and header in the same pass. What was
+   parsed is written without the bytes, and all further steps start from there;
 3. reject unreadable files and frames the library layout cannot place;
 4. drop content that the catalog already holds (copies inside the batch all
    pass);
@@ -13,18 +13,17 @@ Steps, as one lazy plan up to the staging write:
    (folder, file) order, without a single-partition sort;
 6. plan each file's library location.
 
-:func:`run_ingest` then writes the batch as a staging snapshot (fixing the
-ids), appends it to the catalog keyed by a batch id, and returns the move
-manifest, rejects and counts.  Running it again after the append accepts
-nothing, because every accepted hash is then cataloged.
+:func:`run_ingest` then stages the batch (fixing the ids), appends it to the
+catalog as a partition of its own, and returns the move manifest, rejects and
+counts.  Running it again after the append accepts nothing, because every
+accepted hash is then cataloged.
 """
 
 from __future__ import annotations
 
-import hashlib
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from skyledger.functions.scalars import library_name
@@ -37,6 +36,7 @@ from skyledger.sources.files import is_bad_name, is_image_name, scan_files
 from skyledger.sources.frames import frames_from_headers
 from skyledger.sources.headers import parse_files
 from skyledger.sources.store import CatalogStore
+from skyledger.workspace import stored
 
 STATUS_BAD = "bad"
 STATUS_REJECTED = "rejected"
@@ -64,17 +64,17 @@ class IngestPlan:
 
 def classify_candidates(files: DataFrame, catalog: DataFrame, cameras: DataFrame,
                         telescopes: DataFrame, root: str = DEFAULT_LIBRARY_ROOT,
-                        include_duplicates: bool = False, keep: list[str] | None = None,
-                        materialize: bool = False) -> DataFrame:
+                        include_duplicates: bool = False, keep: list[str] | None = None
+                        ) -> DataFrame:
     """Every candidate file with its frame fields, ``status`` and ``reason``.
 
     ``status`` is ``bad``, ``rejected``, ``duplicate`` or ``new``; bad-named
     files are never read.
 
-    With ``materialize`` the parsed batch (no file bytes) is checkpointed first.
-    Its distinct hashes can then be counted cheaply and, when few enough, are
-    broadcast to filter the catalog's hash column where it is scanned. The
-    catalog, usually far larger than a batch, is then never shuffled.
+    The parsed files are written first, without their bytes, so each file is read
+    once. Spark then knows how many hashes there are and, when they are few, sends
+    them to where the catalog's hash column is scanned. The catalog, usually far
+    larger than a batch, is then never shuffled.
     """
     keep = keep or []
     candidates = scan_files(files)
@@ -85,15 +85,11 @@ def classify_candidates(files: DataFrame, catalog: DataFrame, cameras: DataFrame
     # NULL frame fields, so the bytes are read and hashed once.
     parsed = parse_files(candidates.filter(~is_bad_name()), keep=keep)
     frames = frames_from_headers(parsed, cameras, telescopes, keep=[*keep, "reason"])
-    placed = plan_locations(frames, root, F.col("file"))
+    placed = stored(plan_locations(frames, root, F.col("file")), "parsed-files")
     batch_hashes = placed.select("md5sum").filter(F.col("md5sum").isNotNull()).distinct()
-    if materialize:
-        placed = placed.checkpoint(eager=True)
-        batch_hashes = placed.select("md5sum") \
-            .filter(F.col("md5sum").isNotNull()).distinct()
     known = cataloged_hashes(catalog).join(batch_hashes, "md5sum", "left_semi").distinct() \
-        .select(F.col("md5sum").alias("_known"), F.lit(True).alias("_is_known"))
-    checked = placed.join(known, placed["md5sum"] == known["_known"], "left")
+        .withColumn("_is_known", F.lit(True))
+    checked = join_groups(placed, known, ["md5sum"], ["folder", "file"], "left")
     dup = F.lit(False) if include_duplicates else F.coalesce(F.col("_is_known"), F.lit(False))
     reason = F.coalesce(F.col("reason"), F.col("_reason"))
     status = (F.when(reason.isNotNull(), F.lit(STATUS_REJECTED))
@@ -157,13 +153,13 @@ def drop_folder_audit(files: DataFrame, catalog: DataFrame, cameras: DataFrame,
 
 def ingest_stats_from(classified: DataFrame) -> DataFrame:
     """One row: counts of new, duplicate, bad and rejected candidate files."""
-    s = F.col("status")
-    return classified.agg(
-        F.count_if(s == STATUS_NEW).alias("new_files"),
-        F.count_if(s == STATUS_DUPLICATE).alias("duplicates"),
-        F.count_if(s == STATUS_BAD).alias("bad_files"),
-        F.count_if(s == STATUS_REJECTED).alias("rejected"),
-    )
+    return classified.agg(*_counts())
+
+
+def _counts() -> list[Column]:
+    names = {"new_files": STATUS_NEW, "duplicates": STATUS_DUPLICATE, "bad_files": STATUS_BAD,
+             "rejected": STATUS_REJECTED}
+    return [F.count_if(F.col("status") == status).alias(name) for name, status in names.items()]
 
 
 @dataclass
@@ -177,38 +173,32 @@ class IngestResult:
     appended: bool
 
 
-def batch_id_of(rows: DataFrame) -> str:
-    """A batch id derived from the batch's ``(id, md5sum)`` pairs, independent of
-    row order, so a replayed batch gets the same id.  Computed with partial
-    aggregation: no row list is gathered anywhere."""
-    r = rows.agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("lo"), F.max("id").alias("hi"),
-                 F.sum(F.xxhash64("id", "md5sum").cast("decimal(38,0)")).alias("h")).first()
-    text = f"{r['n']}:{r['lo']}:{r['hi']}:{r['h']}"
-    return hashlib.sha256(text.encode()).hexdigest()[:24]
-
-
 def run_ingest(store: CatalogStore, files: DataFrame, cameras: DataFrame,
                telescopes: DataFrame, root: str = DEFAULT_LIBRARY_ROOT,
                include_duplicates: bool = False) -> IngestResult:
     """Ingest a drop folder into ``store``: stage, append, and report.
 
-    The classification is checkpointed once (content already dropped), so the
-    files are read and hashed a single time even though rejects, counts and
-    the batch all derive from it.  Nothing is staged or appended when no file
-    is new.
+    The classification is written once, and files are counted as it's written.
+    Nothing is staged or appended when no file is new.  The catalog's new partition
+    is named for its first id, so a run that is repeated after a failure replaces
+    what the first one may have left.
     """
     spark = files.sparkSession
     catalog = store.load_catalog()
-    classified = classify_candidates(files, catalog, cameras, telescopes, root,
-                                     include_duplicates, materialize=True).checkpoint(eager=True)
-    plan = plan_from_classified(classified, next_id_value(catalog))
-    new = classified.filter(F.col("status") == STATUS_NEW)
-    appended = False
-    if new.limit(1).count():
-        staged = store.write_stage(plan.accepted)
-        appended = store.append_stage(batch_id_of(staged))
+    counts = Observation()
+    classified = stored(classify_candidates(files, catalog, cameras, telescopes, root,
+                                            include_duplicates).observe(counts, *_counts()),
+                        "classified-files")
+    start = next_id_value(catalog)
+    plan = plan_from_classified(classified, start)
+    appended = counts.get["new_files"] > 0
+    if appended:
+        staged = store.write_stage(plan.accepted, f"from-{start}")
+        store.append_stage(f"from-{start}")
     else:
-        staged = spark.createDataFrame([], plan.accepted.schema).select(*STAGE_COLUMNS)
+        staged = spark.createDataFrame([], store.stage_table.schema)
+    stats = spark.createDataFrame([counts.get], "new_files long, duplicates long, bad_files long, "
+                                                "rejected long")
     moves = staged.select("id", F.lit("move").alias("action"),
                           F.col("orig_folder").alias("src_folder"),
                           F.col("orig_file").alias("src_file"),
@@ -219,5 +209,5 @@ def run_ingest(store: CatalogStore, files: DataFrame, cameras: DataFrame,
         F.lit(None).cast("string").alias("dst_folder"),
         F.lit(None).cast("string").alias("dst_file"))
     return IngestResult(staged=staged, catalog=store.load_catalog(), moves=moves,
-                        deletes=deletes, rejects=plan.rejects(), stats=plan.stats(),
+                        deletes=deletes, rejects=plan.rejects(), stats=stats,
                         appended=appended)

@@ -20,13 +20,13 @@ from skyledger.operators import (
 )
 from skyledger.operators import solutions as sol
 from skyledger.plans import ingest as ing
-from skyledger.schemas import CATALOG_COLUMNS, MANIFEST_SCHEMA, REJECT_SCHEMA, RESTORE_SCHEMA
+from skyledger.schemas import CATALOG_COLUMNS
 from skyledger.sources import files as srcfiles
 from skyledger.sources import headers as hdr
-from skyledger.sources.frames import extract_frames as _extract
-from skyledger.sources.store import CatalogStore, validate_catalog
+from skyledger.sources.frames import extract_once
+from skyledger.sources.store import CatalogStore, validate_catalog, write_tables
 from skyledger.tables import read_table, table_path
-from skyledger.workspace import FileSystem, fresh_dir
+from skyledger.workspace import FileSystem, fresh_dir, stored
 
 LIBRARY_ROOT = layout.DEFAULT_LIBRARY_ROOT
 
@@ -36,13 +36,8 @@ def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def _extracted(spark, root):
-    return _extract(_t(spark, root, "drop_files"), _t(spark, root, "cameras"),
-                    _t(spark, root, "telescopes"))
-
-
-def _write_tables(store: CatalogStore, **tables) -> None:
-    for name, rows in tables.items():
-        store.table(name, rows.schema).replace(rows)
+    return extract_once(_t(spark, root, "drop_files"), _t(spark, root, "cameras"),
+                        _t(spark, root, "telescopes"))
 
 
 # ---- filters ---------------------------------------------------------------
@@ -185,8 +180,7 @@ def extract_frames(spark, root):
 
     The files that can't be read are written with their reasons as table ``rejects``."""
     extracted = _extracted(spark, root)
-    _write_tables(CatalogStore(spark, fresh_dir(spark, "extract_frames")),
-                  rejects=extracted.rejects)
+    write_tables(spark, fresh_dir(spark, "extract_frames"), rejects=extracted.rejects)
     return extracted.frames
 
 
@@ -232,8 +226,8 @@ def mark_duplicates(spark, root):
     """Flags per frame; the recomputed flags are also written back as a new
     catalog snapshot under the checkpoint root."""
     catalog = _t(spark, root, "catalog_frames")
-    store = CatalogStore(spark, fresh_dir(spark, "mark_duplicates"))
-    store.catalog_table.replace(dedup.with_duplicate_flags(catalog))
+    write_tables(spark, fresh_dir(spark, "mark_duplicates"),
+                 catalog=dedup.with_duplicate_flags(catalog))
     return dedup.mark_duplicates(catalog)
 
 
@@ -268,18 +262,17 @@ def plan_layout(spark, root):
 
     Frames without a location are written with their reasons as table ``rejects``."""
     planned = layout.plan_layout(_t(spark, root, "staged_frames"), LIBRARY_ROOT)
-    _write_tables(CatalogStore(spark, fresh_dir(spark, "plan_layout")), rejects=planned.rejects)
+    write_tables(spark, fresh_dir(spark, "plan_layout"), rejects=planned.rejects)
     return planned.rows
 
 
 def relayout_catalog(spark, root):
-    """Moves after re-planning every frame; written as a staging snapshot."""
+    """Moves after re-planning every frame, written as table ``moves`` for review.
+
+    Frames without a location are written with their reasons as table ``rejects``."""
     planned = layout.relayout_catalog(_t(spark, root, "catalog_frames"), LIBRARY_ROOT)
-    store = CatalogStore(spark, fresh_dir(spark, "relayout_catalog"))
-    folder = store.table("relayout_moves", MANIFEST_SCHEMA).replace(
-        planned.rows.select(*MANIFEST_SCHEMA.fieldNames()))
-    store.table("relayout_rejects", REJECT_SCHEMA).replace(planned.rejects)
-    return spark.read.schema(MANIFEST_SCHEMA).parquet(folder).select(
+    write_tables(spark, fresh_dir(spark, "relayout_catalog"), rejects=planned.rejects)
+    return stored(planned.rows, "relayout_catalog/moves").select(
         "id", "src_folder", "src_file", "dst_folder", "dst_file", "action")
 
 
@@ -300,9 +293,7 @@ def restore_from_backup(spark, root):
     written as a table for review (no file is copied)."""
     manifest = integrity.restore_from_backup(_t(spark, root, "catalog_frames"),
                                              _t(spark, root, "backup_frames"))
-    store = CatalogStore(spark, fresh_dir(spark, "restore_from_backup"))
-    folder = store.table("restore_manifest", RESTORE_SCHEMA).replace(manifest)
-    return spark.read.schema(RESTORE_SCHEMA).parquet(folder)
+    return stored(manifest, "restore_from_backup")
 
 
 def check_manifest(spark, root):
@@ -316,9 +307,7 @@ def backfill_hashes(spark, root):
     """Catalog with missing hashes filled in, written as a new catalog snapshot."""
     filled = integrity.backfill_hashes(_t(spark, root, "catalog_frames"),
                                        _t(spark, root, "library_files"))
-    store = CatalogStore(spark, fresh_dir(spark, "backfill_hashes"))
-    store.catalog_table.replace(filled)
-    return store.load_catalog().select("id", "md5sum", "file_not_found")
+    return stored(filled, "backfill_hashes").select("id", "md5sum", "file_not_found")
 
 
 def scan_solutions(spark, root):
@@ -331,9 +320,8 @@ def attach_solutions(spark, root):
     solutions and the errors are also written as two tables."""
     attached = sol.attach_solutions(_t(spark, root, "catalog_frames"),
                                     _t(spark, root, "solver_sidecars")).checkpoint()
-    store = CatalogStore(spark, fresh_dir(spark, "attach_solutions"))
-    store.table("solutions", sol.SOLUTIONS_SCHEMA).replace(sol.solutions_table(attached))
-    store.table("solve_errors", sol.SOLVE_ERRORS_SCHEMA).replace(sol.solve_errors(attached))
+    write_tables(spark, fresh_dir(spark, "attach_solutions"),
+                 solutions=sol.solutions_table(attached), solve_errors=sol.solve_errors(attached))
     return attached.select("id", "status", "error", *sol.SOLUTION_COLUMNS)
 
 
@@ -421,32 +409,30 @@ def read_stage(spark, root):
 def write_stage(spark, root):
     """The staged batch written as a new staging snapshot and read back."""
     store = CatalogStore(spark, fresh_dir(spark, "write_stage"))
-    return store.write_stage(_t(spark, root, "staged_frames"))
+    return store.write_stage(_t(spark, root, "staged_frames"), "staged")
 
 
 def append_stage_to_catalog(spark, root):
-    """Append the staged batch to a copy of the catalog; fails whole on an id clash."""
-    store = CatalogStore(spark, fresh_dir(spark, "append_stage"))
-    store.catalog_table.replace(_t(spark, root, "catalog_frames"))
-    staged = store.write_stage(_t(spark, root, "staged_frames"))
-    store.append_stage(ing.batch_id_of(staged))
+    """The catalog with the staged batch appended; fails whole on an id clash."""
+    store = CatalogStore(spark, fresh_dir(spark, "append_stage"), _t(spark, root, "catalog_frames"))
+    store.write_stage(_t(spark, root, "staged_frames"), "staged")
+    store.append_stage("staged")
     return store.load_catalog()
 
 
 # ---- ingest ----------------------------------------------------------------
 
 def _ingest(spark, root) -> ing.IngestResult:
-    store = CatalogStore(spark, fresh_dir(spark, "ingest"))
-    store.catalog_table.replace(_t(spark, root, "catalog_frames"))
+    store = CatalogStore(spark, fresh_dir(spark, "ingest"), _t(spark, root, "catalog_frames"))
     result = ing.run_ingest(store, _t(spark, root, "drop_files"), _t(spark, root, "cameras"),
                             _t(spark, root, "telescopes"), LIBRARY_ROOT)
-    _write_tables(store, rejects=result.rejects, deletes=result.deletes, moves=result.moves,
-                  stats=result.stats)
+    write_tables(spark, store.root, rejects=result.rejects, deletes=result.deletes,
+                 moves=result.moves, stats=result.stats)
     return result
 
 
 def ingest_drop_folder(spark, root):
-    """Ingest of the drop folder into a copy of the catalog: the accepted files
+    """Ingest of the drop folder into the catalog: the accepted files
     with their ids, drop locations and planned library locations.
 
     The store also gets the tables ``rejects``, ``deletes``, ``moves`` and ``stats``."""
@@ -554,11 +540,10 @@ def duplicate_arrivals_stream(spark, root):
 
 
 def ingest_drop_stream(spark, root):
-    """Continuous ingest of the arriving drop files into a copy of the catalog."""
+    """Continuous ingest of the arriving drop files into the catalog."""
     from skyledger.streaming.drop_stream import ingest_drop_stream as run
     state = fresh_dir(spark, "ingest_drop_stream")
-    store = CatalogStore(spark, f"{state}/store")
-    store.catalog_table.replace(_t(spark, root, "catalog_frames"))
+    store = CatalogStore(spark, f"{state}/store", _t(spark, root, "catalog_frames"))
     result = run(_drop_stream(spark, root), store, _t(spark, root, "cameras"),
                  _t(spark, root, "telescopes"), state, LIBRARY_ROOT)
     return result.accepted
@@ -685,9 +670,8 @@ def drop_folder_audit(spark, root):
 
 def plan_bad_file_deletes(spark, root):
     """Bad-named drop files to delete, written as table ``deletes`` (no file is deleted)."""
-    deletes = srcfiles.bad_file_deletes(_t(spark, root, "drop_files"))
-    store = CatalogStore(spark, fresh_dir(spark, "plan_bad_file_deletes"))
-    return spark.read.parquet(store.table("deletes", deletes.schema).replace(deletes))
+    return stored(srcfiles.bad_file_deletes(_t(spark, root, "drop_files")),
+                  "plan_bad_file_deletes")
 
 
 def suggest_target_names(spark, root):

@@ -90,28 +90,3 @@ TABLE_SCHEMAS = {
     "cameras": CAMERAS_SCHEMA,
     "telescopes": TELESCOPES_SCHEMA,
 }
-
-# Output shapes shared by several operators.
-MANIFEST_SCHEMA = T.StructType([
-    T.StructField("id", T.LongType()),
-    T.StructField("action", T.StringType()),
-    T.StructField("src_folder", T.StringType()),
-    T.StructField("src_file", T.StringType()),
-    T.StructField("dst_folder", T.StringType()),
-    T.StructField("dst_file", T.StringType()),
-])
-
-REJECT_SCHEMA = T.StructType([
-    T.StructField("id", T.LongType()),
-    T.StructField("reason", T.StringType()),
-])
-
-RESTORE_SCHEMA = T.StructType([
-    T.StructField("old_id", T.LongType()),
-    T.StructField("new_id", T.LongType()),
-    T.StructField("old_folder", T.StringType()),
-    T.StructField("old_file", T.StringType()),
-    T.StructField("new_folder", T.StringType()),
-    T.StructField("new_file", T.StringType()),
-    T.StructField("action", T.StringType()),
-])

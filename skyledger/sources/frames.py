@@ -20,6 +20,7 @@ from skyledger.functions.scalars import (
 from skyledger.operators.equipment import with_camera, with_telescope
 from skyledger.sources.files import is_bad_name, scan_files
 from skyledger.sources.headers import parse_files
+from skyledger.workspace import fresh_dir
 
 EXTRACTED_COLUMNS = ["folder", "file", "object", "obs_date", "ra", "dec", "x", "y",
                      "frame_type", "filter", "focal_length", "exposure", "camera",
@@ -84,3 +85,17 @@ def extract_frames(files: DataFrame, cameras: DataFrame, telescopes: DataFrame,
     rejects = parsed.filter(F.col("reason").isNotNull()).select("folder", "file", *keep, "reason")
     frames = frames_from_headers(readable, cameras, telescopes, binning_fallback, keep=keep)
     return Extracted(frames=frames, rejects=rejects)
+
+
+def extract_once(files: DataFrame, cameras: DataFrame, telescopes: DataFrame) -> Extracted:
+    """:func:`extract_frames` for when both results are used: each file is read a single time.
+
+    All records are written in one pass, frames and rejects to partitions of their own.
+    """
+    parsed = parse_files(scan_files(files).filter(~is_bad_name()))
+    records = frames_from_headers(parsed, cameras, telescopes, keep=["reason"])
+    path = fresh_dir(files.sparkSession, "extracted-frames")
+    records.withColumn("readable", F.col("reason").isNull()).write.partitionBy("readable").parquet(path)
+    written = files.sparkSession.read.schema(records.withColumn("readable", F.lit(True)).schema).parquet(path)
+    return Extracted(frames=written.filter("readable").select(*EXTRACTED_COLUMNS),
+                     rejects=written.filter("NOT readable").select("folder", "file", "reason"))

@@ -1,26 +1,13 @@
-"""Catalog and staging tables kept as Parquet snapshots.
+"""Catalog and staging tables whose batches are Parquet partitions.
 
-Parquet has no transactions, so every change is written to a new folder and
-published afterwards by creating a small commit file (written aside and
-renamed into place).  Readers only follow commit files, so they never see a
-half-written snapshot, and no snapshot that is being read is ever
-overwritten.  One writer per table is assumed.
-
-Layout under ``root``::
-
-    <table>/data/<seq>-<tag>/         Parquet files of one commit
-    <table>/_commits/<seq>             "base <dir>" or "append <dir> <batch id>"
-    <table>/_batches/<batch id>        marker of an applied append
-
-A table's rows are those of its latest ``base`` commit plus every ``append``
-after it, so appending a batch writes only the batch, and a full rewrite
-(for example after hashes are backfilled) starts a new base.
+A batch is written to its own partition ``batch=<name>`` with Spark's dynamic partition
+overwrite. Writing a batch again, for example when a stopped job is replayed, replaces that
+partition and nothing else, and Spark publishes a partition only when all of it is written. An
+existing catalog isn't copied: the store reads it as it is and adds the batches.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,147 +15,112 @@ from pyspark.sql import types as T
 from skyledger.schemas import CATALOG_SCHEMA, STAGE_SCHEMA
 from skyledger.workspace import FileSystem
 
-SEQ_WIDTH = 10
+BATCH = "batch"
 
 
 class IdConflict(ValueError):
     """A staged batch would repeat a catalog id."""
 
 
-class SnapshotTable:
-    """One versioned table under ``root/name``."""
+class BatchTable:
+    """A Parquet table under ``path`` with one partition for each batch."""
 
-    def __init__(self, spark: SparkSession, root: str, name: str, schema: T.StructType):
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
         self.spark = spark
-        self.path = f"{root.rstrip('/')}/{name}"
+        self.path = path
         self.schema = schema
-        self.fs = FileSystem(spark, self.path)
-
-    def _commits(self) -> list[tuple[int, str, str, str]]:
-        out = []
-        for name in self.fs.list_files(f"{self.path}/_commits"):
-            if not name.isdigit():
-                continue
-            parts = (self.fs.read_text(f"{self.path}/_commits/{name}") or "").split(" ")
-            kind, folder = parts[0], parts[1] if len(parts) > 1 else ""
-            batch = parts[2] if len(parts) > 2 else ""
-            out.append((int(name), kind, folder, batch))
-        return sorted(out)
-
-    def has_batch(self, batch_id: str) -> bool:
-        """Whether an append with this batch id has been published.
-
-        The batch id is part of the commit file itself, so a failure between
-        publishing and writing the marker cannot lead to a second append."""
-        if self.fs.exists(f"{self.path}/_batches/{batch_id}"):
-            return True
-        return any(batch == batch_id for _, kind, _, batch in self._commits()
-                   if kind == "append")
-
-    def live_folders(self) -> list[str]:
-        """Data folders of the current version (latest base plus later appends)."""
-        live: list[str] = []
-        for _, kind, folder, _ in self._commits():
-            if kind == "base":
-                live = [folder]
-            elif kind == "append":
-                live.append(folder)
-        return [f"{self.path}/data/{f}" for f in live]
-
-    def exists(self) -> bool:
-        return bool(self._commits())
-
-    def read(self) -> DataFrame:
-        folders = self.live_folders()
-        if not folders:
+
+    def batches(self) -> list[str]:
+        """The names of all batches in order."""
+        return [name.removeprefix(f"{BATCH}=") for name in
+                FileSystem(self.spark, self.path).list_dirs(self.path) if name.startswith(f"{BATCH}=")]
+
+    def write(self, rows: DataFrame, batch: str) -> DataFrame:
+        """Write or replace one batch, and return it as read back."""
+        rows.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields],
+                    F.lit(batch).alias(BATCH)) \
+            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+            .partitionBy(BATCH).parquet(self.path)
+        return self.read(only=batch)
+
+    def read(self, only: str | None = None, without: str | None = None) -> DataFrame:
+        """The rows of all batches, of ``only`` one, or of all ``without`` one."""
+        if not self.batches():
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*folders)
-
-    def _commit(self, kind: str, df: DataFrame, tag: str, batch_id: str = "") -> str:
-        folder = f"{tag}-{uuid.uuid4().hex[:12]}"
-        df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields]) \
-            .write.mode("errorifexists").parquet(f"{self.path}/data/{folder}")
-        while True:
-            commits = self._commits()
-            seq = (commits[-1][0] + 1) if commits else 0
-            text = f"{kind} {folder} {batch_id}".rstrip()
-            if self.fs.create_text(f"{self.path}/_commits/{seq:0{SEQ_WIDTH}d}", text):
-                return f"{self.path}/data/{folder}"
-
-    def replace(self, df: DataFrame) -> str:
-        """Publish ``df`` as the table's new full contents; returns its folder."""
-        return self._commit("base", df, "base")
-
-    def append(self, df: DataFrame, batch_id: str) -> bool:
-        """Append ``df`` once per ``batch_id``; a replayed batch is a no-op (False)."""
-        if " " in batch_id:
-            raise ValueError("a batch id may not contain blanks")
-        if self.has_batch(batch_id):
-            return False
-        self._commit("append", df, f"batch-{batch_id}", batch_id)
-        self.fs.create_text(f"{self.path}/_batches/{batch_id}", batch_id)
-        return True
+        # Types of folder names are never guessed.
+        rows = self.spark.read.schema(T.StructType([*self.schema.fields, T.StructField(
+            BATCH, T.StringType())])).parquet(self.path)
+        if only is not None:
+            rows = rows.filter(F.col(BATCH) == only)
+        if without is not None:
+            rows = rows.filter(F.col(BATCH) != without)
+        return rows.drop(BATCH)
 
 
 class CatalogStore:
-    """The catalog and its staging table under one root folder."""
+    """A catalog that grows by batches, and the staging table that they pass through.
+
+    ``base`` holds the frames that were cataloged before; it's read and never written.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, base: DataFrame | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.catalog_table = SnapshotTable(spark, self.root, "catalog", CATALOG_SCHEMA)
-        self.stage_table = SnapshotTable(spark, self.root, "stage", STAGE_SCHEMA)
-
-    def table(self, name: str, schema: T.StructType) -> SnapshotTable:
-        return SnapshotTable(self.spark, self.root, name, schema)
+        self.base = base
+        self.appended = BatchTable(spark, f"{self.root}/catalog", CATALOG_SCHEMA)
+        self.stage_table = BatchTable(spark, f"{self.root}/stage", STAGE_SCHEMA)
 
-    def load_catalog(self) -> DataFrame:
-        return self.catalog_table.read()
+    def load_catalog(self, without: str | None = None) -> DataFrame:
+        """All cataloged frames, or those of all but one batch."""
+        added = self.appended.read(without=without)
+        return added if self.base is None else self.base.unionByName(added)
 
-    def read_stage(self) -> DataFrame:
-        return self.stage_table.read()
+    def read_stage(self, batch: str) -> DataFrame:
+        """A batch as it was staged."""
+        return self.stage_table.read(only=batch)
 
-    def write_stage(self, batch: DataFrame) -> DataFrame:
-        """Publish ``batch`` as the new staging snapshot and return it as read back."""
-        folder = self.stage_table.replace(batch)
-        return self.spark.read.schema(STAGE_SCHEMA).parquet(folder)
+    def write_stage(self, rows: DataFrame, batch: str) -> DataFrame:
+        """Stage the rows of a batch next to other batches, and return them as read back."""
+        return self.stage_table.write(rows, batch)
 
-    def append_stage(self, batch_id: str) -> bool:
-        """Append the latest staging snapshot to the catalog once per ``batch_id``.
+    def append_stage(self, batch: str) -> DataFrame:
+        """Append a staged batch to the catalog.
 
-        Fails with :class:`IdConflict` before writing anything if an id is
-        NULL, repeats inside the batch or is already cataloged.
+        Fails with :class:`IdConflict` before writing anything if an id is NULL, repeats inside
+        the batch or belongs to another frame of the catalog. Appending the batch again
+        replaces it.
         """
-        if self.catalog_table.has_batch(batch_id):
-            return False
-        stage = self.read_stage()
-        check_new_ids(stage, self.load_catalog())
+        stage = self.read_stage(batch)
+        check_new_ids(stage, self.load_catalog(without=batch))
         rows = stage.select(*[F.col(c) if c in stage.columns else F.lit(None).cast(t).alias(c)
                               for c, t in ((f.name, f.dataType) for f in CATALOG_SCHEMA.fields)])
-        return self.catalog_table.append(rows, batch_id)
+        return self.appended.write(rows, batch)
+
+
+def write_tables(spark: SparkSession, root: str, **tables: DataFrame) -> None:
+    """Write each table to a new folder of its name under ``root``."""
+    for name, rows in tables.items():
+        rows.write.parquet(f"{root}/{name}")
 
 
 def check_new_ids(batch: DataFrame, catalog: DataFrame) -> None:
     """Raise :class:`IdConflict` if a batch id is NULL, repeated or already cataloged."""
-    stats = batch.agg(F.count_if(F.col("id").isNull()).alias("nulls"),
-                      F.count(F.lit(1)).alias("n"),
-                      F.count_distinct("id").alias("distinct")).first()
-    if stats["nulls"]:
-        raise IdConflict(f"{stats['nulls']} staged rows have no id")
-    if stats["n"] - stats["nulls"] != stats["distinct"]:
-        raise IdConflict("a staged id occurs more than once")
-    clash = batch.select("id").join(catalog.select("id"), "id", "left_semi").limit(1).count()
-    if clash:
+    check_ids(batch, "staged")
+    if not batch.select("id").join(catalog.select("id"), "id", "left_semi").isEmpty():
         raise IdConflict("a staged id is already in the catalog")
 
 
+def check_ids(frames: DataFrame, kind: str) -> None:
+    """Raise :class:`IdConflict` if an id is NULL or repeated."""
+    stats = frames.agg(F.count_if(F.col("id").isNull()).alias("nulls"),
+                       F.count("id").alias("n"), F.count_distinct("id").alias("distinct")).first()
+    if stats["nulls"]:
+        raise IdConflict(f"{stats['nulls']} {kind} rows have no id")
+    if stats["n"] != stats["distinct"]:
+        raise IdConflict(f"a {kind} id occurs more than once")
+
+
 def validate_catalog(catalog: DataFrame) -> DataFrame:
     """The catalog unchanged, after failing if any id is NULL or repeated."""
-    stats = catalog.agg(F.count_if(F.col("id").isNull()).alias("nulls"),
-                        F.count(F.lit(1)).alias("n"),
-                        F.count_distinct("id").alias("distinct")).first()
-    if stats["nulls"]:
-        raise IdConflict(f"{stats['nulls']} catalog rows have no id")
-    if stats["n"] - stats["nulls"] != stats["distinct"]:
-        raise IdConflict("a catalog id occurs more than once")
+    check_ids(catalog, "catalog")
     return catalog

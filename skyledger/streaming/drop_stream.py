@@ -15,9 +15,10 @@ Two kinds of job:
   never dropped.
 * **Per-batch pipelines** (:func:`ingest_drop_stream`,
   :func:`duplicate_arrivals_stream`) run in ``foreachBatch``.  Their lasting
-  state is a table (the catalog, or the first arrival of every hash), and
-  every table they write is appended once per micro-batch id, with the state
-  written last, so a replayed micro-batch after a failure is a no-op.
+  state is a table (the catalog, or the first arrival of every hash).  What a
+  micro-batch writes is a partition of its own in each table, and it sees the
+  state without its own partition.  So a micro-batch that is replayed after a
+  failure finds the same state and replaces what it wrote before.
 """
 
 from __future__ import annotations
@@ -38,7 +39,9 @@ from skyledger.schemas import FILES_SCHEMA, STAGE_COLUMNS
 from skyledger.sources.files import is_bad_name, scan_files
 from skyledger.sources.frames import extract_frames
 from skyledger.sources.headers import parse_files
-from skyledger.sources.store import CatalogStore, SnapshotTable
+from skyledger.operators.hot_keys import join_groups
+from skyledger.sources.store import BatchTable, CatalogStore
+from skyledger.workspace import stored
 
 ARRIVAL_ORDER = ["modified", "folder", "file"]
 MICROS_PER_DAY = 86_400_000_000
@@ -91,9 +94,9 @@ def late_arrival_counts(files: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_files"), F.count_if(late).alias("n_late"))
 
 
-def _replace_each_batch(table: SnapshotTable):
+def _replace_totals(table: BatchTable):
     def write(batch: DataFrame, batch_id: int) -> None:
-        table.replace(batch)
+        table.write(batch, "totals")
     return write
 
 
@@ -106,9 +109,9 @@ def target_exposure_stream(stream: DataFrame, cameras: DataFrame, telescopes: Da
     """
     spark = stream.sparkSession
     frames = extract_frames(stream, cameras, telescopes).frames
-    table = SnapshotTable(spark, state_root, "target_exposure", TARGET_EXPOSURE_SCHEMA)
+    table = BatchTable(spark, f"{state_root}/target_exposure", TARGET_EXPOSURE_SCHEMA)
     writer = target_exposure_totals(frames).writeStream.outputMode("complete") \
-        .foreachBatch(_replace_each_batch(table))
+        .foreachBatch(_replace_totals(table))
     _run(writer, f"{state_root}/checkpoint")
     return table.read()
 
@@ -116,9 +119,9 @@ def target_exposure_stream(stream: DataFrame, cameras: DataFrame, telescopes: Da
 def late_arrivals_stream(stream: DataFrame, state_root: str) -> DataFrame:
     """Run the per-day late-arrival counts over everything available; return them."""
     spark = stream.sparkSession
-    table = SnapshotTable(spark, state_root, "late_arrivals", LATE_ARRIVALS_SCHEMA)
+    table = BatchTable(spark, f"{state_root}/late_arrivals", LATE_ARRIVALS_SCHEMA)
     writer = late_arrival_counts(stream).writeStream.outputMode("complete") \
-        .foreachBatch(_replace_each_batch(table))
+        .foreachBatch(_replace_totals(table))
     _run(writer, f"{state_root}/checkpoint")
     return table.read()
 
@@ -153,8 +156,9 @@ def classify_arrivals(batch: DataFrame, catalog_hashes: DataFrame, seen: DataFra
     firsts_before = seen.select("md5sum", F.struct(*[F.col(c) for c in ARRIVAL_ORDER])
                                 .alias("_seen_first"))
     firsts_now = batch.groupBy("md5sum").agg(F.min(_arrival_key()).alias("_batch_first"))
-    tagged = batch.join(known, "md5sum", "left").join(firsts_before, "md5sum", "left") \
-        .join(firsts_now, "md5sum", "left")
+    # One row per hash, so that the files of a frequent one are spread over tasks.
+    hashes = firsts_now.join(known, "md5sum", "left").join(firsts_before, "md5sum", "left")
+    tagged = join_groups(batch, hashes, ["md5sum"], ["folder", "file"])
     first = F.coalesce(F.col("_seen_first"), F.col("_batch_first"))
     is_first = _arrival_key() == first
     source = F.when(F.col("_in_catalog"), F.lit("catalog")).when(~is_first, F.lit("drop"))
@@ -182,18 +186,16 @@ def duplicate_arrivals_stream(stream: DataFrame, catalog: DataFrame, state_root:
     ``state_root`` without expiry.  Returns all alerts so far.
     """
     spark = stream.sparkSession
-    alerts = SnapshotTable(spark, state_root, "duplicate_alerts", DUPLICATE_SCHEMA)
-    seen = SnapshotTable(spark, state_root, "first_arrivals", FIRST_ARRIVAL_SCHEMA)
+    alerts = BatchTable(spark, f"{state_root}/duplicate_alerts", DUPLICATE_SCHEMA)
+    seen = BatchTable(spark, f"{state_root}/first_arrivals", FIRST_ARRIVAL_SCHEMA)
     hashes = cataloged_hashes(catalog)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        key = f"b{batch_id}"
-        if seen.has_batch(key):
-            return
-        arrivals = readable_arrivals(batch).checkpoint()
-        dups, firsts = classify_arrivals(arrivals, hashes, seen.read())
-        alerts.append(dups, key)
-        seen.append(firsts, key)
+        key = f"{batch_id:09d}"
+        arrivals = stored(readable_arrivals(batch), "arrivals")
+        dups, firsts = classify_arrivals(arrivals, hashes, seen.read(without=key))
+        alerts.write(dups, key)
+        seen.write(firsts, key)
 
     _run(stream.writeStream.foreachBatch(each_batch), f"{state_root}/checkpoint")
     return alerts.read()
@@ -225,26 +227,22 @@ def ingest_drop_stream(stream: DataFrame, store: CatalogStore, cameras: DataFram
     Each micro-batch is classified like a batch ingest; among its new files
     only the first arrival of each hash is accepted (later copies, in this or
     any later batch, are duplicates because the catalog then holds the hash).
-    Ids continue from the catalog's highest id in arrival order.  Outputs are
-    appended once per micro-batch id and the catalog append comes last, so a
-    replayed micro-batch changes nothing.
+    Ids continue from the catalog's highest id in arrival order.
     """
     spark = stream.sparkSession
-    accepted = SnapshotTable(spark, state_root, "accepted", ARRIVAL_SCHEMA)
-    rejects = SnapshotTable(spark, state_root, "rejects", STREAM_REJECT_SCHEMA)
+    accepted = BatchTable(spark, f"{state_root}/accepted", ARRIVAL_SCHEMA)
+    rejects = BatchTable(spark, f"{state_root}/rejects", STREAM_REJECT_SCHEMA)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        key = f"stream-{batch_id}"
-        if store.catalog_table.has_batch(key):
-            return
-        catalog = store.load_catalog()
-        classified = classify_candidates(batch, catalog, cameras, telescopes, root,
-                                         keep=["modified"], materialize=True).checkpoint()
+        key = f"stream-{batch_id:09d}"
+        catalog = store.load_catalog(without=key)
+        classified = stored(classify_candidates(batch, catalog, cameras, telescopes, root,
+                                                keep=["modified"]), "classified-files")
         new = classified.filter(F.col("status") == STATUS_NEW)
-        firsts = new.groupBy("md5sum").agg(F.min(_arrival_key()).alias("_first"))
-        first_new = new.join(firsts, "md5sum").filter(_arrival_key() == F.col("_first"))
+        first_new = new.groupBy("md5sum").agg(
+            F.min_by(F.struct(*new.columns), _arrival_key()).alias("_first")).select("_first.*")
         order = [F.col(c).asc_nulls_first() for c in ARRIVAL_ORDER] + [F.col("md5sum")]
-        numbered = with_consecutive_index(first_new.drop("_first"), order,
+        numbered = with_consecutive_index(stored(first_new, "first-arrivals"), order,
                                           start=next_id_value(catalog), name="id")
         staged = numbered.select(
             *[F.col(c) for c in STAGE_COLUMNS if c not in
@@ -254,15 +252,12 @@ def ingest_drop_stream(stream: DataFrame, store: CatalogStore, cameras: DataFram
             F.col("_dst_folder").alias("folder"),
             library_name(F.col("id"), F.col("file")).alias("file"),
         ).checkpoint()
-        rejects.append(classified.filter(F.col("status").isin(STATUS_REJECTED, STATUS_BAD))
+        rejects.write(classified.filter(F.col("status").isin(STATUS_REJECTED, STATUS_BAD))
                        .select("folder", "file", "status",
                                F.coalesce("reason", F.lit("bad_name")).alias("reason")), key)
-        accepted.append(staged.select(*[f.name for f in ARRIVAL_SCHEMA.fields]), key)
-        if staged.limit(1).count():
-            store.write_stage(staged.select(*STAGE_COLUMNS))
-            store.append_stage(key)
-        else:
-            store.catalog_table.append(spark.createDataFrame([], store.catalog_table.schema), key)
+        accepted.write(staged.select(*[f.name for f in ARRIVAL_SCHEMA.fields]), key)
+        store.write_stage(staged, key)
+        store.append_stage(key)
 
     _run(stream.writeStream.foreachBatch(each_batch), f"{state_root}/checkpoint")
     return StreamIngest(accepted=accepted.read(), rejects=rejects.read(),

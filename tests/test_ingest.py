@@ -1,13 +1,17 @@
-"""Batch ingest, the snapshot store and consecutive ids."""
+"""Batch ingest, the catalog's store and consecutive ids."""
 
 from __future__ import annotations
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from skyledger.operators.ids import with_consecutive_index
-from skyledger.plans.ingest import plan_ingest, run_ingest
+from skyledger.operators.ids import assign_ids, with_consecutive_index
+from skyledger.plans.ingest import (
+    classify_candidates, drop_folder_audit, ingest_stats_from, plan_ingest, run_ingest,
+)
 from skyledger.schemas import STAGE_COLUMNS
+from skyledger.sources.frames import extract_frames, extract_once
 from skyledger.sources.store import CatalogStore, IdConflict
 from skyledger.tables import read_table
 
@@ -19,8 +23,7 @@ def _inputs(spark, root):
 
 def test_ingest_then_again_accepts_nothing(spark, sf_medium, scratch_dir):
     files, catalog, cams, tels = _inputs(spark, sf_medium)
-    store = CatalogStore(spark, scratch_dir)
-    store.catalog_table.replace(catalog)
+    store = CatalogStore(spark, scratch_dir, catalog)
     first = run_ingest(store, files, cams, tels)
     staged = first.staged.collect()
     assert first.appended and staged
@@ -71,40 +74,65 @@ def test_consecutive_index_with_shuffled_input(spark):
 
 def test_append_refuses_repeated_ids(spark, sf_small, scratch_dir):
     catalog = read_table(spark, sf_small, "catalog_frames")
-    store = CatalogStore(spark, scratch_dir)
-    store.catalog_table.replace(catalog)
-    clash = catalog.limit(2).select(*STAGE_COLUMNS)
-    store.write_stage(clash)
+    store = CatalogStore(spark, scratch_dir, catalog)
+    store.write_stage(catalog.limit(2).select(*STAGE_COLUMNS), "clash")
     with pytest.raises(IdConflict):
         store.append_stage("clash")
     assert store.load_catalog().count() == catalog.count()
     staged = read_table(spark, sf_small, "staged_frames")
-    store.write_stage(staged)
-    assert store.append_stage("batch-1")
-    assert not store.append_stage("batch-1")
-    after = store.load_catalog()
-    assert after.count() == catalog.count() + staged.count()
+    store.write_stage(staged, "batch-1")
+    for _ in range(2):  # a replay changes nothing
+        store.append_stage("batch-1")
+        after = store.load_catalog()
+        assert after.count() == catalog.count() + staged.count()
     assert after.filter(F.col("id").isin([r.id for r in staged.collect()])) \
         .filter(F.col("duplicate").isNotNull() | F.col("purged").isNotNull()).count() == 0
+    with pytest.raises(IdConflict):
+        store.write_stage(staged, "batch-2")
+        store.append_stage("batch-2")
 
 
-def test_write_stage_keeps_earlier_snapshot(spark, sf_small, scratch_dir):
+def test_a_batch_replaces_only_itself(spark, sf_small, scratch_dir):
     staged = read_table(spark, sf_small, "staged_frames")
     store = CatalogStore(spark, scratch_dir)
-    back = store.write_stage(staged)
-    first = store.stage_table.live_folders()
+    back = store.write_stage(staged, "one")
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, staged.collect()))
-    store.write_stage(staged.limit(1))
-    assert store.read_stage().count() == 1
-    assert spark.read.parquet(first[0]).count() == staged.count()
-
-
-def test_append_published_without_marker_is_not_repeated(spark, sf_small, scratch_dir):
-    staged = read_table(spark, sf_small, "staged_frames")
-    store = CatalogStore(spark, scratch_dir)
-    table = store.table("batches", staged.schema)
-    # A writer that stopped right after publishing: commit file, but no marker.
-    table._commit("append", staged, "batch-b1", "b1")
-    assert table.has_batch("b1")
-    assert not table.append(staged, "b1")
-    assert table.read().count() == staged.count()
+    store.write_stage(staged.limit(1), "two")
+    store.write_stage(staged.limit(2), "two")
+    assert store.read_stage("two").count() == 2
+    assert store.read_stage("one").count() == staged.count()
+    assert store.read_stage("none").count() == 0
+
+
+def test_an_ingest_that_stopped_half_way_is_replaced(spark, sf_small, scratch_dir):
+    files, catalog, cams, tels = _inputs(spark, sf_small)
+    whole = run_ingest(CatalogStore(spark, scratch_dir + "/whole", catalog), files, cams, tels)
+    store = CatalogStore(spark, scratch_dir + "/stopped", catalog)
+    start = min(r.id for r in whole.staged.collect())
+    store.write_stage(whole.staged.limit(3), f"from-{start}")  # staged in part, never appended
+    again = run_ingest(store, files, cams, tels)
+    assert sorted(map(tuple, again.staged.collect())) == sorted(map(tuple, whole.staged.collect()))
+    assert store.load_catalog().count() == whole.catalog.count()
+
+
+def test_each_file_is_read_once(spark, sf_small, scratch_dir):
+    files, catalog, cams, tels = _inputs(spark, sf_small)
+    wanted = files.filter("file LIKE '%.fit%' AND file NOT LIKE '.%' AND NOT contains(file, 'BAD_')")
+    jobs = {
+        "extract": lambda f: [x.count() for x in vars(extract_once(f, cams, tels)).values()],
+        "stats": lambda f: ingest_stats_from(classify_candidates(f, catalog, cams, tels)).collect(),
+        "audit": lambda f: drop_folder_audit(f, catalog, cams, tels).collect(),
+        "ids": lambda f: assign_ids(extract_frames(f, cams, tels).frames, 1, ["md5sum"]).collect(),
+        "ingest": lambda f: run_ingest(CatalogStore(spark, scratch_dir, catalog), f, cams, tels)
+        .rejects.collect(),
+    }
+    for name, job in jobs.items():
+        reads = spark.sparkContext.accumulator(0)
+
+        @F.pandas_udf("binary")
+        def counted(content: pd.Series) -> pd.Series:
+            reads.add(len(content))
+            return content
+
+        job(files.withColumn("content", counted("content")))
+        assert reads.value == wanted.count(), name

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import pytest
 
+from skyledger.operators.integrity import backfill_hashes
 from skyledger.plans import jobs
+from skyledger.sources.frames import extract_frames
+from skyledger.tables import read_table
 
 
 def plan_text(df) -> str:
@@ -21,9 +24,10 @@ def test_filters_reach_the_parquet_scan(spark, sf_small):
                                   "header_keyword_profile", "scan_solutions", "attach_solutions",
                                   "backfill_hashes", "ingest_stats", "content_hash"])
 def test_no_python_and_no_bytes_in_shuffles(spark, sf_small, name):
-    df = getattr(jobs, name)(spark, sf_small)
-    plan = df._jdf.queryExecution().executedPlan()
-    text = plan.toString()
+    check_bytes_stay(plan_text(getattr(jobs, name)(spark, sf_small)))
+
+
+def check_bytes_stay(text: str) -> None:
     assert "PythonUDF" not in text and "BatchEvalPython" not in text and "ArrowEvalPython" not in text
     # No exchange may carry the file bytes.
     for line in text.split("\n"):
@@ -31,6 +35,17 @@ def test_no_python_and_no_bytes_in_shuffles(spark, sf_small, name):
             assert "content" not in line, line
 
 
+def lazy_frames(spark, root):
+    return extract_frames(*(read_table(spark, root, name)
+                            for name in ("drop_files", "cameras", "telescopes"))).frames
+
+
+def test_no_bytes_in_shuffles_before_results_are_written(spark, sf_small):
+    check_bytes_stay(plan_text(lazy_frames(spark, sf_small)))
+    check_bytes_stay(plan_text(backfill_hashes(read_table(spark, sf_small, "catalog_frames"),
+                                               read_table(spark, sf_small, "library_files"))))
+
+
 def test_reports_use_partial_aggregation(spark, sf_small):
     plan = plan_text(jobs.target_summary(spark, sf_small))
     assert plan.count("HashAggregate") + plan.count("ObjectHashAggregate") + \
@@ -38,7 +53,7 @@ def test_reports_use_partial_aggregation(spark, sf_small):
 
 
 def test_equipment_lookups_are_broadcast(spark, sf_small):
-    plan = plan_text(jobs.extract_frames(spark, sf_small))
+    plan = plan_text(lazy_frames(spark, sf_small))
     assert plan.count("BroadcastHashJoin") >= 2
 
 

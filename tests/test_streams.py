@@ -113,8 +113,7 @@ def test_ingest_stream_restart_matches_single_run(spark, landing, scratch_dir):
 
     def run(tag, steps):
         base = os.path.join(scratch_dir, tag)
-        store = CatalogStore(spark, os.path.join(base, "store"))
-        store.catalog_table.replace(catalog)
+        store = CatalogStore(spark, os.path.join(base, "store"), catalog)
         src = os.path.join(base, "src")
         result = None
         for upto in steps:
