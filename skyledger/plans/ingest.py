@@ -129,14 +129,17 @@ def plan_from_classified(classified: DataFrame, start: int,
 
 
 def drop_folder_audit(files: DataFrame, catalog: DataFrame, cameras: DataFrame,
-                      telescopes: DataFrame, root: str = DEFAULT_LIBRARY_ROOT) -> DataFrame:
+                      telescopes: DataFrame, root: str = DEFAULT_LIBRARY_ROOT,
+                      keep: list[str] | None = None) -> DataFrame:
     """What an ingest would do with each file of the drop folder, one row per file.
 
     ``outcome`` is the status of :func:`classify_candidates`, or ``ignored`` for files that
     are no images by name. Rejected files have a ``reason``: ``empty``, ``gzip``, ``no_end``,
     ``missing_value`` or ``unsafe_path``; duplicates the lowest ``catalog_id`` of their content.
+    ``keep`` names further columns of the listing that are carried along.
     """
-    judged = classify_candidates(files, catalog, cameras, telescopes, root)
+    keep = keep or []
+    judged = classify_candidates(files, catalog, cameras, telescopes, root, keep=keep)
     reason = F.col("reason")
     reason = (F.when(reason.startswith("null_"), "missing_value")
               .when(reason == "unsafe_path_part", "unsafe_path").otherwise(reason))
@@ -145,12 +148,36 @@ def drop_folder_audit(files: DataFrame, catalog: DataFrame, cameras: DataFrame,
     firsts = first_by_hash(catalog).withColumnRenamed("md5sum", "_hash")
     named = join_groups(judged, firsts, ["_hash"], ["folder", "file"], "left").select(
         "folder", "file", F.col("status").alias("outcome"), reason.alias("reason"),
-        F.col("first_id").alias("catalog_id"))
+        F.col("first_id").alias("catalog_id"), *keep)
     ignored = files.filter(~is_image_name()).select(
-        "folder", "file", F.lit("ignored").alias("outcome"))
+        "folder", "file", F.lit("ignored").alias("outcome"), *keep)
     return named.unionByName(ignored, allowMissingColumns=True)
 
 
+def drop_tree_report(files: DataFrame, catalog: DataFrame, cameras: DataFrame,
+                     telescopes: DataFrame, root: str = DEFAULT_LIBRARY_ROOT) -> DataFrame:
+    """What an ingest would do with the files in and below each folder of the drop folder.
+
+    One row per folder with a file at any depth: the number of files, their ``bytes`` and how
+    many have each outcome of :func:`drop_folder_audit`. A folder is ``emptied`` if all of them
+    are new, so that they move to the library, or bad, so that they are to be deleted. Only
+    then can it be removed. ``files`` needs a ``length``.
+    """
+    judged = drop_folder_audit(files, catalog, cameras, telescopes, root, keep=["length"])
+    # Files are summed up by folder first, so a deep tree doesn't multiply their number.
+    outcomes = [STATUS_NEW, STATUS_BAD, STATUS_DUPLICATE, STATUS_REJECTED, "ignored"]
+    own = judged.groupBy("folder").agg(
+        F.count("outcome").alias("n_files"), F.sum("length").alias("bytes"),
+        *[F.count_if(F.col("outcome") == o).alias(f"n_{o}") for o in outcomes])
+    parts = F.filter(F.split("folder", "/"), lambda p: p != "")
+    up = F.transform(parts, lambda _, i: F.concat(
+        F.lit("/"), F.array_join(F.slice(parts, 1, i + 1), "/")))
+    numbers = own.columns[1:]
+    total = own.withColumn("folder", F.explode(up)).groupBy("folder").agg(
+        *[F.sum(n).alias(n) for n in numbers])
+    return total.withColumn("emptied", F.col("n_new") + F.col("n_bad") == F.col("n_files"))
+
+
 def ingest_stats_from(classified: DataFrame) -> DataFrame:
     """One row: counts of new, duplicate, bad and rejected candidate files."""
     return classified.agg(*_counts())

@@ -16,7 +16,8 @@ from skyledger.functions import scalars as S
 from skyledger.functions import header as H
 from skyledger.operators import backup as bak
 from skyledger.operators import (
-    dedup, equipment, filters, ids, integrity, layout, processing_sets, reports, target_names,
+    dedup, equipment, filters, ids, integrity, layout, pixels, processing_sets, reports,
+    target_names,
 )
 from skyledger.operators import solutions as sol
 from skyledger.plans import ingest as ing
@@ -674,6 +675,19 @@ def plan_bad_file_deletes(spark, root):
                   "plan_bad_file_deletes")
 
 
+def pixel_copies(spark, root):
+    """Drop and library files that hold the same picture, even behind edited headers."""
+    sources = {"drop": "drop_files", "library": "library_files"}
+    drop, library = (_t(spark, root, table).select(F.lit(name).alias("source"), "folder", "file", "content")
+                     for name, table in sources.items())
+    return pixels.pixel_copies(drop.unionByName(library))
+
+
+def frame_pixel_statistics(spark, root):
+    """Brightness of every incoming image, measured from its pixels."""
+    return pixels.frame_pixel_statistics(_t(spark, root, "drop_files"))
+
+
 def suggest_target_names(spark, root):
     """Light frames whose target name is missing or unlike the rest of their sky field."""
     return target_names.suggest_target_names(_t(spark, root, "catalog_frames"),

@@ -93,7 +93,7 @@ HEAD_STEP = 4 * BLOCK
 LISTING = "folder string, file string, modified timestamp, length bigint"
 
 
-def _walk_tree(root: str) -> Callable:
+def _walk_tree(root: str, base: str, mount: str) -> Callable:
     """Executor side: list every file under each path of the batch, hidden names included."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filesystem, _ = pafs.FileSystem.from_uri(root)
@@ -103,7 +103,7 @@ def _walk_tree(root: str) -> Callable:
                     pafs.FileSelector(path, recursive=True) if recursive else [path])
                 files = [i for i in infos if i.type == pafs.FileType.File]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([i.path.rsplit("/", 1)[0] for i in files], pa.string()),
+                    [pa.array([mount + i.path[len(base):].rsplit("/", 1)[0] for i in files], pa.string()),
                      pa.array([i.base_name for i in files], pa.string()),
                      pa.array([i.mtime for i in files], pa.timestamp("us", tz="UTC")),
                      pa.array([i.size for i in files], pa.int64())],
@@ -111,15 +111,24 @@ def _walk_tree(root: str) -> Callable:
     return run
 
 
-def list_file_tree(spark: SparkSession, root: str) -> DataFrame:
+def _placed(root: str, mount: str | None) -> tuple[pafs.FileSystem, str, str]:
+    """The file system, the path of ``root`` in it, and what folders begin with instead."""
+    filesystem, base = pafs.FileSystem.from_uri(root)
+    base = base.rstrip("/")
+    return filesystem, base, base if mount is None else mount.rstrip("/")
+
+
+def list_file_tree(spark: SparkSession, root: str, mount: str | None = None) -> DataFrame:
     """Every file under ``root`` as ``folder, file, modified, length``, hidden
     names (``_none_``, ``_CALIBRATION_``, ``.x``) and empty files included.
 
-    ``folder`` is the path within the file system. The Spark driver lists only the first
-    level under ``root``; each subfolder is then walked by its own task on the executors.
+    ``folder`` is the path within the file system, beginning with ``mount`` instead of
+    ``root`` if that is given, for example where the catalog knows the library. The Spark
+    driver lists only the first level under ``root``; each subfolder is then walked by its
+    own task on the executors.
     """
     uri = qualified(spark, root)
-    filesystem, base = pafs.FileSystem.from_uri(uri)
+    filesystem, base, mount = _placed(uri, mount)
     top = filesystem.get_file_info(pafs.FileSelector(base, recursive=False))
     roots = [(i.path, i.type == pafs.FileType.Directory) for i in top
              if i.type in (pafs.FileType.Directory, pafs.FileType.File)]
@@ -127,7 +136,7 @@ def list_file_tree(spark: SparkSession, root: str) -> DataFrame:
         return spark.createDataFrame([], LISTING)
     seeds = spark.createDataFrame(roots, "path string, recursive boolean")
     seeds = seeds.repartition(min(len(roots), spark.sparkContext.defaultParallelism * 4))
-    return seeds.mapInArrow(_walk_tree(uri), LISTING)
+    return seeds.mapInArrow(_walk_tree(uri, base, mount), LISTING)
 
 
 def read_head(file: pa.NativeFile) -> bytes:
@@ -147,7 +156,8 @@ def read_head(file: pa.NativeFile) -> bytes:
     return head
 
 
-def read_listed_files(listing: DataFrame, root: str, only_heads: bool = False) -> DataFrame:
+def read_listed_files(listing: DataFrame, root: str, only_heads: bool = False,
+                      mount: str | None = None) -> DataFrame:
     """Add ``content`` to a listing of the tree at ``root`` by reading each file on the executors.
 
     With ``only_heads`` that is the header, at most 288,000 bytes, and nothing else is read.
@@ -156,13 +166,13 @@ def read_listed_files(listing: DataFrame, root: str, only_heads: bool = False) -
     uri = qualified(spark, root)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filesystem, _ = pafs.FileSystem.from_uri(uri)
+        filesystem, base, begin = _placed(uri, mount)
         step = 256 if only_heads else FILES_PER_BATCH
         for batch in batches:
             for start in range(0, batch.num_rows, step):
                 part, contents = batch.slice(start, step), []
                 for folder, name in zip(part["folder"].to_pylist(), part["file"].to_pylist()):
-                    with filesystem.open_input_file(f"{folder}/{name}") as file:
+                    with filesystem.open_input_file(f"{base}{folder[len(begin):]}/{name}") as file:
                         contents.append(read_head(file) if only_heads else file.read())
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(contents, pa.binary())],
                                                  names=[*part.schema.names, "content"])
@@ -173,7 +183,8 @@ def read_listed_files(listing: DataFrame, root: str, only_heads: bool = False) -
     return dealt.mapInArrow(run, LISTING + ", content binary")
 
 
-def read_image_tree(spark: SparkSession, root: str, only_heads: bool = False) -> DataFrame:
+def read_image_tree(spark: SparkSession, root: str, only_heads: bool = False,
+                    mount: str | None = None) -> DataFrame:
     """All image files (``*.fit*``, not hidden) under ``root`` with their bytes,
     including files in folders whose names start with ``_``, such as the
     library's ``_none_`` and ``_CALIBRATION_`` folders.
@@ -181,4 +192,5 @@ def read_image_tree(spark: SparkSession, root: str, only_heads: bool = False) ->
     With ``only_heads`` just the headers are read, which is enough for all that doesn't hash
     a file or look at its pixels.
     """
-    return read_listed_files(list_file_tree(spark, root).filter(is_image_name()), root, only_heads)
+    listing = list_file_tree(spark, root, mount).filter(is_image_name())
+    return read_listed_files(listing, root, only_heads, mount)

@@ -35,17 +35,15 @@ class Extracted:
     rejects: DataFrame
 
 
-def frames_from_headers(parsed: DataFrame, cameras: DataFrame, telescopes: DataFrame,
-                        binning_fallback: bool = False, keep: list[str] | None = None
-                        ) -> DataFrame:
-    """Typed frame columns from parsed, readable headers (see :func:`parse_files`)."""
-    keep = keep or []
+def header_fields(parsed: DataFrame, binning_fallback: bool = False,
+                  keep: list[str] | None = None) -> DataFrame:
+    """What headers say about their frames, with types, and the binning as ``_binning``."""
     h = F.col("header")
     binning = header_value(h, "XBINNING")
     if binning_fallback:
         binning = F.coalesce(binning, header_value(h, "BINNING"))
-    typed = parsed.select(
-        "folder", "file", *keep,
+    return parsed.select(
+        "folder", "file", *(keep or []),
         header_value(h, "OBJECT").alias("object"),
         parse_obs_date(header_value(h, "DATE-OBS")).alias("obs_date"),
         header_value(h, "OBJCTRA").alias("ra"),
@@ -59,6 +57,14 @@ def frames_from_headers(parsed: DataFrame, cameras: DataFrame, telescopes: DataF
         to_long(binning).alias("_binning"),
         "md5sum",
     )
+
+
+def frames_from_headers(parsed: DataFrame, cameras: DataFrame, telescopes: DataFrame,
+                        binning_fallback: bool = False, keep: list[str] | None = None
+                        ) -> DataFrame:
+    """Typed frame columns from parsed, readable headers (see :func:`parse_files`)."""
+    keep = keep or []
+    typed = header_fields(parsed, binning_fallback, keep)
     typed = with_camera(typed, unbinned_width(F.col("x"), F.col("_binning")), cameras)
     typed = with_telescope(typed, F.col("focal_length"), telescopes)
     return typed.select(*EXTRACTED_COLUMNS[:2], *keep, *EXTRACTED_COLUMNS[2:])
