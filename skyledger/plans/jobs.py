@@ -16,7 +16,7 @@ from skyledger.functions import scalars as S
 from skyledger.functions import header as H
 from skyledger.operators import backup as bak
 from skyledger.operators import (
-    dedup, equipment, filters, ids, integrity, layout, pixels, processing_sets, reports,
+    dedup, equipment, filters, ids, integrity, layout, pixels, processing_sets, reports, sky,
     target_names,
 )
 from skyledger.operators import solutions as sol
@@ -675,6 +675,13 @@ def plan_bad_file_deletes(spark, root):
                   "plan_bad_file_deletes")
 
 
+def sky_depth_map(spark, root):
+    """Exposure of each part of the sky through each filter, over all targets."""
+    catalog = _t(spark, root, "catalog_frames")
+    attached = sol.attach_solutions(catalog, _t(spark, root, "solver_sidecars"))
+    return sky.sky_depth_map(catalog, sol.solutions_table(attached))
+
+
 def pixel_copies(spark, root):
     """Drop and library files that hold the same picture, even behind edited headers."""
     sources = {"drop": "drop_files", "library": "library_files"}
