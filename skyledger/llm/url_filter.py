@@ -78,10 +78,13 @@ def judge_urls(pages: DataFrame, rules: DataFrame) -> DataFrame:
     blocks = min(max(size * BITS_PER_KEY // 64, 64), MAX_BLOCKS)
     ends = rules.select(F.length(F.regexp_extract("rule", "/.*", 0)).alias("n")) \
         .agg(F.collect_set("n").alias("n"))
+    # A domain with more labels than any rule's can't be listed.
+    depth = rules.agg(F.max(F.size(F.split(F.regexp_extract("rule", "^[^/]*", 0), r"\.")))).scalar()
     addressed = pages.select("page_id", "url", host_of().alias("host"), path_of().alias("path")) \
-        .withColumn("ends", ends.scalar())
-    domains = F.transform(F.sequence(F.lit(1), F.size(F.split("host", r"\."))),
-                          lambda i: F.array_join(F.slice(F.split("host", r"\."), i, 1 << 30), "."))
+        .withColumns({"ends": ends.scalar(), "depth": F.coalesce(depth, F.lit(1))})
+    labels = F.split("host", r"\.")
+    domains = F.transform(F.sequence(F.greatest(F.size(labels) - F.col("depth") + 1, F.lit(1)), F.size(labels)),
+                          lambda i: F.array_join(F.slice(labels, i, F.col("depth")), "."))
     fitting = F.filter("ends", lambda n: n <= F.length("path"))
     keys = F.flatten(F.transform(domains, lambda d: F.transform(
         fitting, lambda n: F.concat(d, F.substring("path", F.lit(1), n)))))
