@@ -34,7 +34,7 @@ from skyledger.llm.storage import stored
 from skyledger.llm.tokens import TokenTable, per_text
 from skyledger.llm.words import NOT_SPACE, ragged, split_words, text_slices
 from skyledger.tables import table_path
-from skyledger.workspace import fresh_dir
+from skyledger.workspace import fresh_dir, qualified
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 2
@@ -137,6 +137,7 @@ def read_encoder(path: str | None = None) -> ByteEncoder:
 
 
 def _place(path: str) -> tuple[pafs.FileSystem, str]:
+    """The file system and the path in it. A path without a scheme is a local one."""
     return pafs.FileSystem.from_uri(path) if re.match(r"\w+:/", path) \
         else (pafs.LocalFileSystem(), path)
 
@@ -199,6 +200,7 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer: str | None =
     ``shards`` is the number of ranges, by default that of shuffle partitions.
     """
     spark = documents.sparkSession
+    folder = qualified(spark, folder)
     sent = spark.sparkContext.broadcast(read_encoder(tokenizer))
     shards = shards or int(spark.conf.get("spark.sql.shuffle.partitions"))
 
@@ -241,6 +243,8 @@ def read_token_files(folder: str, shards: DataFrame) -> DataFrame:
     ``start`` counts the ids of all documents before. The checksum is that of the ids as
     unsigned 32-bit numbers, lowest byte first. Each document is found by its key.
     """
+    folder = qualified(shards.sparkSession, folder)
+
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for number, base in zip(batch["shard"].to_pylist(), batch["base"].to_pylist()):
