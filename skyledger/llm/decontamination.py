@@ -1,9 +1,10 @@
 """Finding and removing documents that hold passages of a benchmark.
 
 Every batch of documents becomes one shard with a suffix array: the places of its words,
-sorted by the words that follow. Each benchmark passage is then looked up in the array by
-binary search, which gives all of its verbatim occurrences with their locations. Places
-whose opening words start no passage can't match, so they are left out of the array.
+sorted by the words that follow. Each suffix of a benchmark item is then looked up in the array
+by binary search, by its first words, which gives all places where a match begins. Matches of
+neighbouring suffixes are joined to the longest verbatim ones. Places whose opening words start
+no suffix can't match, so they are left out of the array.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.llm.storage import free_name
 from skyledger.llm.words import ALPHANUMERIC, Words, ragged, split_words, text_slices
 from skyledger.tables import table_path
 from skyledger.workspace import checkpoint_root
@@ -33,6 +35,8 @@ class Passages:
 
     ``low`` and ``high`` enclose the sort keys of all places that a passage starts at.
     ``items[first[i]:first[i + 1]]`` are the ids of the items that hold passage ``i``.
+    ``runs`` has the passage that begins at each place of the items, one item after the other,
+    and ``run_items`` that item's id. ``places[begins[i]:begins[i + 1]]`` are those of passage ``i``.
     """
 
     vocabulary: np.ndarray
@@ -44,6 +48,41 @@ class Passages:
     lengths: np.ndarray
     items: np.ndarray
     first: np.ndarray
+    runs: np.ndarray
+    run_owners: np.ndarray
+    run_items: np.ndarray
+    places: np.ndarray
+    begins: np.ndarray
+
+    def _follow(self, runs: np.ndarray, step: int, passage: int | None) -> np.ndarray:
+        """Those of the items' places whose neighbour in the same item begins ``passage``."""
+        near = runs + step
+        kept = (near >= 0) & (near < len(self.runs))
+        near, runs = near[kept], runs[kept]
+        return near[(self.run_owners[near] == self.run_owners[runs]) & (self.runs[near] == passage)]
+
+    def longest(self, places: list[int], found: list[int]) -> list[dict]:
+        """The longest matches of a text, from the passages found at its places, in order.
+
+        Together they cover all passages. None can be extended to either side.
+        """
+        matches = [{"item": self.items[self.first[i]], "first_word": at, "n_words": int(self.lengths[i])}
+                   for at, i in zip(places, found) if self.lengths[i] < self.window]
+        passage_at = {at: i for at, i in zip(places, found) if self.lengths[i] == self.window}
+        done = -1
+        for at, passage in passage_at.items():
+            if at <= done:
+                continue
+            begin, done = at, at
+            runs = self.places[self.begins[passage]:self.begins[passage + 1]]
+            while len(more := self._follow(runs, 1, passage_at.get(done + 1, -1))):
+                runs, done = more, done + 1
+            runs = runs - (done - begin)
+            while len(more := self._follow(runs, -1, passage_at.get(begin - 1, -1))):
+                runs, begin = more, begin - 1
+            matches.append({"item": self.run_items[runs[0]], "first_word": begin,
+                            "n_words": done - begin + self.window})
+        return sorted(matches, key=lambda m: (m["first_word"], m["n_words"], m["item"]))
 
 
 def _codes(words: Words, vocabulary: np.ndarray, window: int) -> np.ndarray:
@@ -105,7 +144,9 @@ def passages(items: list[tuple[str, str | None]], window: int = WINDOW) -> Passa
     names = np.array([str(name) for name, _ in items], dtype=object)
     return Passages(vocabulary, window, opening,
                     np.unique(_pack(codes, places, opening, bits)), low, high, lengths,
-                    names[pairs[1]], np.searchsorted(pairs[0], np.arange(len(low) + 1)))
+                    names[pairs[1]], np.searchsorted(pairs[0], np.arange(len(low) + 1)),
+                    number, owner, names[owner], np.argsort(number, kind="stable"),
+                    np.searchsorted(np.sort(number), np.arange(len(low) + 1)))
 
 
 def find_passages(texts: list[str | None], wanted: Passages | None
@@ -133,11 +174,16 @@ def find_passages(texts: list[str | None], wanted: Passages | None
     return words, found - window * text_number, np.repeat(np.arange(len(count)), count)
 
 
-def _search(batches: Iterator[pa.RecordBatch], wanted: Passages | None
+MATCHES = "array<struct<item:string,first_word:bigint,n_words:bigint>>"
+MATCHES_TYPE = pa.list_(pa.struct([("item", pa.string()), ("first_word", pa.int64()),
+                                   ("n_words", pa.int64())]))
+
+
+def _search(batches: Iterator[pa.RecordBatch], wanted: Passages | None, names: dict[str, str]
             ) -> Iterator[pa.RecordBatch]:
-    """Add to each document's hit words and items those of some more passages.
+    """Add to each document's hit words, items and matches those of some more passages.
 
-    The hit words are kept as one bit for each word.
+    The hit words are kept as one bit for each word. ``names`` are those of the added columns.
     """
     for batch in text_slices(batches):
         words, places, found = find_passages(batch["text"].to_pylist(), wanted)
@@ -151,9 +197,17 @@ def _search(batches: Iterator[pa.RecordBatch], wanted: Passages | None
         for text, passage in np.unique(np.stack([owner, found]), axis=1).T.tolist():
             of_text.setdefault(text, set()).update(
                 wanted.items[wanted.first[passage]:wanted.first[passage + 1]])
+        matches: list[list[dict]] = [[] for _ in range(batch.num_rows)]
+        order = np.argsort(places, kind="stable")
+        by_text = np.searchsorted(owner[order], np.arange(batch.num_rows + 1))
+        for text in of_text:
+            part = order[by_text[text]:by_text[text + 1]]
+            matches[text] = wanted.longest((places[part] - words.first[text]).tolist(),
+                                           found[part].tolist())
         bits, items, counts, hits = [], [], np.diff(words.first), []
-        for i, (old_bits, old_items) in enumerate(zip(batch["_hit"].to_pylist(),
-                                                      batch["_items"].to_pylist())):
+        old = [batch[names[c]].to_pylist() for c in ("hit", "items", "matches")]
+        for i, (old_bits, old_items, old_matches) in enumerate(zip(*old)):
+            matches[i] += old_matches or []
             own = covered[words.first[i]:words.first[i + 1]]
             if old_bits:
                 own = own | np.unpackbits(np.frombuffer(old_bits, np.uint8),
@@ -161,8 +215,11 @@ def _search(batches: Iterator[pa.RecordBatch], wanted: Passages | None
             bits.append(np.packbits(own).tobytes() if own.any() else b"")
             hits.append(int(own.sum()))
             items.append(sorted(of_text.get(i, set()).union(old_items or ())))
-        state = {"_hit": pa.array(bits, pa.binary()), "_items": pa.array(items, pa.list_(pa.string())),
-                 "_n_words": pa.array(counts, pa.int64()), "_n_hit": pa.array(hits, pa.int64())}
+        state = {names["hit"]: pa.array(bits, pa.binary()),
+                 names["items"]: pa.array(items, pa.list_(pa.string())),
+                 names["matches"]: pa.array(matches, MATCHES_TYPE),
+                 names["n_words"]: pa.array(counts, pa.int64()),
+                 names["n_hit"]: pa.array(hits, pa.int64())}
         yield pa.RecordBatch.from_arrays(
             [state.get(name, batch[name]) for name in batch.schema.names],
             names=batch.schema.names)
@@ -181,19 +238,21 @@ def item_blocks(benchmark: DataFrame, max_chars: int) -> Iterator[list[tuple[str
 
 
 def _searched(documents: DataFrame, benchmark: DataFrame, window: int, block_chars: int
-              ) -> DataFrame:
-    state = documents.withColumns({
-        "_hit": F.lit(None).cast("binary"), "_items": F.lit(None).cast("array<string>"),
-        "_n_words": F.lit(None).cast("long"), "_n_hit": F.lit(None).cast("long")})
+              ) -> tuple[DataFrame, dict[str, str]]:
+    """The documents with what was found in each, in columns whose names are free."""
+    kinds = {"hit": "binary", "items": "array<string>", "matches": MATCHES, "n_words": "long",
+             "n_hit": "long"}
+    names = {c: free_name(documents, c) for c in kinds}
+    state = documents.withColumns({names[c]: F.lit(None).cast(kind) for c, kind in kinds.items()})
     context = documents.sparkSession.sparkContext
     for number, block in enumerate(item_blocks(benchmark, block_chars)):
         if number:  # one pass ends before the next begins, so a task holds one block
             checkpoint_root(documents.sparkSession)
             state = state.checkpoint()
         wanted = context.broadcast(passages(block, window))
-        state = state.mapInArrow(lambda batches, b=wanted: _search(batches, b.value),
+        state = state.mapInArrow(lambda batches, b=wanted: _search(batches, b.value, names),
                                  state.schema)
-    return state
+    return state, names
 
 
 def benchmark_hits(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW,
@@ -203,20 +262,23 @@ def benchmark_hits(documents: DataFrame, benchmark: DataFrame, window: int = WIN
     ``documents`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and ``text``.
     Words are runs of ASCII digits and letters and of all characters beyond ASCII, A-Z
     lower-cased. Returns a row for each document: ``doc_id``, ``n_words``, ``n_hit`` (words
-    inside a copied passage), ``items`` (sorted ids as text). Repeated documents each have
+    inside a copied passage), ``items`` (sorted ids as text) and ``matches``. These are the
+    longest verbatim matches, of ``window`` words or a whole shorter item at least, from left
+    to right: an ``item`` that holds it, its ``first_word`` in the document, counted from 0,
+    and ``n_words``. Repeated documents each have
     their row. Null and empty texts have no words and no hits; an empty benchmark hits
     nothing. Items with the same id count as one; an item without an id is called ``None``.
     """
-    found = _searched(documents.select("doc_id", "text"), benchmark, window, block_chars)
-    return found.select("doc_id", F.col("_n_words").alias("n_words"),
-                        F.col("_n_hit").alias("n_hit"), F.col("_items").alias("items"))
+    found, _ = _searched(documents.select("doc_id", "text"), benchmark, window, block_chars)
+    return found.select("doc_id", "n_words", "n_hit", "items", "matches")
 
 
 def remove_contaminated(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW,
                         block_chars: int = BLOCK_CHARS) -> DataFrame:
     """The documents, with all their columns, that hold no passage of the benchmark."""
-    return _searched(documents, benchmark, window, block_chars) \
-        .filter(F.col("_n_hit") == 0).select(*[F.col(f"`{c}`") for c in documents.columns])
+    found, names = _searched(documents, benchmark, window, block_chars)
+    return found.filter(F.col(names["n_hit"]) == 0) \
+        .select(*[F.col(f"`{c}`") for c in documents.columns])
 
 
 def benchmark_contamination(spark, root: str) -> DataFrame:

@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm.storage import stored
+from skyledger.llm.storage import free_name, stored
 from skyledger.llm.words import NOT_SPACE, mix, ragged, split_words, text_slices
 from skyledger.operators.components import connected_components
 from skyledger.tables import table_path
@@ -275,13 +275,14 @@ def first_of_each_group(documents: DataFrame, words: int = 5, percent: int = 80)
     Each row counts by itself, also if it shares its ``doc_id`` with others or has none. A row
     without an id is kept only if its whole group has none.
     """
-    rows = stored(documents.withColumn("_row", F.monotonically_increasing_id()), "numbered-rows")
-    groups = near_duplicate_groups(rows.select(F.col("_row").alias("doc_id"), "text"), words,
-                                   percent).select(F.col("doc_id").alias("_row"), "component_id")
-    first = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
-    kept = rows.select("_row", "doc_id").join(groups, "_row").groupBy("component_id") \
-        .agg(F.min(first).alias("first")).select("first._row")
-    return rows.join(kept, "_row", "left_semi").select(*[F.col(f"`{c}`") for c in documents.columns])
+    row = free_name(documents, "row")
+    rows = stored(documents.withColumn(row, F.monotonically_increasing_id()), "numbered-rows")
+    groups = near_duplicate_groups(rows.select(F.col(row).alias("doc_id"), "text"), words,
+                                   percent).select(F.col("doc_id").alias(row), "component_id")
+    first = F.struct(F.col("doc_id").isNull(), "doc_id", row)
+    kept = rows.select(row, "doc_id").join(groups, row).groupBy("component_id") \
+        .agg(F.min(first).alias("first")).select(f"first.{row}")
+    return rows.join(kept, row, "left_semi").select(*[F.col(f"`{c}`") for c in documents.columns])
 
 
 def duplicate_groups(spark, root: str) -> DataFrame:

@@ -20,7 +20,7 @@ from skyledger.llm import (
 )
 from skyledger.llm.key_index import KeyIndex
 
-DOCS = "doc_id long, text string, n_chars long, score string, shard string"
+DOCS = "doc_id long, text string, n_chars long, hit string, row string"
 
 
 def documents(spark, texts):
@@ -81,7 +81,7 @@ def test_contamination_equals_brute_force(spark):
     texts = ODD + [prose(draw, 40) + " " + items[0][1][9:80] + " . " + prose(draw, 9),
                    "a tiny, item", items[3][1].upper(), prose(draw, 50)] * 2
     cut = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (t or "").lower())
-    want = {}
+    want, longest = {}, {}
     for i, t in enumerate(texts):
         words, hit, names = cut(t), set(), set()
         for name, item in items:
@@ -93,11 +93,26 @@ def test_contamination_equals_brute_force(spark):
                         hit |= set(range(at, at + len(window)))
                         names.add(str(name))
         want[i] = (len(words), len(hit), sorted(names))
+        spans = set()  # runs of words that some item holds and that can't be extended
+        for name, item in items:
+            own = cut(item)
+            for a in range(len(words)):
+                for b in range(len(own)):
+                    n = 0
+                    while a + n < len(words) and b + n < len(own) and words[a + n] == own[b + n]:
+                        n += 1
+                    if n >= min(10, len(own)) and not (a and b and words[a - 1] == own[b - 1]):
+                        spans.add((a, n))
+        longest[i] = {s for s in spans if not any(
+            s != t and t[0] <= s[0] and s[0] + s[1] <= t[0] + t[1] and t[1] >= 10 and s[1] >= 10 for t in spans)}
     docs = documents(spark, texts)
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     for block in (1, 10_000):  # in several passes, and in one
         found = decontamination.benchmark_hits(docs, benchmark, block_chars=block).collect()
-        assert {r[0]: tuple(r[1:]) for r in found} == want
+        assert {r[0]: tuple(r[1:4]) for r in found} == want
+        for r in found:
+            assert {(m["first_word"], m["n_words"]) for m in r["matches"]} == longest[r["doc_id"]]
+            assert {m["item"] for m in r["matches"]} <= set(r["items"])
     kept = decontamination.remove_contaminated(docs, benchmark)
     assert kept.columns == docs.columns
     assert {r["doc_id"] for r in kept.collect()} == {i for i, w in want.items() if not w[1]}
@@ -190,7 +205,7 @@ def test_shards_follow_language_and_source(spark):
 def test_url_rules_equal_brute_force(spark):
     rules = [("block", "net/"), ("allow", "a.net/en/"), ("block", "a.net/en/x"), ("allow", "org/")]
     urls = ["http://a.net/en/1", "https://B.A.NET/en/x?q", "http://a.net", "http://net/", "x", None, "",
-            "http://c.org/#top", "http://c.org?x/", "http://xnet/", "http://a.net/en/1"]
+            "http://" + "a." * 5000 + "net/en/", "http://c.org/#top", "http://c.org?x/", "http://xnet/", "http://a.net/en/1"]
     want = []
     for url in urls:
         after = url.split("://", 1)[1] if url and "://" in url else ""
