@@ -4,7 +4,8 @@ The documents are split again and again at a weighted median along the dimension
 they are spread widest, until each part holds its share of the bytes. A median is found from
 sums over a thousand intervals, then over those of the interval that holds it, so Spark adds
 up all rows and the driver sees a few thousand sums. The finished tree is an expression on
-the row itself: documents can be written to their shards without a join.
+the row's position. Equal texts have one position, that of the first language and source among
+them, so they stay together.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.llm.storage import stored
+from skyledger.operators.hot_keys import join_groups
 from skyledger.tables import table_path
 
 #: Intervals to look for a median in at a time.
@@ -34,23 +36,39 @@ def text_size(text: str = "text") -> Column:
     return F.coalesce(F.octet_length(text), F.lit(0)).cast("long") + 1
 
 
-def _positions(documents: DataFrame) -> Column:
-    """A document's place along each dimension.
+def _places(documents: DataFrame) -> list[Column]:
+    """What a document's positions are made of: ``text`` and ``metadata``, with a ``key`` of the text.
 
-    The dimension's own value fills the high bits; languages and sources are placed by their
+    A dimension's own value fills the high bits; languages and sources are placed by their
     checksum. A checksum of the text and one of the id follow, so that equal texts lie together
     and a large group of them can still be cut.
     """
     value = F.coalesce(F.col("text"), F.lit(""))
     length, size = F.length(value), F.octet_length(value)
-    high = (F.least(length, F.lit((1 << 20) - 1)),
-            F.floor(F.lit(1000) * (size - length) / F.greatest(size, F.lit(1))),
-            *[F.crc32(F.coalesce(F.col(c).cast("string"), F.lit("")).cast("binary"))
-              .bitwiseAND((1 << 20) - 1) if c in documents.columns else F.lit(0)
-              for c in ("lang", "source")])
     rest = F.shiftleft(F.crc32(value.cast("binary")), 11) \
         + F.xxhash64("doc_id").bitwiseAND((1 << 11) - 1)
-    return F.array(*[F.shiftleft(h.cast("long"), 43) + rest for h in high])
+    own = [F.least(length, F.lit((1 << 20) - 1)),
+           F.floor(F.lit(1000) * (size - length) / F.greatest(size, F.lit(1)))]
+    metadata = [F.crc32(F.coalesce(F.col(c).cast("string"), F.lit("")).cast("binary"))
+                .bitwiseAND((1 << 20) - 1) if c in documents.columns else F.lit(0)
+                for c in ("lang", "source")]
+    return [F.xxhash64(value).alias("key"), rest.alias("rest"),
+            F.array(*[v.cast("long") for v in own]).alias("text_places"),
+            F.array(*[v.cast("long") for v in metadata]).alias("metadata")]
+
+
+def _mixed_groups(rows: DataFrame) -> DataFrame:
+    """The first metadata of each group of equal texts that have different ones."""
+    groups = rows.groupBy("key").agg(F.min("metadata").alias("first"), F.max("metadata").alias("last"))
+    return groups.filter(F.col("first") != F.col("last")).select("key", "first")
+
+
+def _with_positions(rows: DataFrame, mixed: DataFrame) -> DataFrame:
+    """Rows with their position along each dimension, where equal texts count as one place."""
+    places = F.concat("text_places", F.coalesce("first", "metadata"))
+    return join_groups(rows, mixed, ["key"], ["doc_id"], "left").withColumn(
+        "positions", F.transform(places, lambda p: F.shiftleft(p, 43) + F.col("rest"))) \
+        .drop("key", "rest", "text_places", "metadata", "first")
 
 
 @dataclass
@@ -142,10 +160,13 @@ def plan_shards(rows: DataFrame, shards: int) -> Node:
             node.high = Node(range(middle, node.shards.stop))
 
 
-def _measured(documents: DataFrame) -> DataFrame:
-    return documents.select(
-        "doc_id", text_size().alias("size"), _positions(documents).alias("positions"),
-        F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"))
+def _measured(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The documents' sizes, checksums and positions, and the groups with mixed metadata."""
+    rows = stored(documents.select(
+        "doc_id", text_size().alias("size"), *_places(documents),
+        F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32")), "shard-sizes")
+    mixed = stored(_mixed_groups(rows), "mixed-groups")
+    return stored(_with_positions(rows, mixed), "shard-positions"), mixed
 
 
 def assign_shards(documents: DataFrame, shards: int | None = None,
@@ -155,10 +176,10 @@ def assign_shards(documents: DataFrame, shards: int | None = None,
 
     Without a number of ``shards`` there are as many as ``target_bytes`` asks for. ``slot``
     numbers the rows of a shard from 0 without a gap. ``lang`` and ``source`` are used if the
-    documents have them. Equal texts of one language and source share a shard unless a cut goes
-    through their group. Null texts count as empty, repeated rows each have a slot.
+    documents have them. Equal texts share a shard unless a cut goes through their group, which
+    happens to one group for each cut at most. Null texts count as empty, repeated rows each have a slot.
     """
-    rows = stored(_measured(documents), "shard-sizes")
+    rows, _ = _measured(documents)
     total = rows.agg(F.count(F.lit(1)).alias("n"), F.sum("size").alias("size")).first()
     shards = shards or max(1, -(-(total["size"] or 0) // target_bytes))
     tree = plan_shards(rows, shards)
@@ -179,9 +200,12 @@ def assign_shards(documents: DataFrame, shards: int | None = None,
 
 def write_shards(documents: DataFrame, path: str, shards: int) -> None:
     """Write the documents, with all their columns, to one folder for each shard."""
-    tree = plan_shards(stored(_measured(documents), "shard-sizes"), shards)
-    documents.withColumn("shard", tree.shard(_positions(documents))).write.partitionBy("shard") \
-        .parquet(path)
+    rows, mixed = _measured(documents)
+    tree = plan_shards(rows, shards)
+    packed = documents.select("doc_id", F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("row"),
+                              *_places(documents))
+    _with_positions(packed, mixed).select("row.*", tree.shard(F.col("positions")).alias("shard")) \
+        .write.partitionBy("shard").parquet(path)
 
 
 def document_shards(spark, root: str) -> DataFrame:

@@ -190,6 +190,20 @@ def test_shards_are_even_and_without_gaps(spark):
     assert sharding.assign_shards(documents(spark, texts).limit(0)).count() == 0
 
 
+def test_equal_texts_share_a_shard(spark, scratch_dir):
+    draw = random.Random(13)
+    texts = [prose(draw, draw.randrange(1, 60)) for _ in range(200)] * 5 + ["same text"] * 900
+    rows = [(i, t, draw.choice("abc"), draw.choice("xyz")) for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    shards = {}
+    for r in sharding.assign_shards(docs, 8).collect():
+        shards.setdefault(texts[r["doc_id"]], set()).add(r["shard"])
+    assert sum(len(s) > 1 for s in shards.values()) <= 7
+    sharding.write_shards(docs, scratch_dir + "/shards", 8)
+    written = spark.read.parquet(scratch_dir + "/shards")
+    assert written.select(docs.columns).exceptAll(docs).count() == 0 and written.count() == len(texts)
+
+
 def test_shards_follow_language_and_source(spark):
     draw = random.Random(11)
     rows = [(i, prose(draw, 40), "en" if i % 2 else "de", "web" if i % 4 < 2 else "books")
