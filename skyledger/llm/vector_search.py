@@ -1,6 +1,9 @@
 """Exact top-k search by inner product, a block of vectors at a time.
 
-Each component is a term. The vectors are held in blocks of neighbouring rows, with the
+Vectors are dealt to slices and queries to groups, both of bounded size, and each slice meets
+each group in a task of its own. So neither table passes through one machine.
+
+Each component is a term. A slice holds its vectors in blocks of ascending ids, with the
 highest and lowest weight of each term in a block. For a query the terms' best possible
 products add up to a bound on every score in the block. A query visits its blocks from the
 highest bound down, scores all their rows at once, and stops when the next bound is below
@@ -9,19 +12,19 @@ its k-th score.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from skyledger.llm.storage import stored
 from skyledger.tables import table_path
 
 #: Vectors in a block.
 BLOCK = 256
-#: Queries that are sent to the executors at once.
-QUERIES = 8192
+#: Vectors in a slice, and queries in a group.
+ROWS, QUERIES = 8192, 8192
 
 
 class TopScores:
@@ -48,11 +51,11 @@ class TopScores:
         self.least[self.query[full]] = self.score[full]
 
 
-def _matrix(vectors: list[list[int]], width: int) -> np.ndarray:
+def _matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
     """Rows of equal length; missing components are 0."""
+    lengths = pc.list_value_length(vectors).to_numpy()
     out = np.zeros((len(vectors), width), dtype=np.int64)
-    for row, vector in zip(out, vectors):
-        row[:len(vector)] = vector
+    out[np.arange(width) < lengths[:, None]] = pc.list_flatten(vectors).to_numpy()
     return out
 
 
@@ -88,52 +91,52 @@ def search_rows(ids: np.ndarray, rows: np.ndarray, query_ids: np.ndarray, querie
         best.add(*map(np.concatenate, zip(*found)))
 
 
-def top_products(vectors: DataFrame, queries: DataFrame, k: int = 20,
+def _numbered(vectors: DataFrame) -> DataFrame:
+    """The usable rows, with a number of their own that stays when a task is run again."""
+    usable = F.col("vec_id").isNotNull() & F.forall("vector", lambda x: x.isNotNull())
+    return stored(vectors.filter(usable).select(
+        F.monotonically_increasing_id().alias("row"), F.col("vec_id").cast("long").alias("vec_id"),
+        F.col("vector").cast("array<long>").alias("vector")), "numbered-vectors")
+
+
+def top_products(vectors: DataFrame, queries: DataFrame, k: int = 20, rows_at_once: int = ROWS,
                  queries_at_once: int = QUERIES) -> DataFrame:
     """The ``k`` rows of ``vectors`` with the highest inner product for each query:
     ``query_id, rank, vec_id, score``.
 
     Both tables have ``vec_id`` and ``vector``, an array of whole numbers. A row with the
-    query's own id is no candidate. Ties go to the lower id. Null vectors and rows without an
-    id take no part; in vectors of unequal length the missing components are 0. Repeated rows
-    of ``queries`` each have their full list, those of ``vectors`` are each a candidate. Queries
-    are sent out in groups of a fixed size, each of which goes through all vectors.
+    query's own id is no candidate. Ties go to the lower id. Rows without an id or a vector, or
+    with a null component, take no part; in vectors of unequal length the missing components
+    are 0. Repeated rows of ``queries`` each have their full list, those of ``vectors`` are each
+    a candidate. A task compares about ``rows_at_once`` vectors with ``queries_at_once`` queries.
     """
-    spark = vectors.sparkSession
-    usable = "vec_id IS NOT NULL AND vector IS NOT NULL"
-    vectors = vectors.filter(usable).select(F.col("vec_id").cast("long").alias("vec_id"), "vector")
-
-    def scan(group: list, before: int) -> DataFrame:
-        width = max((len(q["vector"]) for q in group), default=0)
-        sent = spark.sparkContext.broadcast(
-            (np.array([q["vec_id"] for q in group], dtype=np.int64),
-             _matrix([q["vector"] for q in group], width)))
-
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            query_ids, wanted = sent.value
-            best = TopScores(len(query_ids), k)
-            for batch in batches:
-                if batch.num_rows and len(query_ids):
-                    rows = [v[:width] for v in batch["vector"].to_pylist()]
-                    search_rows(batch["vec_id"].to_numpy(), _matrix(rows, width), query_ids,
-                                wanted, best)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(before + best.query), pa.array(query_ids[best.query]),
-                 pa.array(best.id), pa.array(best.score)],
-                names=["query", "query_id", "vec_id", "score"])
-
-        return vectors.mapInArrow(run, "query long, query_id long, vec_id long, score long")
-
-    found, group, before = None, [], 0
-    for query in queries.filter(usable).toLocalIterator():
-        group.append(query)
-        if len(group) == queries_at_once:
-            part = scan(group, before)
-            found, group, before = part if found is None else found.unionAll(part), [], \
-                before + len(group)
-    if group or found is None:
-        part = scan(group, before)
-        found = part if found is None else found.unionAll(part)
+    vectors, queries = _numbered(vectors), _numbered(queries)
+    slices = vectors.count() // rows_at_once + 1
+    groups = queries.count() // queries_at_once + 1
+
+    def dealt(parts: int) -> Column:
+        return F.pmod(F.xxhash64("row"), F.lit(parts))
+
+    def each(parts: int) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long")))
+
+    def search(rows: pa.Table, asked: pa.Table) -> pa.Table:
+        best = TopScores(asked.num_rows, k)
+        query_ids = asked["vec_id"].to_numpy()
+        if rows.num_rows and asked.num_rows:
+            rows = rows.sort_by("vec_id")
+            width = max(pc.max(pc.list_value_length(t["vector"])).as_py() for t in (rows, asked))
+            search_rows(rows["vec_id"].to_numpy(), _matrix(rows["vector"], width), query_ids,
+                        _matrix(asked["vector"], width), best)
+        return pa.table({"query": asked["row"].to_numpy()[best.query],
+                         "query_id": query_ids[best.query], "vec_id": best.id, "score": best.score})
+
+    cell = ["slice", "group"]
+    found = vectors.withColumn("slice", dealt(slices)).withColumn("group", each(groups)) \
+        .groupBy(*cell).cogroup(
+            queries.withColumn("group", dealt(groups)).withColumn("slice", each(slices))
+            .groupBy(*cell)) \
+        .applyInArrow(search, "query long, query_id long, vec_id long, score long")
     order = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k) \
         .select("query_id", "rank", "vec_id", "score")
