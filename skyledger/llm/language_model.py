@@ -27,8 +27,8 @@ from pyspark.sql import functions as F
 from skyledger.llm.words import NOT_SPACE, mix, split_words
 from skyledger.tables import table_path
 
-#: Text in a chunk. The pieces sent between chunks and ranges are as many as the square of the
-#: number of chunks, so a corpus of many terabytes wants larger chunks and more memory.
+#: Text in a chunk. A chunk sends a piece to each range that it has keys of, so there are never
+#: more pieces than keys, however large the corpus is. Larger chunks send fewer and longer ones.
 CHUNK_BYTES = 8_000_000
 #: Weight of the word model in a pair's probability, in words seen.
 BACKING = 50.0
@@ -80,17 +80,14 @@ class Chunk:
         return count[same]
 
     def losses(self, is_target: np.ndarray, target: np.ndarray, every: np.ndarray
-               ) -> tuple[np.ndarray, list[np.ndarray]]:
-        """Each text's number of scored words, and its mean loss in both models.
+               ) -> list[np.ndarray]:
+        """Each text's mean loss in both models.
 
         ``target`` and ``every`` are the counts of the keys in the whole corpus.
         """
         own_word, own_pair = self.own(self.word), self.own(self.pair)
         follows, n = self.pair > 0, self.n_words[self.text]
-        others = every[self.word] - own_word
-        common = others / np.maximum(every[0] - n, 1)
-        known = others > 0
-        scored = np.bincount(self.text[known], minlength=len(self.n_words))
+        common = np.maximum(every[self.word] - own_word, 1) / np.maximum(every[0] - n, 1)
         means = []
         for counts, held in ((target, is_target[self.text]), (every, np.ones(len(n), dtype=bool))):
             word = counts[self.word] - own_word * held
@@ -98,9 +95,9 @@ class Chunk:
             before = np.where(follows, np.roll(word, 1), 0)
             pair = np.where(follows, counts[self.pair] - own_pair * held, 0)
             likely = (pair + BACKING * share) / (before + BACKING)
-            bits = np.bincount(self.text[known], -np.log2(likely[known]), len(self.n_words))
-            means.append(bits / np.maximum(scored, 1))
-        return scored, means
+            bits = np.bincount(self.text, -np.log2(likely), len(self.n_words))
+            means.append(bits / np.maximum(self.n_words, 1))
+        return means
 
 
 def _read_chunk(rows: pa.Table) -> tuple[pa.Table, np.ndarray, Chunk]:
@@ -142,9 +139,9 @@ def cross_entropy_difference(documents: DataFrame, target: DataFrame,
     """``doc_id, n_words, target_loss, background_loss, difference`` of each document.
 
     ``target`` lists the ``doc_id`` of the documents to resemble. Losses are mean bits a word.
-    The vocabulary is what at least two documents hold; other words aren't scored. Texts
-    without a word to score, such as null and empty ones, have null losses. Repeated documents
-    each have a row.
+    Every word is scored. One that no other document holds counts, in both models, as if the
+    others had it once. Texts without words, such as null and empty ones, have null losses.
+    Repeated documents each have a row.
     """
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     chunks = size // chunk_bytes + 1
@@ -153,23 +150,25 @@ def cross_entropy_difference(documents: DataFrame, target: DataFrame,
         target.select("doc_id", F.lit(None).cast("string").alias("text"),
                       F.lit(True).alias("listed"))).withColumn("chunk", chunk)
     kind = rows.schema["doc_id"].dataType.simpleString()
-    starts = np.array([i * (1 << 64) // chunks for i in range(chunks)], dtype=np.uint64)
+    half = np.uint64(32)
 
     def count(key: tuple, rows: pa.Table) -> pa.Table:
         _, is_target, words = _read_chunk(rows)
-        first = np.append(np.searchsorted(words.keys, starts), len(words.keys))
+        ranges, first = np.unique((words.keys >> half) * np.uint64(chunks) >> half,
+                                  return_index=True)
+        first = np.append(first, len(words.keys))
         return pa.table({
-            "chunk": pa.array([key[0].as_py()] * chunks, pa.int64()),
-            "range": pa.array(np.arange(chunks)), "keys": _pack(words.keys, first),
+            "chunk": pa.array([key[0].as_py()] * len(ranges), pa.int64()),
+            "range": ranges.astype(np.int64), "keys": _pack(words.keys, first),
             "target": _pack(words.counts(is_target), first),
             "every": _pack(words.counts(np.ones(len(is_target), dtype=bool)), first)})
 
     def score(rows: pa.Table, totals: pa.Table) -> pa.Table:
         documents, is_target, words = _read_chunk(rows)
         totals = totals.sort_by("range")
-        scored, means = words.losses(
+        means = words.losses(
             is_target, *(np.concatenate(_unpack(totals[c])) for c in ("target", "every")))
-        columns = [pa.array(c, pa.float64(), mask=scored == 0)
+        columns = [pa.array(c, pa.float64(), mask=words.n_words == 0)
                    for c in (*means, means[0] - means[1])]
         return pa.table([documents["doc_id"], pa.array(words.n_words, pa.int64()), *columns],
                         names=["doc_id", "n_words", "target_loss", "background_loss", "difference"])

@@ -239,14 +239,17 @@ def test_url_rules_equal_brute_force(spark):
 def test_vector_search_equals_brute_force(spark, at_once):
     draw = random.Random(8)
     rows = [(i, [draw.randrange(-9, 9) for _ in range(6)]) for i in range(900)]
-    table = spark.createDataFrame(rows + [(2000, None)], "vec_id long, vector array<long>")
+    table = spark.createDataFrame(rows + [(2000, None), (2100, [1, None]), (None, [9] * 6)],
+                                  "vec_id long, vector array<long>")
     asked = table.filter(F.col("vec_id") % 100 == 0)
-    found = vector_search.top_products(table, asked, 5, queries_at_once=at_once).collect()
+    found = vector_search.top_products(table, asked, 5, 100 * at_once, at_once).collect()
     want = []
     for i, q in rows[::100]:
         best = sorted((-sum(a * b for a, b in zip(q, v)), j) for j, v in rows if j != i)[:5]
         want += [(i, rank + 1, j, -s) for rank, (s, j) in enumerate(best)]
     assert sorted(map(tuple, found)) == sorted(want)
+    for rows, queries in ((table.limit(0), asked), (table, asked.limit(0))):
+        assert vector_search.top_products(rows, queries).count() == 0
 
 
 @pytest.mark.parametrize("at_once", [1, 1000])
@@ -313,10 +316,10 @@ def test_language_model_losses_equal_brute_force(spark):
         for words, pairs in models:
             bits = []
             for before, word in zip([None, *own], own):
-                if every[word]:
-                    share = 0.8 * words[word] / max(words.total(), 1) + 0.2 * every[word] / every.total()
-                    bits.append(-math.log2((pairs[before, word] + 50 * share)
-                                           / ((words[before] if before else 0) + 50)))
+                share = 0.8 * words[word] / max(words.total(), 1) \
+                    + 0.2 * max(every[word], 1) / every.total()
+                bits.append(-math.log2((pairs[before, word] + 50 * share)
+                                       / ((words[before] if before else 0) + 50)))
             losses.append(sum(bits) / len(bits) if bits else None)
         want[i] = (len(own), *losses)
     listed = spark.createDataFrame([(i,) for i in target] * 2 + [(None,)], "doc_id long")
