@@ -2,15 +2,15 @@
 
 The documents are split again and again at a weighted median along the dimension in which
 they are spread widest, until each part holds its share of the bytes. A median is found from
-sums over a thousand intervals, then over those of the interval that holds it, so Spark adds
-up all rows and the driver sees a few thousand sums. The finished tree is an expression on
-the row's position. Equal texts have one position, that of the first language and source among
-them, so they stay together.
+sums over a thousand intervals, then over those of the interval that holds it. All parts of a
+level are cut at once, and the cuts are a table with a row for each part, so the number of
+shards may grow with the corpus. Equal texts have one position, that of the first language and
+source among them, so they stay together.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -71,93 +71,83 @@ def _with_positions(rows: DataFrame, mixed: DataFrame) -> DataFrame:
         .drop("key", "rest", "text_places", "metadata", "first")
 
 
-@dataclass
-class Node:
-    """A leaf with one shard, or a cut: positions up to ``cut`` belong to ``low``."""
-
-    shards: range
-    dimension: int = 0
-    cut: int = 0
-    low: "Node | None" = None
-    high: "Node | None" = None
-
-    def shard(self, positions: Column) -> Column:
-        if self.low is None:
-            return F.lit(self.shards.start)
-        return F.when(positions[self.dimension] <= self.cut, self.low.shard(positions)) \
-            .otherwise(self.high.shard(positions))
-
-    def leaves(self) -> list["Node"]:
-        return [self] if self.low is None else self.low.leaves() + self.high.leaves()
-
-
-def _cut_all(rows: DataFrame, nodes: dict[int, Node], part: Column) -> None:
-    """Choose the dimension and the weighted median of each node with several shards."""
-    k = len(DIMENSIONS)
-    ends = rows.groupBy(part.alias("part")).agg(
-        F.sum("size").alias("size"),
-        *[f(F.col("positions")[d]).alias(f"{f.__name__}{d}") for d in range(k)
-          for f in (F.min, F.max)]).collect()
-    low, high, goal, before = {}, {}, {}, {}
-    for row in ends:
-        node = nodes.get(row["part"])
-        if node is None:
-            continue
-        spread = [((row[f"max{d}"] >> 43) - (row[f"min{d}"] >> 43)) / scale
-                  for d, scale in enumerate(DIMENSIONS.values())]
-        node.dimension = spread.index(max(spread))
-        low[row["part"]] = row[f"min{node.dimension}"]
-        high[row["part"]] = row[f"max{node.dimension}"]
-        count = len(node.shards)
-        goal[row["part"]] = (row["size"] * (count // 2) / count, row["size"] / count)
-        before[row["part"]] = 0
-    while low:
-        position, start, width = F.lit(None).cast("long"), F.lit(0), F.lit(1)
-        for p in low:
-            here = part == p
-            position = F.when(here, F.col("positions")[nodes[p].dimension]).otherwise(position)
-            start = F.when(here, F.lit(low[p])).otherwise(start)
-            width = F.when(here, F.lit((high[p] - low[p]) // INTERVALS + 1)).otherwise(width)
-        placed = rows.select(part.alias("part"), "size",
-                             (position - start).alias("offset"), width.alias("width"))
-        # Whole-number division: an interval's ends must be exact.
-        sums = placed.filter(F.col("offset") >= 0) \
-            .groupBy("part", F.expr("offset div width").alias("interval")) \
-            .agg(F.sum("size").alias("size"), F.count(F.lit(1)).alias("n")) \
-            .filter(F.col("interval") < INTERVALS) \
-            .orderBy("part", "interval").collect()
-        for p in list(low):
-            step = (high[p] - low[p]) // INTERVALS + 1
-            wanted, shard_size = goal[p]
-            total = before[p]
-            for row in (r for r in sums if r["part"] == p):
-                first = low[p] + row["interval"] * step
-                if total + row["size"] < wanted:
-                    total += row["size"]
-                    continue
-                after = total + row["size"]
-                nearest = min(wanted - total, after - wanted)
-                if nearest <= TOLERANCE * shard_size or step == 1 or row["n"] == 1:
-                    nodes[p].cut = first - 1 if wanted - total < after - wanted \
-                        else first + step - 1
-                    del low[p], high[p]
-                else:
-                    low[p], high[p], before[p] = first, first + step - 1, total
-                break
-
-
-def plan_shards(rows: DataFrame, shards: int) -> Node:
-    """The tree that deals ``rows`` (``positions, size``) out to so many shards."""
-    root = Node(range(shards))
-    while True:
-        open_nodes = {n.shards.start: n for n in root.leaves() if len(n.shards) > 1}
-        if not open_nodes or rows.isEmpty():
-            return root
-        _cut_all(rows, open_nodes, root.shard(F.col("positions")))
-        for node in open_nodes.values():
-            middle = node.shards.start + len(node.shards) // 2
-            node.low = Node(range(node.shards.start, middle))
-            node.high = Node(range(middle, node.shards.stop))
+def _widest(rows: DataFrame) -> DataFrame:
+    """For each part with several shards, where to look for its median.
+
+    ``shard, half, dimension, low, high, wanted, share``: the dimension of its widest spread, the
+    ends there, the bytes that belong below the cut, and those of one shard.
+    """
+    dimensions = range(len(DIMENSIONS))
+    lows, highs = ([F.col(f"{end}{d}") for d in dimensions] for end in ("low", "high"))
+    ends = [f(F.col("positions")[d]).alias(f"{end}{d}") for d in dimensions
+            for f, end in ((F.min, "low"), (F.max, "high"))]
+    spread = F.array(*[(F.shiftright(high, 43) - F.shiftright(low, 43)) / F.lit(scale)
+                       for low, high, scale in zip(lows, highs, DIMENSIONS.values())])
+    half = F.expr("shards div 2")
+    return rows.filter("shards > 1").groupBy("shard", "shards").agg(F.sum("size").alias("size"), *ends) \
+        .withColumn("dimension", (F.array_position(spread, F.array_max(spread)) - 1).cast("int")) \
+        .select("shard", half.alias("half"), "dimension",
+                F.array(*lows)[F.col("dimension")].alias("low"),
+                F.array(*highs)[F.col("dimension")].alias("high"),
+                (F.col("size") * half / F.col("shards")).alias("wanted"),
+                (F.col("size") / F.col("shards")).alias("share"))
+
+
+def _narrowed(rows: DataFrame, parts: DataFrame) -> DataFrame:
+    """``parts`` with the interval that holds each median, and the ``cut`` if it is near enough."""
+    at = F.col("positions")[F.col("dimension")]
+    upto = Window.partitionBy("shard").orderBy("interval")  # as many rows as intervals at most
+    first = F.col("low") + F.col("interval") * F.col("step")
+    last = first + F.col("step") - 1
+    below, above = F.col("wanted") - (F.col("upto") - F.col("size")), F.col("upto") - F.col("wanted")
+    near = (F.least(below, above) <= TOLERANCE * F.col("share")) | (F.col("step") == 1) \
+        | (F.col("n") == 1)
+    parts = parts.withColumn("step", F.expr(f"(high - low) div {INTERVALS} + 1"))
+    return rows.select("shard", "size", "positions").join(F.broadcast(parts), "shard") \
+        .withColumn("at", at).filter("at BETWEEN low AND high") \
+        .groupBy(*parts.columns, F.expr("(at - low) div step").alias("interval")) \
+        .agg(F.sum("size").alias("size"), F.count(F.lit(1)).alias("n")) \
+        .withColumn("upto", F.sum("size").over(upto)) \
+        .filter((below > 0) & (above >= 0)) \
+        .select("shard", "half", "dimension", first.alias("low"), last.alias("high"),
+                below.alias("wanted"), "share",
+                F.when(near, F.when(below < above, first - 1).otherwise(last)).alias("cut"))
+
+
+def _medians(rows: DataFrame) -> DataFrame:
+    """The cut of each part with several shards: ``shard, half, dimension, cut``."""
+    parts, cuts = stored(_widest(rows), "shard-parts"), []
+    while not cuts or not parts.isEmpty():
+        found = stored(_narrowed(rows, parts), "shard-cuts")
+        cuts.append(found.filter("cut IS NOT NULL").select("shard", "half", "dimension", "cut"))
+        parts = found.filter("cut IS NULL").drop("cut")
+    return reduce(DataFrame.unionAll, cuts)
+
+
+def _descend(rows: DataFrame, cuts: DataFrame) -> DataFrame:
+    """Rows with the part that they fall into: its first ``shard`` and its number of ``shards``.
+
+    All executors get the cuts: some 30 bytes for each shard at most.
+    """
+    beyond = F.col("positions")[F.col("dimension")] > F.col("cut")
+    return rows.join(F.broadcast(cuts), "shard", "left").withColumns({
+        "shard": F.when(beyond, F.col("shard") + F.col("half")).otherwise(F.col("shard")),
+        "shards": F.when(beyond, F.col("shards") - F.col("half"))
+        .otherwise(F.coalesce("half", "shards"))}).drop("half", "dimension", "cut")
+
+
+def _whole(rows: DataFrame, shards: int) -> DataFrame:
+    """All rows as one part."""
+    return rows.withColumns({"shard": F.lit(0).cast("long"), "shards": F.lit(shards).cast("long")})
+
+
+def plan_shards(rows: DataFrame, shards: int) -> tuple[DataFrame, list[DataFrame]]:
+    """``rows`` (``positions, size`` and others) with their ``shard``, and each level's cuts."""
+    rows, levels = _whole(rows, shards), []
+    for _ in range((shards - 1).bit_length()):
+        levels.append(_medians(rows))
+        rows = stored(_descend(rows, levels[-1]), "shard-level")
+    return rows, levels
 
 
 def _measured(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -182,10 +172,9 @@ def assign_shards(documents: DataFrame, shards: int | None = None,
     rows, _ = _measured(documents)
     total = rows.agg(F.count(F.lit(1)).alias("n"), F.sum("size").alias("size")).first()
     shards = shards or max(1, -(-(total["size"] or 0) // target_bytes))
-    tree = plan_shards(rows, shards)
+    rows, _ = plan_shards(rows, shards)
     buckets = total["n"] // (ROWS_PER_TASK * shards) + 8
-    placed = rows.select("doc_id", "size", "text_crc32",
-                         tree.shard(F.col("positions")).cast("int").alias("shard"),
+    placed = rows.select("doc_id", "size", "text_crc32", F.col("shard").cast("int").alias("shard"),
                          F.pmod(F.xxhash64("doc_id", "text_crc32"), F.lit(buckets)).alias("bucket"))
     bucket = ["shard", "bucket"]
     before = Window.partitionBy("shard").orderBy("bucket").rowsBetween(
@@ -201,10 +190,11 @@ def assign_shards(documents: DataFrame, shards: int | None = None,
 def write_shards(documents: DataFrame, path: str, shards: int) -> None:
     """Write the documents, with all their columns, to one folder for each shard."""
     rows, mixed = _measured(documents)
-    tree = plan_shards(rows, shards)
+    _, levels = plan_shards(rows, shards)
     packed = documents.select("doc_id", F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("row"),
                               *_places(documents))
-    _with_positions(packed, mixed).select("row.*", tree.shard(F.col("positions")).alias("shard")) \
+    reduce(_descend, levels, _whole(_with_positions(packed, mixed), shards)) \
+        .select("row.*", F.col("shard").cast("int").alias("shard")) \
         .write.partitionBy("shard").parquet(path)
 
 

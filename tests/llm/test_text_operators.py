@@ -190,6 +190,16 @@ def test_shards_are_even_and_without_gaps(spark):
     assert sharding.assign_shards(documents(spark, texts).limit(0)).count() == 0
 
 
+def test_many_shards_are_even(spark):
+    draw = random.Random(17)
+    docs = documents(spark, [prose(draw, draw.randrange(5, 40), 5000) for _ in range(6000)])
+    sizes = Counter()
+    for r in sharding.assign_shards(docs, 75).collect():
+        sizes[r["shard"]] += r["size"]
+    assert sorted(sizes) == list(range(75))
+    assert max(sizes.values()) < 1.1 * sizes.total() / 75
+
+
 def test_equal_texts_share_a_shard(spark, scratch_dir):
     draw = random.Random(13)
     texts = [prose(draw, draw.randrange(1, 60)) for _ in range(200)] * 5 + ["same text"] * 900
