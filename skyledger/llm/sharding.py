@@ -64,11 +64,15 @@ def _mixed_groups(rows: DataFrame) -> DataFrame:
 
 
 def _with_positions(rows: DataFrame, mixed: DataFrame) -> DataFrame:
-    """Rows with their position along each dimension, where equal texts count as one place."""
+    """Rows with their position along each dimension, where equal texts count as one place.
+
+    They all begin in one part, that of ``shard`` 0.
+    """
     places = F.concat("text_places", F.coalesce("first", "metadata"))
     return join_groups(rows, mixed, ["key"], ["doc_id"], "left").withColumn(
         "positions", F.transform(places, lambda p: F.shiftleft(p, 43) + F.col("rest"))) \
-        .drop("key", "rest", "text_places", "metadata", "first")
+        .drop("key", "rest", "text_places", "metadata", "first") \
+        .withColumn("shard", F.lit(0).cast("long"))
 
 
 def _widest(rows: DataFrame) -> DataFrame:
@@ -136,14 +140,9 @@ def _descend(rows: DataFrame, cuts: DataFrame) -> DataFrame:
         .otherwise(F.coalesce("half", "shards"))}).drop("half", "dimension", "cut")
 
 
-def _whole(rows: DataFrame, shards: int) -> DataFrame:
-    """All rows as one part."""
-    return rows.withColumns({"shard": F.lit(0).cast("long"), "shards": F.lit(shards).cast("long")})
-
-
 def plan_shards(rows: DataFrame, shards: int) -> tuple[DataFrame, list[DataFrame]]:
-    """``rows`` (``positions, size`` and others) with their ``shard``, and each level's cuts."""
-    rows, levels = _whole(rows, shards), []
+    """Rows (``positions, size, shard`` and others) in their final shard, and each level's cuts."""
+    rows, levels = rows.withColumn("shards", F.lit(shards).cast("long")), []
     for _ in range((shards - 1).bit_length()):
         levels.append(_medians(rows))
         rows = stored(_descend(rows, levels[-1]), "shard-level")
@@ -193,7 +192,8 @@ def write_shards(documents: DataFrame, path: str, shards: int) -> None:
     _, levels = plan_shards(rows, shards)
     packed = documents.select("doc_id", F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("row"),
                               *_places(documents))
-    reduce(_descend, levels, _whole(_with_positions(packed, mixed), shards)) \
+    whole = _with_positions(packed, mixed).withColumn("shards", F.lit(shards).cast("long"))
+    reduce(_descend, levels, whole) \
         .select("row.*", F.col("shard").cast("int").alias("shard")) \
         .write.partitionBy("shard").parquet(path)
 
