@@ -38,6 +38,29 @@ COMMON = 0.2
 ALL_WORDS = np.zeros(1, dtype=np.uint64)
 
 
+def _numbered(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values in order, and each value's place among them.
+
+    Numbers are sorted much faster than their order is found, so each carries its position in
+    its lowest bits. Values that differ only there may come out in a wrong order. That is rare,
+    and the order is then found the slow way.
+    """
+    above = values - values.min()
+    free = np.uint64(64 - int(above.max()).bit_length()) if above.any() else np.uint64(0)
+    low = np.uint64((1 << len(values).bit_length()) - 1)
+    marked = (above << free) & ~low | np.arange(len(values), dtype=np.uint64)
+    marked.sort()
+    order = (marked & low).view(np.int64)
+    ordered = values[order]
+    if (ordered[1:] < ordered[:-1]).any():
+        order = np.argsort(values)
+        ordered = values[order]
+    new = np.append(True, ordered[1:] != ordered[:-1])
+    place = np.empty(len(values), dtype=np.int64)
+    place[order] = np.cumsum(new) - 1
+    return ordered[new], place
+
+
 @dataclass
 class Chunk:
     """The words of some documents.
@@ -59,7 +82,7 @@ class Chunk:
         text, hashes = words.owner(), words.hashes
         follows = np.flatnonzero(text[1:] == text[:-1]) + 1
         pairs = mix(mix(hashes[follows - 1]) + hashes[follows])
-        keys, place = np.unique(np.concatenate([ALL_WORDS, hashes, pairs]), return_inverse=True)
+        keys, place = _numbered(np.concatenate([ALL_WORDS, hashes, pairs]))
         pair = np.zeros(len(hashes), dtype=np.int64)
         pair[follows] = place[1 + len(hashes):]
         return cls(keys, place[1:1 + len(hashes)], pair, text, np.diff(words.first))
@@ -75,9 +98,10 @@ class Chunk:
 
     def own(self, place: np.ndarray) -> np.ndarray:
         """For each word, how often its own text has the key at ``place``."""
-        _, same, count = np.unique(self.text * len(self.keys) + place, return_inverse=True,
-                                   return_counts=True)
-        return count[same]
+        if not len(place):
+            return place
+        _, same = _numbered((self.text * len(self.keys) + place).view(np.uint64))
+        return np.bincount(same)[same]
 
     def losses(self, is_target: np.ndarray, target: np.ndarray, every: np.ndarray
                ) -> list[np.ndarray]:
@@ -115,7 +139,8 @@ def _pack(values: np.ndarray, first: np.ndarray) -> pa.Array:
     Counts are mostly small and keys are sorted, so Spark's compression finds long runs.
     """
     rows = values.view(np.uint8).reshape(-1, 8)
-    return pa.array([rows[a:b].T.tobytes() for a, b in zip(first[:-1], first[1:])], pa.binary())
+    return pa.array([np.ascontiguousarray(rows[a:b].T).tobytes()
+                     for a, b in zip(first[:-1], first[1:])], pa.binary())
 
 
 def _unpack(packed: pa.ChunkedArray) -> list[np.ndarray]:
@@ -127,7 +152,7 @@ def _add_up(rows: pa.Table) -> pa.Table:
     """The chunks' counts of one range of keys, each replaced by the sum over all chunks."""
     keys = _unpack(rows["keys"])
     first = np.concatenate([[0], np.cumsum([len(k) for k in keys])])
-    _, place = np.unique(np.concatenate(keys), return_inverse=True)
+    _, place = _numbered(np.concatenate(keys).view(np.uint64))
     sums = [np.bincount(place, np.concatenate(_unpack(rows[c]))).astype(np.int64)[place]
             for c in ("target", "every")]
     return pa.table({"chunk": rows["chunk"], "range": rows["range"],
@@ -154,9 +179,9 @@ def cross_entropy_difference(documents: DataFrame, target: DataFrame,
 
     def count(key: tuple, rows: pa.Table) -> pa.Table:
         _, is_target, words = _read_chunk(rows)
-        ranges, first = np.unique((words.keys >> half) * np.uint64(chunks) >> half,
-                                  return_index=True)
-        first = np.append(first, len(words.keys))
+        place = (words.keys >> half) * np.uint64(chunks) >> half
+        first = np.flatnonzero(np.diff(place, prepend=~place[:1], append=~place[-1:]))
+        ranges = place[first[:-1]]
         return pa.table({
             "chunk": pa.array([key[0].as_py()] * len(ranges), pa.int64()),
             "range": ranges.astype(np.int64), "keys": _pack(words.keys, first),
@@ -173,10 +198,15 @@ def cross_entropy_difference(documents: DataFrame, target: DataFrame,
         return pa.table([documents["doc_id"], pa.array(words.n_words, pa.int64()), *columns],
                         names=["doc_id", "n_words", "target_loss", "background_loss", "difference"])
 
+    # A chunk takes seconds. With as many partitions as chunks, all cores stay busy to the end;
+    # beyond some thousand partitions, which is enough for that, chunks share them.
     counts = "target binary, every binary"
+    parts = min(chunks, 4096)
+    rows = rows.repartition(parts, "chunk")
     totals = rows.groupBy("chunk") \
         .applyInArrow(count, f"chunk long, range long, keys binary, {counts}") \
-        .groupBy("range").applyInArrow(_add_up, f"chunk long, range long, {counts}")
+        .repartition(parts, "range").groupBy("range") \
+        .applyInArrow(_add_up, f"chunk long, range long, {counts}").repartition(parts, "chunk")
     return rows.groupBy("chunk").cogroup(totals.groupBy("chunk")).applyInArrow(
         score, f"doc_id {kind}, n_words long, target_loss double, background_loss double, "
                "difference double")

@@ -343,6 +343,22 @@ def test_language_model_losses_equal_brute_force(spark):
     assert language_model.cross_entropy_difference(docs, listed.limit(0)).count() == len(texts)
 
 
+def test_language_model_chunks_are_spread_over_tasks(spark):
+    draw = random.Random(12)
+    docs = documents(spark, [prose(draw, 40) for _ in range(100)])
+    scored = language_model.cross_entropy_difference(docs, docs.select("doc_id"), 500)
+    assert scored.select(F.spark_partition_id()).distinct().count() > 8
+
+
+@pytest.mark.parametrize("low, high", [(0, 5), (0, 2**63 - 1), (2**40, 2**40 + 2**20), (7, 8)])
+def test_numbers_of_values_follow_their_order(low, high):
+    values = np.random.default_rng(13).integers(low, high, 5000).astype(np.uint64)
+    # Neighbours that differ in the lowest bits only.
+    values = np.concatenate([values, values + np.uint64(1), values])
+    keys, place = language_model._numbered(values)
+    assert np.array_equal(keys, np.unique(values)) and np.array_equal(keys[place], values)
+
+
 @pytest.mark.parametrize("source, text", [
     ("<p>a<p class='ad'>Buy<p>b", "a\nb"), ("<p class=ad>Buy<div>b</div>", "b"),
     ("<blockquote class='comment'><p>Nice</p><div>!</div></blockquote>b", "b"),
